@@ -9,7 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from padron.operators import demography as DG
+from padron.operators import families as FM
 from padron.operators import holdings as H
+from padron.operators import ownership as OW
 from padron.operators import tabulate as TB
 from padron.sources.tables import read_table
 
@@ -124,3 +127,135 @@ def holding_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def combined_crop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per size class over all districts: holdings, hectares, the five crops and the mean share."""
     return TB.combined_crop_table(TB.class_table(_totals(spark, tables_dir), 4))
+
+
+# Land ownership, 1914 ---------------------------------------------------------
+
+
+def _registers(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, tables_dir, "register_files"), read_table(spark, tables_dir, "register_rows")
+
+
+def _owner_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files, rows = _registers(spark, tables_dir)
+    return OW.owner_totals(OW.eligible_parcels(OW.bind_register_rows(files, rows)))
+
+
+def register_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which accepted header set each register file carries."""
+    files, rows = _registers(spark, tables_dir)
+    return OW.register_file_check(files, rows)
+
+
+def register_header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every header of every register file, normalised, with its binding."""
+    files, _ = _registers(spark, tables_dir)
+    return OW.register_header_inventory(files)
+
+
+def bind_register_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcel rows of accepted files bound to fixed names, with hectares and owner key."""
+    files, rows = _registers(spark, tables_dir)
+    return OW.bind_register_rows(files, rows)
+
+
+def eligible_parcels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parcels that count for ownership."""
+    files, rows = _registers(spark, tables_dir)
+    return OW.eligible_parcels(OW.bind_register_rows(files, rows))
+
+
+def owner_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per register file and owner: parcels and hectares."""
+    return _owner_totals(spark, tables_dir)
+
+
+def ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per register file: owners and hectares by the size class of each owner's land."""
+    return OW.ownership_report(_owner_totals(spark, tables_dir))
+
+
+def combined_ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ownership distributions added over all accepted register files."""
+    return OW.combined_ownership_report(OW.ownership_report(_owner_totals(spark, tables_dir)))
+
+
+def multi_file_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owner keys holding eligible parcels in two or more register files."""
+    return OW.multi_file_owners(_owner_totals(spark, tables_dir))
+
+
+def distinct_owners_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per register file, an estimate of the number of distinct owners."""
+    files, rows = _registers(spark, tables_dir)
+    return OW.distinct_owners_approx(OW.eligible_parcels(OW.bind_register_rows(files, rows)))
+
+
+# Rural demography, 1895 -------------------------------------------------------
+
+
+def _rural(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DG.rural_persons(read_table(spark, tables_dir, "person_returns"))
+
+
+def rural_persons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rural persons with a district, typed: the base of every demography table."""
+    return _rural(spark, tables_dir)
+
+
+def district_occupations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rural persons per district and occupation."""
+    return DG.district_occupations(_rural(spark, tables_dir))
+
+
+def district_birthplaces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rural persons per district and birthplace."""
+    return DG.district_birthplaces(_rural(spark, tables_dir))
+
+
+def farmer_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rural farmers per district and birthplace."""
+    return DG.farmer_origins(_rural(spark, tables_dir))
+
+
+def minor_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district: literacy, schooling and occupation shares of rural minors."""
+    return DG.minor_indicators(_rural(spark, tables_dir))
+
+
+def demography_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occupation, birthplace and farmer-birthplace counts added over districts."""
+    rural = _rural(spark, tables_dir)
+    return DG.demography_report(DG.district_occupations(rural), DG.district_birthplaces(rural), DG.farmer_origins(rural))
+
+
+# Families, 1895 -----------------------------------------------------------------
+
+
+def _families(spark: SparkSession, tables_dir: str):
+    return FM.reconstruct(read_table(spark, tables_dir, "roster_lines"))
+
+
+def family_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each roster person with the family label reconstructed from mothers and children."""
+    return _families(spark, tables_dir)[3]
+
+
+def roster_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mothers found in the rosters, with the head's surname and their run of children."""
+    return FM.roster_anchors(_families(spark, tables_dir)[1])
+
+
+def child_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each mother paired with every child of her run."""
+    return _families(spark, tables_dir)[2].select("source", "anchor_row_no", "child_row_no")
+
+
+def family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per family label: persons, persons with an age and mean age."""
+    return FM.family_report(_families(spark, tables_dir)[3])
+
+
+def booklet_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per roster and family label: persons, persons with an age and mean age."""
+    return FM.booklet_family_report(_families(spark, tables_dir)[3])
