@@ -21,10 +21,20 @@ def decimal_comma(c: Column) -> Column:
     return F.translate(c, ",", ".")
 
 
+# Characters a plain numeral may contain, blanks around included.
+_NUMERAL_CHARS = "0123456789.+- \t\n\r\f\u000b"
+
+
 def plain_number(c: Column) -> Column:
-    """The cell as a double when it is a plain decimal numeral, else null."""
-    digits = F.regexp_extract(c, DECIMAL_NUMERAL, 1)
-    return F.when(digits != "", digits.try_cast("double"))
+    """The cell as a double when it is a plain decimal numeral, else null.
+
+    Only digits, a sign, dots and blanks may appear; within those, Spark's cast
+    accepts exactly an optional sign, digits with at most one dot and at least one
+    digit, with blanks around. The character check rules out ``nan``, ``inf``,
+    exponents and type suffixes, which the cast alone would accept.
+    """
+    only_numeral_chars = F.length(F.translate(c, _NUMERAL_CHARS, "")) == 0
+    return F.when(only_numeral_chars, c.try_cast("double"))
 
 
 def comma_number(c: Column) -> Column:

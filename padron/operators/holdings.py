@@ -161,50 +161,41 @@ def _unit_applies(profile: HoldingProfile) -> Column:
 def typed_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
     """Raw returns plus their drop reason and typed cells.
 
-    The thirteen numeric cells are parsed as one array: ``transform`` runs the
-    per-cell steps (plain parse, then the inline-unit regex only where the plain
-    parse fails) once per cell, keeping the generated code of the stage small. The
-    typed value of cell ``c`` is ``_v_c``; the raw cells keep their names.
+    The plain numeric parse of the thirteen cells is ordinary generated code. The
+    inline-unit rules, needed only where the plain parse fails, run as one
+    ``transform`` over the rule cells, so each regex runs once per cell. Typed
+    values leave through a one-row generator: filters on them cannot be pushed
+    below it, so the parsing is never repeated inside a filter. The typed value of
+    cell ``c`` is ``_v_c``; raw cells keep their names.
     """
     plain = comma_number if profile.comma_before_scaling else plain_number
-    cells = F.array(*[F.col(c) for c in NUMERIC_CELLS])
-    is_rule = F.array(*[F.lit(c in profile.rule_cells) for c in NUMERIC_CELLS])
-    is_scaled = F.array(*[F.lit(c in profile.scaled_cells) for c in NUMERIC_CELLS])
-    applies = _unit_applies(profile)
-
-    def parse(x, i):
-        return F.struct(x.alias("raw"), plain(x).alias("p"), i.alias("i"))
-
-    def fields(s):
-        wanted = s["p"].isNull() & s["raw"].isNotNull() & F.element_at(is_rule, s["i"] + 1)
-        f = F.when(wanted, rule_fields(s["raw"], profile.cell_rules))
-        return F.struct(s["raw"].alias("raw"), s["p"].alias("p"), s["i"].alias("i"), f.alias("f"))
-
-    def parts(s):
-        return F.struct(
-            s["raw"].alias("raw"), s["p"].alias("p"), s["i"].alias("i"),
-            rule_index(s["f"]).alias("k"), rule_number(s["f"]).alias("n"),
-        )
-
-    def value(s):
-        p = s["p"]
-        scaled = F.when(F.col("_applies") & F.element_at(is_scaled, s["i"] + 1), profile.row_units.scale(p, F.col("unit"))).otherwise(p)
-        options = [scaled, rule_value_of(s["k"], s["n"], profile.cell_rules)]
-        if not profile.comma_before_scaling:
-            options.append(comma_number(s["raw"]))
-        return F.coalesce(*options)
-
+    rule_cells = [c for c in NUMERIC_CELLS if c in profile.rule_cells]
     step = raw.select(
         "*",
         drop_reason(profile).alias("_drop_reason"),
         illegible_columns(profile.illegible_cells).alias("_illegible"),
-        applies.alias("_applies"),
-        F.transform(cells, parse).alias("_cells"),
+        _unit_applies(profile).alias("_applies"),
+        *[plain(F.col(c)).alias(f"_p_{c}") for c in NUMERIC_CELLS],
     )
-    step = step.withColumn("_cells", F.transform(F.transform("_cells", fields), parts))
-    step = step.withColumn("_values", F.transform("_cells", value))
-    values = {f"_v_{c}": F.col("_values")[i] for i, c in enumerate(NUMERIC_CELLS)}
-    return step.withColumns(values).drop("_cells", "_values")
+    if rule_cells:
+        # Only a cell that failed the plain parse and holds a digit can match a rule.
+        pending = F.array(*[F.when(F.col(f"_p_{c}").isNull() & F.col(c).rlike("[0-9]"), F.col(c)) for c in rule_cells])
+        fields = F.transform(pending, lambda x: rule_fields(x, profile.cell_rules))
+        parts = F.transform(fields, lambda f: F.struct(rule_index(f).alias("k"), rule_number(f).alias("n")))
+        rules = F.transform(parts, lambda q: rule_value_of(q["k"], q["n"], profile.cell_rules))
+        step = step.withColumn("_rules", rules)
+    values = []
+    for c in NUMERIC_CELLS:
+        p = F.col(f"_p_{c}")
+        options = [F.when(F.col("_applies"), profile.row_units.scale(p, F.col("unit"))).otherwise(p) if c in profile.scaled_cells else p]
+        if c in rule_cells:
+            options.append(F.col("_rules")[rule_cells.index(c)])
+        if not profile.comma_before_scaling:
+            options.append(comma_number(F.col(c)))
+        values.append((F.coalesce(*options) if len(options) > 1 else options[0]).alias(f"_v_{c}"))
+    # One generated row per return: filters on typed values stop here.
+    generated = step.select("*", F.inline(F.array(F.struct(*values))))
+    return generated.drop(*[f"_p_{c}" for c in NUMERIC_CELLS], *(["_rules"] if rule_cells else []))
 
 
 def cleaned_columns() -> dict[str, Column]:

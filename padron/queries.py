@@ -9,20 +9,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from padron import session as SS
 from padron.operators import demography as DG
 from padron.operators import families as FM
 from padron.operators import holdings as H
 from padron.operators import ownership as OW
+from padron.operators import quantiles as QN
+from padron.operators import returns as RT
 from padron.operators import tabulate as TB
-from padron.sources.tables import read_table
+from padron.sources.tables import read_table, spread_small_scan
 
 
 def _returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "holding_returns")
+    return spread_small_scan(read_table(spark, tables_dir, "holding_returns"))
 
 
 def _totals(spark: SparkSession, tables_dir: str, profile=H.V3) -> DataFrame:
-    return TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), profile))
+    """The per-source totals behind every holdings table, materialised once.
+
+    The totals are a few hundred rows per source; checkpointing them to the shared
+    checkpoint folder lets each report read them instead of cleaning the returns
+    again for every table it derives.
+    """
+    SS.checkpoint_dir(spark)
+    return TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), profile)).checkpoint(eager=True)
 
 
 # Holdings, 1895: cleaning -------------------------------------------------
@@ -121,7 +131,7 @@ def holding_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stage-4 holding with the A, M, P counts of its district's size class."""
     staged = H.staged_returns(_returns(spark, tables_dir), H.V3)
     kept = staged.where(staged.drop_reason.isNull())
-    return TB.holding_class_counts(kept, TB.holding_totals(staged))
+    return TB.holding_class_counts(kept, _totals(spark, tables_dir))
 
 
 def combined_crop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,3 +269,31 @@ def family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def booklet_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster and family label: persons, persons with an age and mean age."""
     return FM.booklet_family_report(_families(spark, tables_dir)[3])
+
+
+# Repeats, corrections and quantiles ------------------------------------------------
+
+
+def dedupe_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holding returns with loaded-twice copies collapsed; written, then read back."""
+    out = SS.fresh_output_dir(spark, "dedupe_returns")
+    RT.dedupe_returns(_returns(spark, tables_dir)).write.mode("overwrite").partitionBy("source").parquet(out)
+    return spark.read.parquet(out).select(*RT.RETURN_COLUMNS)
+
+
+def merge_return_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current returns: the table merged into a current-returns table keyed by file and row."""
+    table = SS.fresh_output_dir(spark, "current_returns")
+    return RT.merge_batch(spark, _returns(spark, tables_dir), table)
+
+
+def current_combined_size_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flagship size table over the current returns (corrections applied, copies once)."""
+    current = merge_return_corrections(spark, tables_dir)
+    totals = TB.holding_totals(H.staged_returns(spread_small_scan(current), H.V3)).checkpoint(eager=True)
+    return TB.combined_size_table(TB.area_share(TB.class_table(totals, 4)))
+
+
+def extent_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district, approximate 10th, 50th and 90th percentiles of stage-4 cultivated area."""
+    return QN.extent_quantiles(H.holding_stages(_returns(spark, tables_dir), H.V3))
