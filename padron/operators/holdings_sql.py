@@ -223,3 +223,13 @@ MERGE_RETURN_CORRECTIONS_SQL = (
 CURRENT_COMBINED_SIZE_TABLE_SQL = COMBINED_SIZE_TABLE_SQL.replace(
     "holding_returns", f"({MERGE_RETURN_CORRECTIONS_SQL})"
 )
+
+# The streamed funnel's final state: the funnel without descriptions.
+STREAM_FUNNEL_COUNTS_SQL = f"SELECT source, stage, stage_name, rows FROM ({FUNNEL_REPORT_SQL})"
+
+# Rows landed per source and UTC day, and those landed over 24 hours after the source's first row.
+INTAKE_COUNTS_SQL = (
+    "WITH r AS (SELECT source, loaded_at, min(loaded_at) OVER (PARTITION BY source) AS first_loaded FROM holding_returns) "
+    "SELECT source, CAST(timezone('UTC', loaded_at) AS DATE) AS day, count(*) AS rows, "
+    "count(*) FILTER (WHERE loaded_at > first_loaded + INTERVAL 24 HOURS) AS late_rows FROM r GROUP BY 1, 2"
+)

@@ -17,7 +17,7 @@ from padron.operators import ownership as OW
 from padron.operators import quantiles as QN
 from padron.operators import returns as RT
 from padron.operators import tabulate as TB
-from padron.sources.tables import read_table, spread_small_scan
+from padron.sources.tables import read_table, spread_small_scan, table_path
 
 
 def _returns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,8 +181,13 @@ def owner_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per register file: owners and hectares by the size class of each owner's land."""
-    return OW.ownership_report(_owner_totals(spark, tables_dir))
+    """Per register file: owners and hectares by owner size class; one table written per file."""
+    from padron.plans.ownership_run import ownership_run
+
+    out = SS.fresh_output_dir(spark, "ownership_report")
+    return ownership_run(
+        spark, table_path(tables_dir, "register_files"), table_path(tables_dir, "register_rows"), out, workbooks=True
+    )
 
 
 def combined_ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,8 +267,10 @@ def child_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per family label: persons, persons with an age and mean age."""
-    return FM.family_report(_families(spark, tables_dir)[3])
+    """Per family label: persons, persons with an age and mean age; writes the labelled roster too."""
+    from padron.plans.families_run import family_run
+
+    return family_run(spark, table_path(tables_dir, "roster_lines"), SS.fresh_output_dir(spark, "family_report"))
 
 
 def booklet_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,3 +304,62 @@ def current_combined_size_table(spark: SparkSession, tables_dir: str) -> DataFra
 def extent_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district, approximate 10th, 50th and 90th percentiles of stage-4 cultivated area."""
     return QN.extent_quantiles(H.holding_stages(_returns(spark, tables_dir), H.V3))
+
+
+# End-to-end jobs ----------------------------------------------------------------------
+
+
+def holdings_census_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole holdings run into a fresh folder; returns the combined crop table."""
+    from padron.plans.holdings_run import holdings_census_run as run
+
+    return run(spark, table_path(tables_dir, "holding_returns"), SS.fresh_output_dir(spark, "holdings_census_run"))
+
+
+def write_district_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demography workbooks per district and combined; returns the manifest of sheets."""
+    from padron.plans.demography_run import write_district_workbooks as run
+
+    persons = read_table(spark, tables_dir, "person_returns")
+    return run(spark, persons, SS.fresh_output_dir(spark, "district_workbooks"))
+
+
+# Streams ------------------------------------------------------------------------------
+
+
+def stream_clean_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean holdings appended by a stream over the landed returns; read back after it has caught up."""
+    from padron.streaming import holdings_stream as HS
+
+    out = SS.fresh_output_dir(spark, "stream_clean_holdings")
+    HS.run(HS.start_clean_holdings(spark, table_path(tables_dir, "holding_returns"), out))
+    return HS.read_clean_holdings(spark, out)
+
+
+def stream_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-source funnel kept by a running count over the landed returns."""
+    from padron.streaming import holdings_stream as HS
+
+    out = SS.fresh_output_dir(spark, "stream_funnel_counts")
+    HS.run(HS.start_funnel_counts(spark, table_path(tables_dir, "holding_returns"), out))
+    return HS.read_funnel(spark, out)
+
+
+def stream_intake_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows landed per source and UTC day, with those landing over a day after the source's first row."""
+    from padron.streaming import holdings_stream as HS
+
+    out = SS.fresh_output_dir(spark, "stream_intake_counts")
+    HS.run(HS.start_intake_counts(spark, table_path(tables_dir, "holding_returns"), out))
+    return HS.read_intake_counts(spark, out)
+
+
+def incremental_ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ownership report built file by file as register files land."""
+    from padron.streaming import holdings_stream as HS
+    from padron.streaming import ownership_stream as OS
+
+    out = SS.fresh_output_dir(spark, "incremental_ownership_report")
+    files, rows = table_path(tables_dir, "register_files"), table_path(tables_dir, "register_rows")
+    HS.run(OS.start_incremental_ownership(spark, files, rows, out))
+    return OS.read_report(spark, out)

@@ -58,3 +58,29 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder for one run of ``job``."""
     return os.path.join(output_root(spark), job, uuid.uuid4().hex)
+
+
+_SHIPPED_KEY = "spark.padron.shippedToWorkers"
+
+
+def ship_to_workers(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session).
+
+    Jobs that run Python on executors (workbook and CSV codecs) pickle functions
+    of this package by reference. When the package is not installed on the
+    executors, a zip of it is distributed with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="padron-pkg-"), "padron.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("padron", os.path.relpath(full, package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_KEY, "true")
