@@ -7,6 +7,8 @@ root (see ``padron.session``) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from padron import session as SS
@@ -363,3 +365,47 @@ def incremental_ownership_report(spark: SparkSession, tables_dir: str) -> DataFr
     files, rows = table_path(tables_dir, "register_files"), table_path(tables_dir, "register_rows")
     HS.run(OS.start_incremental_ownership(spark, files, rows, out))
     return OS.read_report(spark, out)
+
+
+# Profiles, imputation and report workbooks -----------------------------------------------
+
+
+def district_report_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district report under the second profile, holdings without a class kept as their own row."""
+    from padron.plans.profiles import district_report_v2 as report
+
+    return report(_returns(spark, tables_dir))
+
+
+def combined_report_v2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined three tables under the second profile, one row per class."""
+    from padron.plans.profiles import combined_report
+
+    return combined_report(_totals(spark, tables_dir, H.V2))
+
+
+def profile_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Funnel counts and size tables of the three cleaning profiles side by side."""
+    from padron.plans.profiles import profile_comparison as compare
+
+    returns = _returns(spark, tables_dir)
+    return compare(returns)
+
+
+def impute_missing_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted tenure for holdings whose tenure is missing or unreadable."""
+    from padron.operators.impute import impute_missing_tenure as impute
+
+    clean = H.clean_holdings(_returns(spark, tables_dir), H.V3)
+    SS.checkpoint_dir(spark)
+    return impute(clean.checkpoint(eager=True))
+
+
+def write_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the holdings job, then write every district's workbooks; returns the manifest."""
+    from padron.plans.holdings_run import holdings_census_run as run
+    from padron.plans.report_workbooks import write_report_workbooks as write
+
+    out = SS.fresh_output_dir(spark, "report_workbooks")
+    run(spark, table_path(tables_dir, "holding_returns"), os.path.join(out, "run"))
+    return write(spark, os.path.join(out, "run"), os.path.join(out, "workbooks"))
