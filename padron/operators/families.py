@@ -37,6 +37,7 @@ from pyspark.sql.window import Window
 
 from padron.functions.codes import last_word
 from padron.functions.numbers import plain_number
+from padron.session import materialize
 
 FEMALE = "Female"
 MALE = "Male"
@@ -98,7 +99,7 @@ def _longest_finite_stretch(seq: DataFrame) -> int:
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def anchor_runs(seq: DataFrame) -> DataFrame:

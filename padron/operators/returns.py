@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from padron.session import materialize
 from padron.sources.tables import HOLDING_RETURNS
 
 RETURN_COLUMNS = [f.name for f in HOLDING_RETURNS.fields]
@@ -65,7 +66,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
         merged = _with_block(current_returns(both))
     else:
         merged = incoming
-    merged = merged.checkpoint(eager=True)
+    merged = materialize(merged)
     (
         merged.select(*RETURN_COLUMNS, "row_block")
         .repartition("source", "row_block")

@@ -33,8 +33,7 @@ def _totals(spark: SparkSession, tables_dir: str, profile=H.V3) -> DataFrame:
     checkpoint folder lets each report read them instead of cleaning the returns
     again for every table it derives.
     """
-    SS.checkpoint_dir(spark)
-    return TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), profile)).checkpoint(eager=True)
+    return SS.materialize(TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), profile)))
 
 
 # Holdings, 1895: cleaning -------------------------------------------------
@@ -299,7 +298,7 @@ def merge_return_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_combined_size_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship size table over the current returns (corrections applied, copies once)."""
     current = merge_return_corrections(spark, tables_dir)
-    totals = TB.holding_totals(H.staged_returns(spread_small_scan(current), H.V3)).checkpoint(eager=True)
+    totals = SS.materialize(TB.holding_totals(H.staged_returns(spread_small_scan(current), H.V3)))
     return TB.combined_size_table(TB.area_share(TB.class_table(totals, 4)))
 
 
@@ -397,8 +396,7 @@ def impute_missing_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     from padron.operators.impute import impute_missing_tenure as impute
 
     clean = H.clean_holdings(_returns(spark, tables_dir), H.V3)
-    SS.checkpoint_dir(spark)
-    return impute(clean.checkpoint(eager=True))
+    return impute(SS.materialize(clean))
 
 
 def write_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,3 +84,20 @@ def ship_to_workers(spark: SparkSession) -> None:
                     z.write(full, os.path.join("padron", os.path.relpath(full, package_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_KEY, "true")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, in the shared checkpoint folder.
+
+    A reliable checkpoint recomputes its input to write the files unless the input
+    is cached, so the frame is persisted first and released once the checkpoint
+    files exist. A lost executor then recomputes from the checkpoint files, not
+    from the original lineage.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_dir(df.sparkSession)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return out
