@@ -23,14 +23,12 @@ holds the maximum over ``2**k`` consecutive rows, built by one self-join per
 level, and each anchor advances by one equi-join per level. The cost is
 ``O(rows * log(longest run))``; no anchor is ever paired with rows beyond its run.
 
-Rows are ordered within a roster by a window on ``source``; families never
-cross rosters.
+Rows are ordered within a roster in blocks of row numbers, so no task holds a
+whole roster; families never cross rosters.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -59,17 +57,63 @@ def typed_roster(lines: DataFrame) -> DataFrame:
     )
 
 
-def sequenced_roster(typed: DataFrame) -> DataFrame:
-    """Each row with its position and neighbours within its roster, and its lifting key."""
-    w = Window.partitionBy("source").orderBy("row_no")
-    seq = typed.select(
+# Rows of a roster are ordered in blocks of this many row numbers; windows run
+# within a block, and only per-block summaries are ordered across a roster.
+ROW_BLOCK = 1 << 14
+
+
+def sequenced_roster(typed: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
+    """Each row with its position and neighbours within its roster, and its lifting key.
+
+    Ordering a whole roster with one window would put a huge roster in one task.
+    Instead rows are numbered and paired with their neighbours within blocks of
+    row numbers (window on source and block); a small table of per-block counts
+    and first and last rows, ordered per roster, supplies each block's offset and
+    the neighbours across block edges.
+    """
+    married_man = (F.col("sex") == MALE) & (F.col("marital_status") == MARRIED)
+    rows = typed.select("*", F.floor(F.col("row_no") / F.lit(block)).cast("long").alias("blk"), married_man.alias("_mm"))
+    w = Window.partitionBy("source", "blk").orderBy("row_no")
+    local = rows.select(
         "*",
-        F.row_number().over(w).alias("pos"),
-        F.lag("row_no").over(w).alias("prev_row_no"),
-        F.lag("surname").over(w).alias("prev_surname"),
-        F.lag((F.col("sex") == MALE) & (F.col("marital_status") == MARRIED)).over(w).alias("prev_married_man"),
-        F.lead("surname").over(w).alias("next_surname"),
-        F.lead("age").over(w).alias("next_age"),
+        F.row_number().over(w).alias("_local"),
+        F.lag("row_no").over(w).alias("_prev_row_no"),
+        F.lag("surname").over(w).alias("_prev_surname"),
+        F.lag("_mm").over(w).alias("_prev_mm"),
+        F.lead("surname").over(w).alias("_next_surname"),
+        F.lead("age").over(w).alias("_next_age"),
+    )
+    blocks = rows.groupBy("source", "blk").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max_by(F.struct("row_no", "surname", "_mm"), "row_no").alias("_last"),
+        F.min_by(F.struct("surname", "age"), "row_no").alias("_first"),
+    )
+    wb = Window.partitionBy("source").orderBy("blk")
+    edges = blocks.select(
+        "source",
+        "blk",
+        "_n",
+        F.coalesce(F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.lag("_last").over(wb).alias("_prev_block_last"),
+        F.lead("_first").over(wb).alias("_next_block_first"),
+    )
+    joined = local.join(edges, ["source", "blk"])
+    at_start = F.col("_local") == 1
+    at_end = F.col("_local") == F.col("_n")
+    seq = joined.select(
+        "source",
+        "row_no",
+        "surname",
+        "age",
+        "children",
+        "sex",
+        "marital_status",
+        (F.col("_offset") + F.col("_local")).alias("pos"),
+        F.when(at_start, F.col("_prev_block_last.row_no")).otherwise(F.col("_prev_row_no")).alias("prev_row_no"),
+        F.when(at_start, F.col("_prev_block_last.surname")).otherwise(F.col("_prev_surname")).alias("prev_surname"),
+        F.when(at_start, F.col("_prev_block_last._mm")).otherwise(F.col("_prev_mm")).alias("prev_married_man"),
+        F.when(at_end, F.col("_next_block_first.surname")).otherwise(F.col("_next_surname")).alias("next_surname"),
+        F.when(at_end, F.col("_next_block_first.age")).otherwise(F.col("_next_age")).alias("next_age"),
     )
     continues = F.col("surname").isNotNull() & F.col("prev_surname").isNotNull() & (F.col("surname") == F.col("prev_surname"))
     key = F.when(continues & F.col("age").isNotNull(), F.col("age")).otherwise(F.lit(INFINITE_AGE))
@@ -88,14 +132,9 @@ def sequenced_roster(typed: DataFrame) -> DataFrame:
     return seq.select("*", key.alias("key"), anchor.alias("is_anchor"), first_child.alias("first_child"))
 
 
-def _longest_finite_stretch(seq: DataFrame) -> int:
-    """Length of the longest stretch of consecutive rows with a finite key (one number to the driver)."""
-    w = Window.partitionBy("source").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    stretch = seq.select("source", (F.col("key") == INFINITE_AGE).cast("int").alias("brk"), "pos").select(
-        "source", F.sum("brk").over(w).alias("segment")
-    )
-    row = stretch.groupBy("source", "segment").count().agg(F.max("count").alias("m")).first()
-    return int(row["m"] or 0) if row else 0
+def _has_finite_window(level: DataFrame) -> bool:
+    """Whether some window of this level holds only finite keys (one row to the driver)."""
+    return level.where(F.col("m") < F.lit(INFINITE_AGE)).limit(1).count() > 0
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -114,17 +153,17 @@ def anchor_runs(seq: DataFrame) -> DataFrame:
         F.coalesce(F.col("prev_married_man"), F.lit(False)).alias("prev_married_man"),
         "first_child",
     )
-    stretch = _longest_finite_stretch(seq)
-    levels = max(1, math.ceil(math.log2(stretch + 2)))
-    table = _checkpoint(seq.select("source", "pos", F.col("key").alias("m")))
-    tables = [table]
-    for k in range(levels - 1):
-        step = 2**k
+    # Level k holds the maximum key over 2**k rows. Levels are added while some
+    # window of the top level is all finite, i.e. while a run could still be longer.
+    tables = [_checkpoint(seq.select("source", "pos", F.col("key").alias("m")))]
+    while _has_finite_window(tables[-1]):
+        step = 2 ** (len(tables) - 1)
         a, b = tables[-1].alias("a"), tables[-1].alias("b")
         nxt = a.join(b, (F.col("a.source") == F.col("b.source")) & (F.col("b.pos") == F.col("a.pos") + step)).select(
             F.col("a.source").alias("source"), F.col("a.pos").alias("pos"), F.greatest("a.m", "b.m").alias("m")
         )
         tables.append(_checkpoint(nxt))
+    levels = len(tables)
     walkers = anchors.where("first_child").select("source", "anchor_row_no", "age", (F.col("pos") + 2).alias("p"))
     for k in reversed(range(levels)):
         level = tables[k].select("source", F.col("pos").alias("p"), F.col("m"))
@@ -175,9 +214,9 @@ def family_labels(seq: DataFrame, runs: DataFrame, pairs: DataFrame) -> DataFram
     return labelled.select("source", "row_no", "surname", "age", F.coalesce(F.col("family"), F.lit("")).alias("family"))
 
 
-def reconstruct(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def reconstruct(lines: DataFrame, block: int = ROW_BLOCK) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(sequenced rows, anchor runs, child pairs, labels) for roster lines."""
-    seq = _checkpoint(sequenced_roster(typed_roster(lines)))
+    seq = _checkpoint(sequenced_roster(typed_roster(lines), block))
     runs = _checkpoint(anchor_runs(seq))
     pairs = child_runs(seq, runs)
     return seq, runs, pairs, family_labels(seq, runs, pairs)

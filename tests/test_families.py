@@ -65,3 +65,21 @@ def test_hand_traced_roster(spark):
     lengths = {r["anchor_row_no"]: r["run_length"] for r in runs.collect()}
     assert lengths == {1: 2, 7: 0, 9: 1, 10: 0, 14: 3, 15: 1}
     assert pairs.count() == sum(lengths.values())
+
+
+def test_block_edges_do_not_change_labels(spark):
+    lines = spark.createDataFrame(
+        [("b1", n, name, age, ch, sex, ms) for n, name, age, ch, sex, ms in ROSTER],
+        "source string, row_no long, name string, age string, children string, sex string, marital_status string",
+    )
+    for block in (1, 2, 3, 5):
+        _, runs, _, labels = FM.reconstruct(lines, block=block)
+        assert [r["family"] for r in labels.orderBy("row_no").collect()] == EXPECTED, block
+        assert {r["anchor_row_no"]: r["run_length"] for r in runs.collect()} == {1: 2, 7: 0, 9: 1, 10: 0, 14: 3, 15: 1}
+
+
+def test_small_blocks_match_model_on_medium_rosters(spark, tables_medium):
+    lines = spark.read.parquet(f"{tables_medium}/roster_lines.parquet")
+    want = _model_labels([r.asDict() for r in lines.collect()])
+    got = {(r["source"], r["row_no"]): r["family"] for r in FM.reconstruct(lines, block=7)[3].collect()}
+    assert got == want
