@@ -57,9 +57,17 @@ def _write(df: DataFrame, path: str, *partition_by: str) -> None:
     writer.parquet(path)
 
 
-def _quarantined_files(raw: DataFrame) -> DataFrame:
-    listed = raw.sparkSession.createDataFrame([(p,) for p in raw.inputFiles()], "file string")
-    seen = raw.select(F.input_file_name().alias("file")).distinct()
+def _quarantined_files(spark: SparkSession, raw: DataFrame, returns_path: str) -> DataFrame:
+    """Input files that gave no rows: unreadable (skipped) or empty.
+
+    The folder is listed by the ``binaryFile`` source with only the path selected,
+    so file contents are not read and the listing stays on the executors.
+    """
+    listed = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(returns_path)
+        .select(F.regexp_replace("path", "^file:/+", "/").alias("file"))
+    )
+    seen = raw.select(F.regexp_replace(F.input_file_name(), "^file:/+", "/").alias("file")).distinct()
     return listed.join(seen, "file", "left_anti").select("file", F.lit("no rows read").alias("reason"))
 
 
@@ -68,16 +76,18 @@ def holdings_census_run(
 ) -> DataFrame:
     """Run the whole job and return the combined crop table (read back from ``out_dir``)."""
     raw = read_returns(spark, returns_path)
-    _write(_quarantined_files(raw), os.path.join(out_dir, "quarantine", "files"))
+    _write(_quarantined_files(spark, raw, returns_path), os.path.join(out_dir, "quarantine", "files"))
     staged = H.staged_returns(spread_small_scan(raw), profile)
     kept = staged.where(F.col("drop_reason").isNull()).select(*HOLDINGS_COLUMNS)
-    _write(kept.repartition("source", "last_stage"), os.path.join(out_dir, "holdings"), "source", "last_stage")
+    # No shuffle before the write: a district holding most rows would land in one
+    # task. Sorting within each task keeps one open file per partition value.
+    _write(kept.sortWithinPartitions("source", "last_stage"), os.path.join(out_dir, "holdings"), "source", "last_stage")
     _write(H.rejected_returns(raw, profile), os.path.join(out_dir, "quarantine", "rows"))
 
     holdings = read_holdings(spark, out_dir)
     dropped_sources = spark.read.parquet(os.path.join(out_dir, "quarantine", "rows")).select("source").distinct()
     with_dropped = holdings.unionByName(
-        dropped_sources.select("source", *[F.lit(None).cast(t) .alias(c) for c, t in _holdings_types(holdings)]),
+        dropped_sources.select("source", *[F.lit(None).cast(t).alias(c) for c, t in _holdings_types(holdings)]),
         allowMissingColumns=False,
     )
     totals = TB.holding_totals(with_dropped)
