@@ -19,9 +19,10 @@ How runs are found at scale: let ``key`` be a row's age, or +inf where the row
 has no age or starts a new run of surnames. An anchor's run, after its first
 child, ends at the first row whose key is not below her age. That row is found
 by binary lifting over a sparse table of range maxima of ``key``: level ``k``
-holds the maximum over ``2**k`` consecutive rows, built by one self-join per
-level, and each anchor advances by one equi-join per level. The cost is
-``O(rows * log(longest run))``; no anchor is ever paired with rows beyond its run.
+holds the maximum over ``2**k`` consecutive rows (finite maxima only), built by
+one self-join per level, and each anchor advances by one equi-join per level.
+The cost is ``O(rows * log(longest run))``; no anchor is ever paired with rows
+beyond its run.
 
 Rows are ordered within a roster in blocks of row numbers, so no task holds a
 whole roster; families never cross rosters.
@@ -29,13 +30,14 @@ whole roster; families never cross rosters.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from padron.functions.codes import last_word
 from padron.functions.numbers import plain_number
-from padron.session import materialize
+from padron.session import checkpoint_dir, materialize
 
 FEMALE = "Female"
 MALE = "Male"
@@ -132,9 +134,18 @@ def sequenced_roster(typed: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
     return seq.select("*", key.alias("key"), anchor.alias("is_anchor"), first_child.alias("first_child"))
 
 
-def _has_finite_window(level: DataFrame) -> bool:
-    """Whether some window of this level holds only finite keys (one row to the driver)."""
-    return level.where(F.col("m") < F.lit(INFINITE_AGE)).limit(1).count() > 0
+def _level(df: DataFrame) -> tuple[DataFrame, bool]:
+    """Materialise a level table (its finite windows); also tell whether it has any.
+
+    One job computes and caches the level while counting it; the checkpoint then
+    writes it from the cache, cutting the lineage.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    finite = kept.count() > 0
+    checkpoint_dir(df.sparkSession)
+    level = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return level, finite
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -155,14 +166,19 @@ def anchor_runs(seq: DataFrame) -> DataFrame:
     )
     # Level k holds the maximum key over 2**k rows. Levels are added while some
     # window of the top level is all finite, i.e. while a run could still be longer.
-    tables = [_checkpoint(seq.select("source", "pos", F.col("key").alias("m")))]
-    while _has_finite_window(tables[-1]):
+    # Only windows with finite maxima are kept: a walker never crosses an infinite
+    # one, so a missing window and an infinite one behave alike, and the levels
+    # shrink as windows grow.
+    level, finite = _level(seq.where(F.col("key") < F.lit(INFINITE_AGE)).select("source", "pos", F.col("key").alias("m")))
+    tables = [level]
+    while finite:
         step = 2 ** (len(tables) - 1)
         a, b = tables[-1].alias("a"), tables[-1].alias("b")
         nxt = a.join(b, (F.col("a.source") == F.col("b.source")) & (F.col("b.pos") == F.col("a.pos") + step)).select(
             F.col("a.source").alias("source"), F.col("a.pos").alias("pos"), F.greatest("a.m", "b.m").alias("m")
         )
-        tables.append(_checkpoint(nxt))
+        level, finite = _level(nxt)
+        tables.append(level)
     levels = len(tables)
     walkers = anchors.where("first_child").select("source", "anchor_row_no", "age", (F.col("pos") + 2).alias("p"))
     for k in reversed(range(levels)):
@@ -170,7 +186,6 @@ def anchor_runs(seq: DataFrame) -> DataFrame:
         joined = walkers.join(level, ["source", "p"], "left")
         advance = F.coalesce(F.col("m") < F.col("age"), F.lit(False))
         walkers = joined.select("source", "anchor_row_no", "age", F.when(advance, F.col("p") + 2**k).otherwise(F.col("p")).alias("p"))
-        walkers = _checkpoint(walkers)
     ends = walkers.select("source", "anchor_row_no", F.col("p").alias("end_p"))
     runs = anchors.join(ends, ["source", "anchor_row_no"], "left")
     run_length = F.when(F.col("first_child"), F.col("end_p") - F.col("pos") - 1).otherwise(F.lit(0)).cast("bigint")
