@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 from padron.operators import holdings as H
 from padron.operators import tabulate as TB
+from padron.sources.binding import bind_holding_rows
 from padron.sources.tables import HOLDING_RETURNS, spread_small_scan
+from padron.sources.workbooks import read_workbooks
 
 HOLDINGS_COLUMNS = (*H.CLEAN_COLUMNS, "last_stage", "size_class_id")
 COMBINED_TABLES = ("cuadro_inicial", "cuadro_con_cultivos", "cuadro_por_tenencia")
@@ -71,12 +73,27 @@ def _quarantined_files(spark: SparkSession, raw: DataFrame, returns_path: str) -
     return listed.join(seen, "file", "left_anti").select("file", F.lit("no rows read").alias("reason"))
 
 
+def read_return_workbooks(spark: SparkSession, folder: str, profile: H.HoldingProfile = H.V3) -> tuple[DataFrame, DataFrame]:
+    """(returns bound from the district workbooks in ``folder``, files that failed to decode)."""
+    decoded = read_workbooks(spark, folder)
+    failed = decoded.where(F.col("error").isNotNull()).select(F.col("source").alias("file"), F.col("error").alias("reason"))
+    return bind_holding_rows(decoded, ward_by_name=profile.name != "v3"), failed
+
+
 def holdings_census_run(
-    spark: SparkSession, returns_path: str, out_dir: str, profile: H.HoldingProfile = H.V3
+    spark: SparkSession, returns_path: str, out_dir: str, profile: H.HoldingProfile = H.V3, workbooks: bool = False
 ) -> DataFrame:
-    """Run the whole job and return the combined crop table (read back from ``out_dir``)."""
-    raw = read_returns(spark, returns_path)
-    _write(_quarantined_files(spark, raw, returns_path), os.path.join(out_dir, "quarantine", "files"))
+    """Run the whole job and return the combined crop table (read back from ``out_dir``).
+
+    ``returns_path`` is a Parquet table of returns, or with ``workbooks`` a folder of
+    district workbooks (first sheet, ward first, bound by position).
+    """
+    if workbooks:
+        raw, failed = read_return_workbooks(spark, returns_path, profile)
+    else:
+        raw = read_returns(spark, returns_path)
+        failed = _quarantined_files(spark, raw, returns_path)
+    _write(failed, os.path.join(out_dir, "quarantine", "files"))
     staged = H.staged_returns(spread_small_scan(raw), profile)
     kept = staged.where(F.col("drop_reason").isNull()).select(*HOLDINGS_COLUMNS)
     # No shuffle before the write: a district holding most rows would land in one
