@@ -4,9 +4,10 @@ A holding return is one line of a district's agricultural census: holder, tenure
 cultivated extent with its unit, five crop areas and seven machine counts, all
 typed as text. Cleaning turns each kept line into one typed holding in hectares.
 
-Three cleaning *profiles* exist, because three generations of the original
-scripts disagree on details (which cells are checked for ``?``, which are scaled
-by the row unit, the arithmetic of the factors, ...). ``V3`` is the default.
+Three cleaning *profiles* exist, because the returns have been cleaned under
+three successive rule sets that differ in details (which cells are checked for
+``?``, which are scaled by the row unit, the arithmetic of the factors, ...), and
+results must stay comparable with each of them. ``V3`` is the default.
 Every step here is a per-row column expression: cleaning never shuffles, and a
 holding never depends on any other row.
 """
