@@ -27,13 +27,12 @@ def _returns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, tables_dir: str, profile=H.V3) -> DataFrame:
-    """The per-source totals behind every holdings table, materialised once.
+    """The per-source totals behind every holdings table, computed once.
 
-    The totals are a few hundred rows per source; checkpointing them to the shared
-    checkpoint folder lets each report read them instead of cleaning the returns
-    again for every table it derives.
+    The totals are a few hundred rows per source; keeping them lets each report
+    read them instead of cleaning the returns again for every table it derives.
     """
-    return SS.materialize(TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), profile)))
+    return SS.cache_small(TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), profile)))
 
 
 # Holdings, 1895: cleaning -------------------------------------------------
@@ -298,7 +297,7 @@ def merge_return_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_combined_size_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship size table over the current returns (corrections applied, copies once)."""
     current = merge_return_corrections(spark, tables_dir)
-    totals = SS.materialize(TB.holding_totals(H.staged_returns(spread_small_scan(current), H.V3)))
+    totals = SS.cache_small(TB.holding_totals(H.staged_returns(spread_small_scan(current), H.V3)))
     return TB.combined_size_table(TB.area_share(TB.class_table(totals, 4)))
 
 

@@ -101,3 +101,17 @@ def materialize(df):
     out = kept.checkpoint(eager=True)
     kept.unpersist()
     return out
+
+
+def cache_small(df):
+    """Compute a small result once and keep it in memory (spilling to disk).
+
+    For aggregates of a few rows per source with a short lineage: if an executor
+    holding a cached block is lost, the block is recomputed from that lineage.
+    Large intermediates use ``materialize`` instead.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
