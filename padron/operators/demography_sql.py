@@ -39,3 +39,17 @@ DEMOGRAPHY_REPORT_SQL = (
     f"UNION ALL SELECT 'birthplace', birthplace, sum(persons)::BIGINT FROM ({DISTRICT_BIRTHPLACES_SQL}) GROUP BY 2 "
     f"UNION ALL SELECT 'farmer_birthplace', birthplace, sum(persons)::BIGINT FROM ({FARMER_ORIGINS_SQL}) GROUP BY 2"
 )
+
+# Sheets of the demography workbooks and their numbers of data rows.
+DISTRICT_WORKBOOKS_SQL = (
+    f"WITH m AS ({MINOR_INDICATORS_SQL}), o AS ({DISTRICT_OCCUPATIONS_SQL}), b AS ({DISTRICT_BIRTHPLACES_SQL}), "
+    f"f AS ({FARMER_ORIGINS_SQL}), t AS ({DEMOGRAPHY_REPORT_SQL}) "
+    "SELECT district AS workbook, 'Menores Info' AS sheet, 1::BIGINT AS rows FROM m "
+    "UNION ALL SELECT m.district, 'Profesion Counts', (SELECT count(*) FROM o WHERE o.district = m.district) FROM m "
+    "UNION ALL SELECT m.district, 'Nacimiento Counts', (SELECT count(*) FROM b WHERE b.district = m.district) FROM m "
+    "UNION ALL SELECT m.district, 'Agricultores Profesion', (SELECT count(*) FROM f WHERE f.district = m.district) FROM m "
+    "UNION ALL SELECT 'aggregated_counts', 'Aggregated Menores Info', (SELECT count(*) FROM m) "
+    "UNION ALL SELECT 'aggregated_counts', 'Aggregated Profesion Counts', (SELECT count(*) FROM t WHERE \"table\" = 'occupation') "
+    "UNION ALL SELECT 'aggregated_counts', 'Aggregated Nacimiento Counts', (SELECT count(*) FROM t WHERE \"table\" = 'birthplace') "
+    "UNION ALL SELECT 'aggregated_counts', 'Agricultores Profesion', (SELECT count(*) FROM t WHERE \"table\" = 'farmer_birthplace')"
+)

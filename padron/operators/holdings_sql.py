@@ -233,3 +233,43 @@ INTAKE_COUNTS_SQL = (
     "SELECT source, CAST(timezone('UTC', loaded_at) AS DATE) AS day, count(*) AS rows, "
     "count(*) FILTER (WHERE loaded_at > first_loaded + INTERVAL 24 HOURS) AS late_rows FROM r GROUP BY 1, 2"
 )
+
+_TYPED = (
+    "SELECT *, "
+    + ", ".join(f"coalesce({_scaled(c)}, {_rule_case(c, 'value')}) AS v_{c}" for c in _MEASURES)
+    + ", "
+    + ", ".join(f"{_plain(c)} AS v_{c}" for c in _MACHINES)
+    + f" FROM holding_returns WHERE NOT ({_blank}) AND NOT ({_illegible})"
+)
+_AUDITED = ["extent", *_MEASURES[1:], *_MACHINES]
+
+# Kept returns with cells that are written but could not be read as numbers.
+CELL_PARSE_AUDIT_SQL = (
+    "SELECT source, row_no, loaded_at, bad_columns, raw_values FROM (SELECT source, row_no, loaded_at, "
+    "list_filter([" + ", ".join(f"CASE WHEN {c} IS NOT NULL AND v_{c} IS NULL THEN '{c}' END" for c in _AUDITED)
+    + "], lambda x: x IS NOT NULL) AS bad_columns, "
+    "list_filter([" + ", ".join(f"CASE WHEN {c} IS NOT NULL AND v_{c} IS NULL THEN {c} END" for c in _AUDITED)
+    + f"], lambda x: x IS NOT NULL) AS raw_values FROM ({_TYPED})) WHERE len(bad_columns) > 0"
+)
+
+# Each stage-4 holding with the A, M, P counts of its source and class.
+HOLDING_CLASS_COUNTS_SQL = (
+    "WITH s AS (" + _STAGES + "), r AS (SELECT * FROM s WHERE last_stage >= 4 AND size_class_id IS NOT NULL), "
+    "c AS (SELECT source, size_class_id, count(*) FILTER (WHERE tenure = 'A') AS tenants, "
+    "count(*) FILTER (WHERE tenure = 'M') AS sharecroppers, count(*) FILTER (WHERE tenure = 'P') AS owners "
+    "FROM r GROUP BY 1, 2) "
+    "SELECT r.source, r.row_no, r.loaded_at, r.size_class_id, c.tenants, c.sharecroppers, c.owners "
+    "FROM r JOIN c USING (source, size_class_id)"
+)
+
+# Per source, stage 4 or 5 and each class: holdings and the sums of area, crops and machines.
+DISTRICT_REPORT_SQL = (
+    "WITH s AS (" + _STAGES + "), src AS (SELECT DISTINCT source FROM holding_returns), "
+    "cl AS (SELECT range::INTEGER AS size_class_id FROM range(1, 10)), k AS (SELECT 4 AS stage UNION ALL SELECT 5), "
+    "r AS (SELECT s.*, k.stage FROM s JOIN k ON s.last_stage >= k.stage WHERE s.size_class_id IS NOT NULL) "
+    f"SELECT src.source, k.stage, cl.size_class_id, {_labels}[cl.size_class_id] AS size_class, "
+    "count(r.source)::BIGINT AS holdings, "
+    + ", ".join(f"coalesce(sum(r.{c}), 0.0)::DOUBLE AS {c}" for c in _AUDITED)
+    + " FROM src CROSS JOIN k CROSS JOIN cl LEFT JOIN r ON r.source = src.source AND r.stage = k.stage "
+    "AND r.size_class_id = cl.size_class_id GROUP BY 1, 2, 3, 4"
+)

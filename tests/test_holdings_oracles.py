@@ -23,6 +23,9 @@ CASES = [
     ("combined_crop_table", S.HOLDINGS_CENSUS_RUN_SQL),
     ("tenure_code_profile", S.TENURE_CODE_PROFILE_SQL),
     ("unit_profile", S.UNIT_PROFILE_SQL),
+    ("cell_parse_audit", S.CELL_PARSE_AUDIT_SQL),
+    ("holding_class_counts", S.HOLDING_CLASS_COUNTS_SQL),
+    ("district_report", S.DISTRICT_REPORT_SQL),
 ]
 
 
