@@ -83,3 +83,35 @@ def test_small_blocks_match_model_on_medium_rosters(spark, tables_medium):
     want = _model_labels([r.asDict() for r in lines.collect()])
     got = {(r["source"], r["row_no"]): r["family"] for r in FM.reconstruct(lines, block=7)[3].collect()}
     assert got == want
+
+
+def _random_rosters(seed: int, rosters: int):
+    """Rosters made up for the test: few surnames, gaps in row numbers, nulls and odd values."""
+    import random
+
+    rnd = random.Random(seed)
+    surnames = ["Paz", "Gil", "Rey", "Sol"]
+    rows = []
+    for b in range(rosters):
+        row_no = rnd.randint(0, 5)
+        for _ in range(rnd.randint(1, 25)):
+            row_no += rnd.choice([1, 1, 1, 2, 7])
+            name = rnd.choice([None, "  ", f"Ana {rnd.choice(surnames)}", f"J. Juan {rnd.choice(surnames)} ", rnd.choice(surnames)])
+            age = rnd.choice([None, "?", "7 años", str(rnd.randint(0, 80)), f"{rnd.randint(0, 80)}.5"])
+            children = rnd.choice([None, None, "0", "2"])
+            sex = rnd.choice(["Male", "Female", "female", None])
+            status = rnd.choice(["Married", "Single", "Widowed", None])
+            rows.append((f"b{b:03d}", row_no, name, age, children, sex, status))
+    return rows
+
+
+def test_random_rosters_match_model(spark):
+    rows = _random_rosters(11, 300)
+    lines = spark.createDataFrame(
+        rows, "source string, row_no long, name string, age string, children string, sex string, marital_status string"
+    )
+    keys = ["source", "row_no", "name", "age", "children", "sex", "marital_status"]
+    want = _model_labels([dict(zip(keys, r)) for r in rows])
+    for block in (3, 1 << 14):
+        got = {(r["source"], r["row_no"]): r["family"] for r in FM.reconstruct(lines, block=block)[3].collect()}
+        assert got == want, block

@@ -69,3 +69,22 @@ def test_tenure_imputation_beats_majority_guess(spark, tables_medium):
     assert accuracy >= majority - 0.01
     unknown = Q.impute_missing_tenure(spark, tables_medium)
     assert unknown.where(~F.col("predicted_tenure").isin("A", "M", "P")).count() == 0
+
+
+def test_tables_do_not_depend_on_partitioning(spark, tables_small):
+    from padron.operators import tabulate as TB
+
+    raw = read_table(spark, tables_small, "holding_returns")
+
+    def table(df):
+        totals = TB.holding_totals(H.staged_returns(df))
+        return sorted(tuple(r) for r in TB.combined_size_table(TB.area_share(TB.class_table(totals, 4))).collect())
+
+    base = table(raw)
+    for parts in (1, 7):
+        other = table(raw.repartition(parts))
+        assert len(other) == len(base)
+        for a, b in zip(base, other):
+            assert a[:3] == b[:3]
+            assert math.isclose(a[3], b[3], rel_tol=1e-9)
+            assert (a[4] is None and b[4] is None) or math.isclose(a[4], b[4], rel_tol=1e-9)
