@@ -67,10 +67,12 @@ def ship_to_workers(spark: SparkSession) -> None:
     """Make this package importable by Python workers (once per session).
 
     Jobs that run Python on executors (workbook and CSV codecs) pickle functions
-    of this package by reference. When the package is not installed on the
-    executors, a zip of it is distributed with ``addPyFile``.
+    of this package by reference. In a local session the workers are processes
+    of this machine, and a zip of the package is distributed with ``addPyFile``.
+    On a cluster the package is installed on the executors (or passed with
+    ``--py-files``), so nothing is built on the driver's local disk.
     """
-    if spark.conf.get(_SHIPPED_KEY, "false") == "true":
+    if spark.conf.get(_SHIPPED_KEY, "false") == "true" or not spark.sparkContext.master.startswith("local"):
         return
     import zipfile
 
