@@ -12,14 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from padron.operators import families as FM
+from padron.session import write_table
 from padron.sources.tables import read_path
 
 
 def family_run(spark: SparkSession, roster_path: str, out_dir: str) -> DataFrame:
     lines = read_path(spark, roster_path, "roster_lines")
     _, _, _, labels = FM.reconstruct(lines)
-    labels.write.mode("overwrite").partitionBy("source").parquet(os.path.join(out_dir, "labelled_roster"))
-    labelled = spark.read.parquet(os.path.join(out_dir, "labelled_roster"))
-    FM.family_report(labelled).write.mode("overwrite").parquet(os.path.join(out_dir, "families"))
-    FM.booklet_family_report(labelled).write.mode("overwrite").parquet(os.path.join(out_dir, "booklet_families"))
-    return spark.read.parquet(os.path.join(out_dir, "families"))
+    labelled = write_table(labels, os.path.join(out_dir, "labelled_roster"), "source")
+    families = write_table(FM.family_report(labelled), os.path.join(out_dir, "families"))
+    write_table(FM.booklet_family_report(labelled), os.path.join(out_dir, "booklet_families"))
+    return families

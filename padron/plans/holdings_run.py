@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from padron.operators import holdings as H
 from padron.operators import tabulate as TB
+from padron.session import write_table
 from padron.sources.binding import bind_holding_rows
 from padron.sources.tables import HOLDING_RETURNS, spread_small_scan
 from padron.sources.workbooks import read_workbooks
@@ -43,8 +44,29 @@ def read_returns(spark: SparkSession, returns_path: str) -> DataFrame:
     return spark.read.schema(HOLDING_RETURNS).option("ignoreCorruptFiles", "true").parquet(returns_path)
 
 
+HOLDINGS_SCHEMA = (
+    "source string, row_no bigint, loaded_at timestamp, holder string, tenure string, unit string, "
+    "extent_present boolean, " + ", ".join(f"{c} double" for c in H.NUMERIC_CELLS) + ", last_stage int, size_class_id int"
+)
+
+
+# Schemas of the per-district report tables, for reading them back.
+FUNNEL_SCHEMA = "source string, stage int, stage_name string, description string, rows bigint"
+CLASS_SUMMARY_SCHEMA = (
+    "source string, stage int, size_class_id int, size_class string, holdings bigint, "
+    + ", ".join(f"{c} double" for c in H.NUMERIC_CELLS)
+)
+CROSSTAB_SCHEMA = "source string, stage int, size_class_id int, tenants bigint, sharecroppers bigint, owners bigint, extent double"
+
+
+def read_report(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    """A per-district report table (``funnel``, ``class_summary`` or ``tenure_crosstab``) of a run."""
+    schema = {"funnel": FUNNEL_SCHEMA, "class_summary": CLASS_SUMMARY_SCHEMA, "tenure_crosstab": CROSSTAB_SCHEMA}[table]
+    return spark.read.schema(schema).parquet(os.path.join(out_dir, "district_report", table))
+
+
 def read_holdings(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, "holdings"))
+    return spark.read.schema(HOLDINGS_SCHEMA).parquet(os.path.join(out_dir, "holdings")).select(*HOLDINGS_COLUMNS)
 
 
 def read_stage_subset(spark: SparkSession, out_dir: str, stage: int) -> DataFrame:
@@ -102,14 +124,14 @@ def holdings_census_run(
     _write(H.rejected_returns(raw, profile), os.path.join(out_dir, "quarantine", "rows"))
 
     holdings = read_holdings(spark, out_dir)
-    dropped_sources = spark.read.parquet(os.path.join(out_dir, "quarantine", "rows")).select("source").distinct()
+    dropped_sources = (
+        spark.read.schema("source string").parquet(os.path.join(out_dir, "quarantine", "rows")).select("source").distinct()
+    )
     with_dropped = holdings.unionByName(
         dropped_sources.select("source", *[F.lit(None).cast(t).alias(c) for c, t in _holdings_types(holdings)]),
         allowMissingColumns=False,
     )
-    totals = TB.holding_totals(with_dropped)
-    _write(totals, os.path.join(out_dir, "totals"))
-    totals = spark.read.parquet(os.path.join(out_dir, "totals"))
+    totals = write_table(TB.holding_totals(with_dropped), os.path.join(out_dir, "totals"))
 
     funnel = TB.funnel_report(totals)
     report = os.path.join(out_dir, "district_report")
@@ -121,10 +143,34 @@ def holdings_census_run(
     stage4 = TB.class_table(totals, 4)
     combined = os.path.join(out_dir, "combined")
     _write(TB.combined_size_table(TB.area_share(stage4)), os.path.join(combined, "cuadro_inicial"))
-    _write(TB.combined_crop_table(stage4), os.path.join(combined, "cuadro_con_cultivos"))
+    crops = write_table(TB.combined_crop_table(stage4), os.path.join(combined, "cuadro_con_cultivos"))
     _write(TB.combined_tenure_table(TB.district_tenure_pivot(stage4)), os.path.join(combined, "cuadro_por_tenencia"))
-    return spark.read.parquet(os.path.join(combined, "cuadro_con_cultivos")).orderBy("size_class_id")
+    return crops.orderBy("size_class_id")
 
 
 def _holdings_types(holdings: DataFrame) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in holdings.schema.fields if f.name != "source"]
+
+
+def clean_holdings_job(spark: SparkSession, returns_path: str, out_dir: str, profile: H.HoldingProfile = H.V3) -> DataFrame:
+    """Clean the returns into ``clean_holdings/`` (partitioned by source) and ``quarantine/``.
+
+    Returns the clean holdings as written. A rerun replaces the earlier output.
+    """
+    raw = read_returns(spark, returns_path)
+    clean = H.clean_holdings(spread_small_scan(raw), profile)
+    written = write_table(clean.sortWithinPartitions("source"), os.path.join(out_dir, "clean_holdings"), "source")
+    _write(H.rejected_returns(raw, profile), os.path.join(out_dir, "quarantine"))
+    return written
+
+
+def holding_stages_job(spark: SparkSession, returns_path: str, out_dir: str, profile: H.HoldingProfile = H.V3) -> DataFrame:
+    """Write clean holdings with stage and class into ``holdings/``, by source and last stage.
+
+    Stage subset ``k`` of a source is read with ``read_stage_subset``. Returns the
+    staged holdings as written.
+    """
+    raw = read_returns(spark, returns_path)
+    staged = H.holding_stages(spread_small_scan(raw), profile).select(*HOLDINGS_COLUMNS)
+    _write(staged.sortWithinPartitions("source", "last_stage"), os.path.join(out_dir, "holdings"), "source", "last_stage")
+    return read_holdings(spark, out_dir).select(*HOLDINGS_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators import ownership as OW
+from padron.session import write_table
 from padron.sources.tables import read_path
 from padron.sources.workbooks import tag_table, write_workbooks
 
@@ -27,17 +28,10 @@ def ownership_run(spark: SparkSession, files_path: str, rows_path: str, out_dir:
     rows = read_path(spark, rows_path, "register_rows")
     OW.rejected_files(files).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_files"))
     totals = OW.owner_totals(OW.eligible_parcels(OW.bind_register_rows(files, rows)))
-    totals.write.mode("overwrite").partitionBy("source").parquet(os.path.join(out_dir, "owner_totals"))
-    totals = spark.read.parquet(os.path.join(out_dir, "owner_totals"))
+    totals = write_table(totals, os.path.join(out_dir, "owner_totals"), "source")
     report = OW.ownership_report(totals)
-    (
-        report.repartition("source")
-        .sortWithinPartitions("source", "size_class_id")
-        .write.mode("overwrite")
-        .partitionBy("source")
-        .parquet(os.path.join(out_dir, "ownership_report"))
-    )
-    written = spark.read.parquet(os.path.join(out_dir, "ownership_report"))
+    ordered = report.repartition("source").sortWithinPartitions("source", "size_class_id")
+    written = write_table(ordered, os.path.join(out_dir, "ownership_report"), "source")
     if workbooks:
         sheet = written.select(
             "source", "size_class_id",

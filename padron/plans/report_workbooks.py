@@ -10,12 +10,11 @@ district-sized outputs while the Parquet tables carry the bulk data.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators.holdings import CLEAN_COLUMNS, STAGE_NAMES
+from padron.plans.holdings_run import read_holdings, read_report
 from padron.sources.workbooks import tag_table, write_workbooks
 
 # Report sheets of the per-district calculation workbook, in order.
@@ -34,11 +33,10 @@ def _stem(source):
 
 def write_report_workbooks(spark: SparkSession, run_dir: str, out_dir: str) -> DataFrame:
     """Write the three workbooks of every district from a holdings run folder; return the manifest."""
-    holdings = spark.read.parquet(os.path.join(run_dir, "holdings"))
-    report = os.path.join(run_dir, "district_report")
-    funnel = spark.read.parquet(os.path.join(report, "funnel"))
-    summary = spark.read.parquet(os.path.join(report, "class_summary"))
-    crosstab = spark.read.parquet(os.path.join(report, "tenure_crosstab"))
+    holdings = read_holdings(spark, run_dir)
+    funnel = read_report(spark, run_dir, "funnel")
+    summary = read_report(spark, run_dir, "class_summary")
+    crosstab = read_report(spark, run_dir, "tenure_crosstab")
     src = F.col("source")
     clean_cols = [c for c in CLEAN_COLUMNS if c != "source"]
 

@@ -44,8 +44,11 @@ def parsed_measure_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw returns to typed holdings in hectares (default profile)."""
-    return H.clean_holdings(_returns(spark, tables_dir), H.V3)
+    """Raw returns to typed holdings in hectares (default profile); writes the clean table and the quarantine."""
+    from padron.plans.holdings_run import clean_holdings_job
+
+    out = SS.fresh_output_dir(spark, "clean_holdings")
+    return clean_holdings_job(spark, table_path(tables_dir, "holding_returns"), out)
 
 
 def clean_holdings_v1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,8 +72,11 @@ def cell_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holding_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean holdings with their funnel stage and size class."""
-    stages = H.holding_stages(_returns(spark, tables_dir), H.V3)
+    """Clean holdings with their funnel stage and size class; writes the stage subsets per source."""
+    from padron.plans.holdings_run import holding_stages_job
+
+    out = SS.fresh_output_dir(spark, "holding_stages")
+    stages = holding_stages_job(spark, table_path(tables_dir, "holding_returns"), out)
     return stages.select("source", "row_no", "loaded_at", "tenure", "extent", "last_stage", "size_class_id")
 
 
@@ -284,8 +290,7 @@ def booklet_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedupe_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holding returns with loaded-twice copies collapsed; written, then read back."""
     out = SS.fresh_output_dir(spark, "dedupe_returns")
-    RT.dedupe_returns(_returns(spark, tables_dir)).write.mode("overwrite").partitionBy("source").parquet(out)
-    return spark.read.parquet(out).select(*RT.RETURN_COLUMNS)
+    return SS.write_table(RT.dedupe_returns(_returns(spark, tables_dir)), out, "source")
 
 
 def merge_return_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,3 +117,16 @@ def cache_small(df):
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def write_table(df, path: str, *partition_by: str):
+    """Write ``df`` as Parquet (replacing ``path``) and return it read back with its own schema.
+
+    Reading back with the written schema keeps partition columns typed as they
+    were: a file named ``123`` stays a string rather than being inferred as a number.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
