@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from padron.functions.classes import OWNER_SIZES
 from padron.functions.codes import owner_key, trimmed
 from padron.functions.numbers import DECIMAL_NUMERAL
+from padron.session import broadcast_if_small
 
 FIELDS = ("photo", "record_no", "district", "surname", "given_name", "surface", "prop")
 # The two accepted header sets, in field order: photo, record number, district,
@@ -117,7 +118,7 @@ def hundredths(surface: Column) -> Column:
 def bind_register_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Parcel rows of accepted files bound to fixed names, with hectares and owner key."""
     accepted = accepted_files(files)
-    joined = rows.join(accepted, "source")
+    joined = rows.join(broadcast_if_small(accepted), "source")
 
     def cell(field: str) -> Column:
         return F.try_element_at(F.col("cells"), F.col(f"pos_{field}"))

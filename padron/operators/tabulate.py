@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from padron.functions.classes import HOLDING_SIZES
 from padron.operators.holdings import NUMERIC_CELLS, STAGE_DESCRIPTIONS, STAGE_NAMES
+from padron.session import broadcast_if_small
 from padron.sources.tables import CROPS, MACHINES
 
 SUMMED = NUMERIC_CELLS
@@ -224,6 +225,6 @@ def holding_class_counts(stages: DataFrame, totals: DataFrame) -> DataFrame:
     """Each stage-4 holding with the A, M, P counts of its source and class."""
     counts = tenure_crosstab(totals, stages=(4,)).select("source", "size_class_id", "tenants", "sharecroppers", "owners")
     rows = stages.where((F.col("last_stage") >= 4) & F.col("size_class_id").isNotNull())
-    return rows.join(counts, ["source", "size_class_id"], "left").select(
+    return rows.join(broadcast_if_small(counts), ["source", "size_class_id"], "left").select(
         "source", "row_no", "loaded_at", "size_class_id", "tenants", "sharecroppers", "owners"
     )

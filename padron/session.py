@@ -130,3 +130,22 @@ def write_table(df, path: str, *partition_by: str):
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+# Small sides with at most this many rows are broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
+    """``df`` marked for broadcast when its row count is proven small, else unchanged.
+
+    Counting runs one job over ``df``, which is meant to be a small aggregate (a
+    few rows per source or per file). Beyond the limit the join stays a shuffle
+    join, where adaptive execution splits skewed keys.
+    """
+    from pyspark.sql import functions as F
+
+    kept = cache_small(df)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept)
+    return kept
