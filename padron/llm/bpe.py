@@ -11,6 +11,7 @@ the end gives the ids. The time is linear in the word, however long it is.
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 
 import ahocorasick
@@ -206,3 +207,14 @@ def token_digests(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256")
     )
+
+
+def default_vocabulary() -> str:
+    """The byte-level vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Token counts and digests of all ``documents`` with the vocabulary file at ``path``."""
+    vocabulary = load_vocabulary(spark, path or default_vocabulary())
+    return token_digests(read_corpus(spark, tables_dir, "documents", "doc_id", "text"), vocabulary)

@@ -216,25 +216,31 @@ class RunLengthIndex:
     """A run-length Burrows-Wheeler transform of texts, each with the first document that holds it."""
 
     def __init__(self, texts: list[bytes], docs: np.ndarray) -> None:
-        # Byte values move up by one; 0 ends every text, and equal endings keep the order of the texts.
+        # Byte values move up by one, which UTF-8 leaves room for; 0 ends every text, and equal
+        # endings keep the order of the texts.
         sizes = np.array([len(t) + 1 for t in texts])
         ends = np.cumsum(sizes) - 1
-        data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.uint16) + np.uint16(1)
+        data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8) + np.uint8(1)
         data[ends] = 0
         n = len(data)
         left = np.repeat(ends, sizes) - np.arange(n)
-        rank, width, match = data.astype(np.int64), 1, None
+        padded = np.concatenate([data, np.zeros(7, np.uint8)])
+        # Eight bytes at once, with zeros after the end of the text; then runs of twice the width each time.
+        eight = np.zeros(n, np.uint64)
+        for i in range(8):
+            eight |= np.where(left >= i, padded[i : i + n], 0).astype(np.uint64) << np.uint64(56 - 8 * i)
+        _, rank = np.unique(eight, return_inverse=True)
+        width, match = 8, None
         while width < int(sizes.max()):
-            if width * 2 > MATCH_BYTES >= width and match is None:
+            if width * 2 > MATCH_BYTES:
                 # Two overlapping runs of this width make up the next MATCH_BYTES bytes.
-                shift = MATCH_BYTES - width
-                match = rank, np.concatenate([rank[shift:], np.zeros(shift, np.int64)])
-            following = np.where(left >= width, np.concatenate([rank[width:], np.zeros(width, np.int64)]), -1)[:n]
-            _, rank = np.unique(rank * (n + 258) + following + 1, return_inverse=True)
+                match = match or (rank, np.concatenate([rank[MATCH_BYTES - width :], np.zeros(MATCH_BYTES - width, np.int64)]))
+            following = np.where(left >= width, np.concatenate([rank[width:], np.zeros(width, np.int64)])[:n], -1)
+            _, rank = np.unique(rank * (n + 1) + following + 1, return_inverse=True)
             width *= 2
         suffixes = np.argsort(rank, kind="stable")
         before = data[suffixes - 1]
-        before[np.isin(suffixes, np.concatenate([[0], ends[:-1] + 1]))] = 0
+        before[suffixes == 0] = 0
         long_enough = left[suffixes] >= MATCH_BYTES
         a, b = (m[suffixes] for m in match)
         change = np.ones(n, bool)
@@ -250,6 +256,7 @@ class RunLengthIndex:
         order = np.argsort(self.bytes, kind="stable")
         self.target = np.empty(len(self.heads), np.int64)
         self.target[order] = np.cumsum(lengths[order]) - lengths[order]
+        self._run_of = np.repeat(np.arange(len(self.heads), dtype=np.int32), lengths)
         self._sizes = sizes - 1
 
     def first_documents(self) -> tuple[np.ndarray, np.ndarray]:
@@ -260,16 +267,16 @@ class RunLengthIndex:
         places = np.maximum(self._sizes - MATCH_BYTES + 1, 0)
         offsets = np.cumsum(places) - places
         out = np.empty(int(places.sum()), np.int64)
-        active = np.arange(len(self._sizes))
-        row = active.copy()
-        for step in range(1, int(self._sizes.max()) + 1):
-            going = self._sizes[active] >= step
-            active, row = active[going], row[going]
-            run = np.searchsorted(self.heads, row, "right") - 1
+        active = np.argsort(-self._sizes, kind="stable")
+        row, sizes = active.copy(), self._sizes[active]
+        run = self._run_of[row]
+        for step in range(1, int(sizes[0]) + 1):
+            going = np.searchsorted(-sizes, -step, "right")
+            active, sizes, row, run = active[:going], sizes[:going], row[:going], run[:going]
             row = self.target[run] + row - self.heads[run]
+            run = self._run_of[row]
             if step >= MATCH_BYTES:
-                run = np.searchsorted(self.heads, row, "right") - 1
-                out[offsets[active] + self._sizes[active] - step] = self.first[run]
+                out[offsets[active] + sizes - step] = self.first[run]
         return places, out
 
 

@@ -179,6 +179,16 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    Repeated rows become one. A row with a null ``doc_id`` cannot be told from others like it and stays.
+    """
+    groups = simhash_groups(docs)
+    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+
+
 def document_fingerprint_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return simhash_groups(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))

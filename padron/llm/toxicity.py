@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from padron.llm.batches import map_columns, read_corpus
 from padron.llm.samples import held_out, labelled_sample, short_texts
+from padron.session import ship_to_workers
 
 # Texts learned from, for toxic and for clean ones.
 TEXTS_PER_LABEL = 3000
@@ -34,6 +35,7 @@ MIN_PLACES = 8
 STEMS = (6, 5, 4)
 # Clean texts often hold no scoring word at all; their best scores count as spread at least this much.
 LEAST_SPREAD = 1.0
+MOST_EVIDENCE = 20.0
 _WORD = re.compile(r"[^\W\d_]+")
 _MAX_KEPT = 200_000
 
@@ -103,7 +105,8 @@ class ToxicityModel:
         return self.decay * sum(p[2] - chance for p in found), found
 
     def probability(self, evidence: float) -> float:
-        return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.offset + self.slope * evidence))))
+        """The chance that a text with this evidence is toxic; beyond ``MOST_EVIDENCE`` it stays level."""
+        return 1 / (1 + math.exp(-(self.offset + self.slope * max(-MOST_EVIDENCE, min(MOST_EVIDENCE, evidence)))))
 
 
 def _units(words: list[str]) -> set[tuple[str, str]]:
@@ -176,7 +179,7 @@ def train_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     model.decay = math.pi / math.sqrt(6) / max(float(top.std()), LEAST_SPREAD)
     model.level = float((model.decay * top - size).mean()) - 0.5772
     evidence = np.array([model.passages(words)[0] for words, _ in rest])
-    model.offset, model.slope = _fit_curve(np.clip(evidence, -20, 20), np.array([t for _, t in rest]))
+    model.offset, model.slope = _fit_curve(np.clip(evidence, -MOST_EVIDENCE, MOST_EVIDENCE), np.array([t for _, t in rest]))
     model._cache.clear()
     return model
 
@@ -194,7 +197,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         m, scores, passages = sent.value, [], []
         for text in texts:
             evidence, found = m.passages(words_of(text))
-            scores.append(m.probability(max(-20.0, min(20.0, evidence))))
+            scores.append(m.probability(evidence))
             passages.append([n for start, end, _ in found for n in (start, end)])
         return [doc_ids, scores, passages]
 
@@ -202,6 +205,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return map_columns(docs.select(F.col("doc_id").cast("bigint"), "text"), score, schema)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without the rows whose ``text`` is more likely toxic than ``TOXIC_FROM``; null texts stay."""
+    ship_to_workers(docs.sparkSession)
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(text: str | None) -> bool:
+        return sent.value.probability(sent.value.passages(words_of(text))[0]) < TOXIC_FROM
+
+    return docs.where(F.udf(clean, "boolean", useArrow=True)("text"))
+
+
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model learned from the labelled ``documents`` that are not held out."""
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
