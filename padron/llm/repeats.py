@@ -32,6 +32,7 @@ from padron.session import ship_to_workers
 MATCH_BYTES = 50
 ANCHOR_BYTES = 20
 BLOCK_BYTES = 16_000_000
+SHARDS_PER_BLOCK = 4
 # Anchors with more segments than this are split into single runs of MATCH_BYTES bytes, each its own anchor.
 WIDE_ANCHOR = 200_000
 _CHUNK = 1 << 18
@@ -206,7 +207,7 @@ def _send_segments(shards: int):
             mine = np.flatnonzero(shard == s)
             part = [texts[i] for i in mine.tolist()]
             sizes = np.array([len(t) for t in part], np.int32)
-            rows.append((s, key[0].as_py(), anchors[mine].tobytes(), b"".join(part), sizes.tobytes(), ids[mine].tobytes()))
+            rows.append((s, key[0].as_py(), anchors[mine].tobytes(), pa.compress(b"".join(part), "zstd", asbytes=True), sizes.tobytes(), ids[mine].tobytes()))
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*rows)) or [[]] * len(_SENT), _SENT)], schema=_SENT)
 
     return run
@@ -285,7 +286,8 @@ def _answer_segments(key: tuple, table: pa.Table) -> pa.Table:
     numbers: dict[bytes, int] = {}
     sent, anchors, docs = [], [], []
     for row_anchors, row_texts, row_sizes, row_docs in zip(table["anchors"], table["texts"], table["sizes"], table["docs"]):
-        data, ends = row_texts.as_py(), np.cumsum(np.frombuffer(row_sizes.as_buffer(), np.int32)).tolist()
+        ends = np.cumsum(np.frombuffer(row_sizes.as_buffer(), np.int32)).tolist()
+        data = pa.decompress(row_texts.as_buffer(), ends[-1], "zstd", asbytes=True)
         sent.append(np.array([numbers.setdefault(data[a:b], len(numbers)) for a, b in zip([0, *ends], ends)], np.int64))
         anchors.append(np.frombuffer(row_anchors.as_buffer(), np.uint64))
         docs.append(np.frombuffer(row_docs.as_buffer(), np.int64))
@@ -371,15 +373,17 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES, wide_anchor:
     )
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
+    # An index takes several times its text in memory, so there are more shards than blocks.
+    shards = SHARDS_PER_BLOCK * n
     # One exchange of the texts serves all three passes over them.
     blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n))).repartition(n, "block")
     sent, answer = spark_schema(_SENT), spark_schema(_ANSWER)
-    anchors = blocks.groupBy("block").applyInArrow(_send_anchors(n), sent)
+    anchors = blocks.groupBy("block").applyInArrow(_send_anchors(shards), sent)
     shared = anchors.groupBy("shard").applyInArrow(_answer_anchors(wide_anchor), answer)
-    segments = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_send_segments(n), sent)
+    segments = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(_send_segments(shards), sent)
     matches = segments.groupBy("shard").applyInArrow(_answer_segments, answer)
     answers = shared.union(matches)
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(n), spark_schema(_RESULT))
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_remove(shards), spark_schema(_RESULT))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
