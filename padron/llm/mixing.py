@@ -25,7 +25,7 @@ WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MAX_REPEATS = 2
 BLOCK_WORDS = 32
-SHARD_DOCUMENTS = 20_000
+SHARD_DOCUMENTS = 2_000
 WORD = r"[^\x20\x09-\x0D]+"
 SEED = 17
 _WORD = re.compile(WORD)
@@ -49,8 +49,8 @@ def target_words(sizes: np.ndarray, weights: np.ndarray, share: float = MIX_SHAR
 def apportion(votes: np.ndarray, seats: int, most: np.ndarray) -> np.ndarray:
     """Give ``seats`` to the highest quotients ``votes / 1, 3, 5, ...``, at most ``most`` to each.
 
-    The quotient that gets the last seat is found by halving an interval; equal
-    quotients there are served in order.
+    The quotient that gets the last seat is found by halving an interval; among equal
+    quotients there the choice is fixed but not specified.
     """
     votes = np.asarray(votes, float)
     most = np.where(votes > 0, most, 0).astype(np.int64)

@@ -26,7 +26,7 @@ from padron.llm.samples import held_out, labelled_sample, short_texts
 from padron.session import ship_to_workers
 
 # Texts learned from, for toxic and for clean ones.
-TEXTS_PER_LABEL = 3000
+TEXTS_PER_LABEL = 2000
 TOXIC_FROM = 0.3
 DRIFT = 0.5
 PRIOR_WORDS = 200.0
@@ -109,19 +109,20 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.offset + self.slope * max(-MOST_EVIDENCE, min(MOST_EVIDENCE, evidence)))))
 
 
-def _units(words: list[str]) -> set[tuple[str, str]]:
-    """Words and their stems with the word before, so that copies of a passage count once."""
+def _units(words: list[str]) -> set[tuple[str, int]]:
+    """Words and their stems with the words around them, so that copies of a passage count once."""
     out = set()
-    for before, w in zip(["", *words], words):
-        out.add((w, before))
-        out.update((w[:n] + "*", before) for n in STEMS if len(w) >= n)
+    for before, w, after in zip(["", *words], words, [*words[1:], ""]):
+        place = hash((before, after))
+        out.add((w, place))
+        out.update((w[:n] + "*", place) for n in STEMS if len(w) >= n)
     return out
 
 
 def _word_log_odds(texts: list[list[str]], toxic: np.ndarray) -> dict[str, float]:
     counts = []
     for label in (0, 1):
-        places: set[tuple[str, str]] = set()
+        places: set[tuple[str, int]] = set()
         for words, t in zip(texts, toxic):
             if t == label:
                 places |= _units(words)
