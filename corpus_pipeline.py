@@ -15,7 +15,7 @@ from padron.llm.mixing import mix_documents
 from padron.llm.personal import mask_personal_data
 from padron.llm.simhash import drop_near_duplicates
 from padron.llm.toxicity import drop_toxic, toxicity_model
-from padron.session import fresh_output_dir
+from padron.session import job_output_dir
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -54,10 +54,10 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the tokens."""
-    folder = fresh_output_dir(spark, "corpus_pipeline")
+    folder = job_output_dir(spark, "corpus_pipeline")
     docs = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
     for name, stage in STAGES:
         path = os.path.join(folder, name)
-        stage(spark, docs, tables_dir).write.parquet(path)
+        stage(spark, docs, tables_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -165,7 +165,7 @@ def train_toxicity(sample: pd.DataFrame) -> ToxicityModel:
     """
     texts = [words_of(t) for t in sample["text"]]
     toxic = sample["toxic"].to_numpy(int)
-    first = np.arange(len(texts)) % 2 == 0
+    first = (sample.groupby("toxic").cumcount() % 2 == 0).to_numpy()
     if any(len(set(toxic[part])) < 2 for part in (first, ~first)):
         return ToxicityModel({}, slope=0.0)
     model = ToxicityModel(_word_log_odds([t for t, f in zip(texts, first) if f], toxic[first]))
