@@ -78,8 +78,13 @@ class HoldingProfile:
     cell_rules: tuple = CELL_RULES
 
 
-def _positions(*idx: int) -> tuple[str, ...]:
-    return tuple(HOLDING_CELLS[i] for i in idx if i < len(HOLDING_CELLS))
+# Sheet columns of the older workbooks: between the unit and the crops stand nationality,
+# persons and pasture, which the returns do not have.
+OLDER_CELLS = (*HOLDING_CELLS[:4], None, None, None, *HOLDING_CELLS[4:])
+
+
+def _positions(*idx: int, layout: tuple[str | None, ...] = HOLDING_CELLS) -> tuple[str, ...]:
+    return tuple(layout[i] for i in idx if layout[i] is not None)
 
 
 # Third profile, the default: extent and crops scaled and read by rules.
@@ -96,25 +101,26 @@ V3 = HoldingProfile(
     crop_tests=(("wheat", 1.0), ("maize", 1.0), ("flax", 1.0), ("barley", 10.0)),
 )
 
-# First profile: positional, no blank-row or "?" drop, rules on positions 5 to 18.
+# First profile: older layout, no blank-row or "?" drop, rules on positions 5 to 18.
 V1 = HoldingProfile(
     name="v1",
     drop_blank_rows=False,
     illegible_cells=(),
-    scaled_cells=_positions(2, *range(7, 18)),
-    rule_cells=_positions(*range(5, 19)),
+    scaled_cells=_positions(2, *range(7, 18), layout=OLDER_CELLS),
+    rule_cells=_positions(*range(5, 19), layout=OLDER_CELLS),
     row_units=ROW_UNITS_DIVIDE,
     unit_needs_extent=False,
     comma_before_scaling=False,
     stage2_on_raw_extent=False,
-    crop_tests=tuple((c, 1.0) for c in _positions(7, 8, 9)) + tuple((c, 10.0) for c in _positions(6)),
+    # Position 6, pasture, would pass from 10 on; the returns lack it.
+    crop_tests=tuple((c, 1.0) for c in _positions(7, 8, 9, layout=OLDER_CELLS)),
 )
 
 # Second profile: the first one plus the "?" check on positions 2 and 7 to 17.
 V2 = HoldingProfile(
     name="v2",
     drop_blank_rows=False,
-    illegible_cells=_positions(2, *range(7, 18)),
+    illegible_cells=_positions(2, *range(7, 18), layout=OLDER_CELLS),
     scaled_cells=V1.scaled_cells,
     rule_cells=V1.rule_cells,
     row_units=ROW_UNITS_DIVIDE,

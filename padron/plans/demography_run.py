@@ -3,7 +3,8 @@
 Each district workbook holds its minors row and its occupation, birthplace and
 farmer-birthplace counts; the combined workbook ``aggregated_counts`` holds every
 district's minors row and the counts added over districts. Workbooks are encoded
-on the executors, one task per workbook; the returned manifest lists every sheet
+on the executors, one task per workbook, the combined one into a folder of its own, so that
+no district's name can clash with it; the returned manifest lists every sheet
 written with its number of data rows.
 """
 
@@ -21,11 +22,20 @@ DISTRICT_SHEETS = ("Menores Info", "Profesion Counts", "Nacimiento Counts", "Agr
 COMBINED_SHEETS = ("Aggregated Menores Info", "Aggregated Profesion Counts", "Aggregated Nacimiento Counts", "Agricultores Profesion")
 
 
+def _file_name(name):
+    """A file name of its own for every district name.
 
-def _safe_name(name):
-    """The district name made safe as a file name (same rule as ``safe_file_name``)."""
-    cleaned = F.regexp_replace(F.trim(F.regexp_replace(name, r'[\\/:*?"<>|\x00-\x1f]', "_")), r"^\.+|\.+$", "")
-    return F.concat(F.when(cleaned == "", F.lit("_")).otherwise(cleaned), F.lit(".xlsx"))
+    Characters that file systems refuse, ``%``, and blanks and dots at either end are
+    written as ``%`` and their code, as in web addresses.
+    """
+    characters = F.split(name, "")
+    last = F.length(name) - 1
+
+    def written(c, place):
+        at_edge = ((place == 0) | (place == last)) & c.rlike(r"^[\s.]$")
+        return F.when(at_edge | c.rlike(r'^[\\/:*?"<>|%\x00-\x1f]$'), F.concat(F.lit("%"), F.hex(F.encode(c, "UTF-8")))).otherwise(c)
+
+    return F.concat(F.array_join(F.transform(characters, written), ""), F.lit(".xlsx"))
 
 
 def write_district_workbooks(spark: SparkSession, persons: DataFrame, out_dir: str) -> DataFrame:
@@ -37,7 +47,7 @@ def write_district_workbooks(spark: SparkSession, persons: DataFrame, out_dir: s
     combined = DG.demography_report(occupations, birthplaces, farmers)
 
     district = F.col("district")
-    file = _safe_name(district)
+    file = _file_name(district)
     tables = [
         tag_table(minors, district, file, DISTRICT_SHEETS[0], 0, order=["district"]),
         tag_table(occupations, district, file, DISTRICT_SHEETS[1], 1, order=["occupation"], columns=["occupation", "persons"]),
@@ -51,7 +61,7 @@ def write_district_workbooks(spark: SparkSession, persons: DataFrame, out_dir: s
         sheet_placeholders(books, DISTRICT_SHEETS[3], 3, ["birthplace", "persons"]),
     ]
     name = F.lit(COMBINED_WORKBOOK)
-    file_all = F.lit(COMBINED_WORKBOOK + ".xlsx")
+    file_all = F.lit(f"combined/{COMBINED_WORKBOOK}.xlsx")
     tables += [
         tag_table(minors, name, file_all, COMBINED_SHEETS[0], 0, order=["district"]),
         tag_table(combined.where(F.col("table") == "occupation").withColumnRenamed("value", "occupation"), name, file_all, COMBINED_SHEETS[1], 1, order=["occupation"], columns=["occupation", "persons"]),

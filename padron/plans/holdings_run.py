@@ -9,7 +9,7 @@ Layout under ``out_dir`` (every run replaces what an earlier run wrote there):
                          six nested subsets are stored once rather than six times.
 ``stage_subsets/``       per source and subset name: its stage and row count.
 ``quarantine/rows/``     returns dropped by cleaning, with the reason.
-``quarantine/files/``    input files that gave no rows (unreadable or empty).
+``quarantine/files/``    input files that could not be read to their end, left out whole.
 ``district_report/``     per source: ``funnel``, ``class_summary`` (stages 4 and 5,
                          all classes) and ``tenure_crosstab`` (stages 4 and 5).
 ``combined/``            ``cuadro_inicial``, ``cuadro_con_cultivos``, ``cuadro_por_tenencia``.
@@ -22,17 +22,21 @@ table, materialised once.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators import holdings as H
 from padron.operators import tabulate as TB
+from padron.session import write_partitioned as _write
 from padron.session import write_table
 from padron.sources.binding import bind_holding_rows
-from padron.sources.tables import HOLDING_RETURNS, spread_small_scan
+from padron.sources.tables import HOLDING_RETURNS
 from padron.sources.workbooks import read_workbooks
 
+T = TypeVar("T")
 HOLDINGS_COLUMNS = (*H.CLEAN_COLUMNS, "last_stage", "size_class_id")
 COMBINED_TABLES = ("cuadro_inicial", "cuadro_con_cultivos", "cuadro_por_tenencia")
 # Sheet names of the combined report workbook, in order.
@@ -40,10 +44,58 @@ COMBINED_SHEETS = ("Cuadro inicial", "Cuadro con cultivos", "Cuadro por tenencia
 
 
 def read_returns(spark: SparkSession, returns_path: str) -> DataFrame:
-    """Raw returns with the declared schema; unreadable files are skipped (and reported)."""
+    """Raw returns with the declared schema; a damaged file fails the read."""
+    return spark.read.schema(HOLDING_RETURNS).parquet(returns_path)
+
+
+def _read_what_is_readable(spark: SparkSession, returns_path: str) -> DataFrame:
     return spark.read.schema(HOLDING_RETURNS).option("ignoreCorruptFiles", "true").parquet(returns_path)
 
 
+DAMAGED_SCHEMA = "file string, reason string"
+
+
+def damaged_files(spark: SparkSession, returns_path: str) -> DataFrame:
+    """Files of ``returns_path`` that cannot be read to their end.
+
+    The rows that each file declares, which are counted without reading its data, are compared
+    with those that a full read gets from it.
+    """
+    tolerant = _read_what_is_readable(spark, returns_path)
+    file = F.col("_metadata.file_path").alias("file")
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(returns_path).select(file)
+    declared = tolerant.groupBy(file).agg(F.count("*").alias("declared"))
+    # A hash that may be null cannot be counted without reading every column.
+    values = F.nullif(F.xxhash64(*HOLDING_RETURNS.fieldNames()), F.lit(0))
+    complete = tolerant.select(file, values.alias("value")).groupBy("file").agg(F.count("value").alias("complete"))
+    return (
+        listed.join(declared, "file", "left").join(complete, "file", "left")
+        .where("declared IS NULL OR coalesce(complete, 0) < declared")
+        .select("file", F.lit("cannot be read to its end").alias("reason"))
+    )
+
+
+def on_intact_files(spark: SparkSession, returns_path: str, quarantine: str, job: Callable[[DataFrame], T]) -> T:
+    """``job`` on all returns, or if a file turns out damaged, on those of the intact files.
+
+    Damaged files are left out whole and listed under ``quarantine``, so every return is
+    either used or in a listed file. Nothing extra is read while all files are intact.
+    """
+    raw = read_returns(spark, returns_path)
+    _write(spark.createDataFrame([], DAMAGED_SCHEMA), quarantine)
+    try:
+        return job(raw)
+    except Exception as error:
+        if "FAILED_READ_FILE" not in str(error) and "parquet" not in str(error).lower():
+            raise
+        _write(damaged_files(spark, returns_path), quarantine)
+        damaged = spark.read.schema(DAMAGED_SCHEMA).parquet(quarantine)
+        if damaged.isEmpty():
+            raise
+        named = _read_what_is_readable(spark, returns_path).select("*", F.col("_metadata.file_path").alias("file"))
+        return job(named.join(damaged, "file", "left_anti").select(*raw.columns))
+
+
 HOLDINGS_SCHEMA = (
     "source string, row_no bigint, loaded_at timestamp, holder string, tenure string, unit string, "
     "extent_present boolean, " + ", ".join(f"{c} double" for c in H.NUMERIC_CELLS) + ", last_stage int, size_class_id int"
@@ -74,27 +126,6 @@ def read_stage_subset(spark: SparkSession, out_dir: str, stage: int) -> DataFram
     return read_holdings(spark, out_dir).where(F.col("last_stage") >= stage)
 
 
-def _write(df: DataFrame, path: str, *partition_by: str) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def _quarantined_files(spark: SparkSession, raw: DataFrame, returns_path: str) -> DataFrame:
-    """Input files that gave no rows: unreadable (skipped) or empty.
-
-    The folder is listed by the ``binaryFile`` source with only the path selected,
-    so file contents are not read and the listing stays on the executors.
-    """
-    listed = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(returns_path)
-        .select(F.regexp_replace("path", "^file:/+", "/").alias("file"))
-    )
-    seen = raw.select(F.regexp_replace(F.input_file_name(), "^file:/+", "/").alias("file")).distinct()
-    return listed.join(seen, "file", "left_anti").select("file", F.lit("no rows read").alias("reason"))
-
-
 def read_return_workbooks(spark: SparkSession, folder: str, profile: H.HoldingProfile = H.V3) -> tuple[DataFrame, DataFrame]:
     """(returns bound from the district workbooks in ``folder``, files that failed to decode)."""
     decoded = read_workbooks(spark, folder)
@@ -110,18 +141,18 @@ def holdings_census_run(
     ``returns_path`` is a Parquet table of returns, or with ``workbooks`` a folder of
     district workbooks (first sheet, ward first, bound by position).
     """
+    def clean(raw: DataFrame) -> None:
+        kept = H.staged_returns(raw, profile).where(F.col("drop_reason").isNull()).select(*HOLDINGS_COLUMNS)
+        _write(kept, os.path.join(out_dir, "holdings"), "source", "last_stage")
+        _write(H.rejected_returns(raw, profile), os.path.join(out_dir, "quarantine", "rows"))
+
+    files = os.path.join(out_dir, "quarantine", "files")
     if workbooks:
         raw, failed = read_return_workbooks(spark, returns_path, profile)
+        _write(failed, files)
+        clean(raw)
     else:
-        raw = read_returns(spark, returns_path)
-        failed = _quarantined_files(spark, raw, returns_path)
-    _write(failed, os.path.join(out_dir, "quarantine", "files"))
-    staged = H.staged_returns(spread_small_scan(raw), profile)
-    kept = staged.where(F.col("drop_reason").isNull()).select(*HOLDINGS_COLUMNS)
-    # No shuffle before the write: a district holding most rows would land in one
-    # task. Sorting within each task keeps one open file per partition value.
-    _write(kept.sortWithinPartitions("source", "last_stage"), os.path.join(out_dir, "holdings"), "source", "last_stage")
-    _write(H.rejected_returns(raw, profile), os.path.join(out_dir, "quarantine", "rows"))
+        on_intact_files(spark, returns_path, files, clean)
 
     holdings = read_holdings(spark, out_dir)
     dropped_sources = (
@@ -157,11 +188,13 @@ def clean_holdings_job(spark: SparkSession, returns_path: str, out_dir: str, pro
 
     Returns the clean holdings as written. A rerun replaces the earlier output.
     """
-    raw = read_returns(spark, returns_path)
-    clean = H.clean_holdings(spread_small_scan(raw), profile)
-    written = write_table(clean.sortWithinPartitions("source"), os.path.join(out_dir, "clean_holdings"), "source")
-    _write(H.rejected_returns(raw, profile), os.path.join(out_dir, "quarantine"))
-    return written
+
+    def clean(raw: DataFrame) -> DataFrame:
+        written = write_table(H.clean_holdings(raw, profile), os.path.join(out_dir, "clean_holdings"), "source")
+        _write(H.rejected_returns(raw, profile), os.path.join(out_dir, "quarantine", "rows"))
+        return written
+
+    return on_intact_files(spark, returns_path, os.path.join(out_dir, "quarantine", "files"), clean)
 
 
 def holding_stages_job(spark: SparkSession, returns_path: str, out_dir: str, profile: H.HoldingProfile = H.V3) -> DataFrame:
@@ -170,7 +203,10 @@ def holding_stages_job(spark: SparkSession, returns_path: str, out_dir: str, pro
     Stage subset ``k`` of a source is read with ``read_stage_subset``. Returns the
     staged holdings as written.
     """
-    raw = read_returns(spark, returns_path)
-    staged = H.holding_stages(spread_small_scan(raw), profile).select(*HOLDINGS_COLUMNS)
-    _write(staged.sortWithinPartitions("source", "last_stage"), os.path.join(out_dir, "holdings"), "source", "last_stage")
+
+    def stage(raw: DataFrame) -> None:
+        staged = H.holding_stages(raw, profile).select(*HOLDINGS_COLUMNS)
+        _write(staged, os.path.join(out_dir, "holdings"), "source", "last_stage")
+
+    on_intact_files(spark, returns_path, os.path.join(out_dir, "quarantine", "files"), stage)
     return read_holdings(spark, out_dir).select(*HOLDINGS_COLUMNS)

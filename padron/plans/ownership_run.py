@@ -41,5 +41,5 @@ def ownership_run(spark: SparkSession, files_path: str, rows_path: str, out_dir:
         tagged = tag_table(
             sheet, F.col("source"), F.col("source"), "Sheet1", 0, order=["size_class_id"], columns=list(REPORT_HEADERS)
         )
-        write_workbooks(tagged, os.path.join(out_dir, "workbooks")).collect()
+        write_workbooks(tagged, os.path.join(out_dir, "workbooks"))
     return written.select("source", "size_class_id", "size_class", "owners", "hectares")

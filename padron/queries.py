@@ -19,11 +19,11 @@ from padron.operators import ownership as OW
 from padron.operators import quantiles as QN
 from padron.operators import returns as RT
 from padron.operators import tabulate as TB
-from padron.sources.tables import read_table, spread_small_scan, table_path
+from padron.sources.tables import read_table, table_path
 
 
 def _returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_small_scan(read_table(spark, tables_dir, "holding_returns"))
+    return read_table(spark, tables_dir, "holding_returns")
 
 
 def _totals(spark: SparkSession, tables_dir: str, profile=H.V3) -> DataFrame:
@@ -47,7 +47,7 @@ def clean_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw returns to typed holdings in hectares (default profile); writes the clean table and the quarantine."""
     from padron.plans.holdings_run import clean_holdings_job
 
-    out = SS.fresh_output_dir(spark, "clean_holdings")
+    out = SS.job_output_dir(spark, "clean_holdings")
     return clean_holdings_job(spark, table_path(tables_dir, "holding_returns"), out)
 
 
@@ -75,7 +75,7 @@ def holding_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean holdings with their funnel stage and size class; writes the stage subsets per source."""
     from padron.plans.holdings_run import holding_stages_job
 
-    out = SS.fresh_output_dir(spark, "holding_stages")
+    out = SS.job_output_dir(spark, "holding_stages")
     stages = holding_stages_job(spark, table_path(tables_dir, "holding_returns"), out)
     return stages.select("source", "row_no", "loaded_at", "tenure", "extent", "last_stage", "size_class_id")
 
@@ -190,7 +190,7 @@ def ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per register file: owners and hectares by owner size class; one table written per file."""
     from padron.plans.ownership_run import ownership_run
 
-    out = SS.fresh_output_dir(spark, "ownership_report")
+    out = SS.job_output_dir(spark, "ownership_report")
     return ownership_run(
         spark, table_path(tables_dir, "register_files"), table_path(tables_dir, "register_rows"), out, workbooks=True
     )
@@ -276,7 +276,7 @@ def family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per family label: persons, persons with an age and mean age; writes the labelled roster too."""
     from padron.plans.families_run import family_run
 
-    return family_run(spark, table_path(tables_dir, "roster_lines"), SS.fresh_output_dir(spark, "family_report"))
+    return family_run(spark, table_path(tables_dir, "roster_lines"), SS.job_output_dir(spark, "family_report"))
 
 
 def booklet_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -289,20 +289,20 @@ def booklet_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holding returns with loaded-twice copies collapsed; written, then read back."""
-    out = SS.fresh_output_dir(spark, "dedupe_returns")
+    out = SS.job_output_dir(spark, "dedupe_returns")
     return SS.write_table(RT.dedupe_returns(_returns(spark, tables_dir)), out, "source")
 
 
 def merge_return_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current returns: the table merged into a current-returns table keyed by file and row."""
-    table = SS.fresh_output_dir(spark, "current_returns")
+    table = SS.job_output_dir(spark, "current_returns")
     return RT.merge_batch(spark, _returns(spark, tables_dir), table)
 
 
 def current_combined_size_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship size table over the current returns (corrections applied, copies once)."""
     current = merge_return_corrections(spark, tables_dir)
-    totals = SS.cache_small(TB.holding_totals(H.staged_returns(spread_small_scan(current), H.V3)))
+    totals = SS.cache_small(TB.holding_totals(H.staged_returns(current, H.V3)))
     return TB.combined_size_table(TB.area_share(TB.class_table(totals, 4)))
 
 
@@ -318,7 +318,7 @@ def holdings_census_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole holdings run into a fresh folder; returns the combined crop table."""
     from padron.plans.holdings_run import holdings_census_run as run
 
-    return run(spark, table_path(tables_dir, "holding_returns"), SS.fresh_output_dir(spark, "holdings_census_run"))
+    return run(spark, table_path(tables_dir, "holding_returns"), SS.job_output_dir(spark, "holdings_census_run"))
 
 
 def write_district_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -326,7 +326,7 @@ def write_district_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from padron.plans.demography_run import write_district_workbooks as run
 
     persons = read_table(spark, tables_dir, "person_returns")
-    return run(spark, persons, SS.fresh_output_dir(spark, "district_workbooks"))
+    return run(spark, persons, SS.job_output_dir(spark, "district_workbooks"))
 
 
 # Streams ------------------------------------------------------------------------------
@@ -336,7 +336,7 @@ def stream_clean_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean holdings appended by a stream over the landed returns; read back after it has caught up."""
     from padron.streaming import holdings_stream as HS
 
-    out = SS.fresh_output_dir(spark, "stream_clean_holdings")
+    out = SS.job_output_dir(spark, "stream_clean_holdings")
     HS.run(HS.start_clean_holdings(spark, table_path(tables_dir, "holding_returns"), out))
     return HS.read_clean_holdings(spark, out)
 
@@ -345,7 +345,7 @@ def stream_funnel_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-source funnel kept by a running count over the landed returns."""
     from padron.streaming import holdings_stream as HS
 
-    out = SS.fresh_output_dir(spark, "stream_funnel_counts")
+    out = SS.job_output_dir(spark, "stream_funnel_counts")
     HS.run(HS.start_funnel_counts(spark, table_path(tables_dir, "holding_returns"), out))
     return HS.read_funnel(spark, out)
 
@@ -354,7 +354,7 @@ def stream_intake_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows landed per source and UTC day, with those landing over a day after the source's first row."""
     from padron.streaming import holdings_stream as HS
 
-    out = SS.fresh_output_dir(spark, "stream_intake_counts")
+    out = SS.job_output_dir(spark, "stream_intake_counts")
     HS.run(HS.start_intake_counts(spark, table_path(tables_dir, "holding_returns"), out))
     return HS.read_intake_counts(spark, out)
 
@@ -364,7 +364,7 @@ def incremental_ownership_report(spark: SparkSession, tables_dir: str) -> DataFr
     from padron.streaming import holdings_stream as HS
     from padron.streaming import ownership_stream as OS
 
-    out = SS.fresh_output_dir(spark, "incremental_ownership_report")
+    out = SS.job_output_dir(spark, "incremental_ownership_report")
     files, rows = table_path(tables_dir, "register_files"), table_path(tables_dir, "register_rows")
     HS.run(OS.start_incremental_ownership(spark, files, rows, out))
     return OS.read_report(spark, out)
@@ -408,6 +408,6 @@ def write_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     from padron.plans.holdings_run import holdings_census_run as run
     from padron.plans.report_workbooks import write_report_workbooks as write
 
-    out = SS.fresh_output_dir(spark, "report_workbooks")
+    out = SS.job_output_dir(spark, "report_workbooks")
     run(spark, table_path(tables_dir, "holding_returns"), os.path.join(out, "run"))
     return write(spark, os.path.join(out, "run"), os.path.join(out, "workbooks"))

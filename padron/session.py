@@ -1,10 +1,10 @@
 """Session settings and shared output folders.
 
-Jobs that write tables take an explicit output folder. When a query is run
-without one, its outputs go to a fresh folder under the session's output root:
-the ``spark.padron.outputDir`` setting if present, else the cluster's shared
-checkpoint folder (``spark.checkpoint.dir``). Only a local session with neither
-setting gets a private temporary folder.
+Jobs that write tables take an explicit output folder. A query without one writes to
+the job's own folder under ``spark.padron.outputDir``, where a rerun replaces the
+earlier output and streams and merges go on from it. Without that setting every run
+gets a fresh folder under the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``), or in a local session under a private temporary one.
 """
 
 from __future__ import annotations
@@ -48,16 +48,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def output_root(spark: SparkSession) -> str:
+def job_output_dir(spark: SparkSession, job: str) -> str:
+    """The folder for the outputs of ``job``: lasting if an output folder is configured, else new."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
-        return configured
-    return os.path.join(checkpoint_dir(spark), "padron-output")
+        return os.path.join(configured, job)
+    return os.path.join(checkpoint_dir(spark), "padron-output", job, uuid.uuid4().hex)
 
 
-def fresh_output_dir(spark: SparkSession, job: str) -> str:
-    """A new, unused folder for one run of ``job``."""
-    return os.path.join(output_root(spark), job, uuid.uuid4().hex)
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark would give it, so that workers mean the same place."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location).toString().rstrip("/")
 
 
 _SHIPPED_KEY = "spark.padron.shippedToWorkers"
@@ -119,33 +121,23 @@ def cache_small(df):
     return kept
 
 
-def write_table(df, path: str, *partition_by: str):
-    """Write ``df`` as Parquet (replacing ``path``) and return it read back with its own schema.
+def write_partitioned(df, path: str, *partition_by: str) -> None:
+    """Write ``df`` as Parquet, replacing ``path``.
 
-    Reading back with the written schema keeps partition columns typed as they
-    were: a file named ``123`` stays a string rather than being inferred as a number.
+    Rows are brought together by the partition columns first, so that a partition gets few
+    files however its rows are mixed in the input; a large partition is split over several tasks.
     """
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
-# Small sides with at most this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 200_000
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
-def broadcast_if_small(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """``df`` marked for broadcast when its row count is proven small, else unchanged.
+def write_table(df, path: str, *partition_by: str):
+    """Write ``df`` as Parquet (replacing ``path``) and return it read back with its own schema.
 
-    Counting runs one job over ``df``, which is meant to be a small aggregate (a
-    few rows per source or per file). Beyond the limit the join stays a shuffle
-    join, where adaptive execution splits skewed keys.
+    Reading back with the written schema keeps partition columns typed as they
+    were: a file named ``123`` stays a string rather than being inferred as a number.
     """
-    from pyspark.sql import functions as F
-
-    kept = cache_small(df)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept)
-    return kept
+    write_partitioned(df, path, *partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

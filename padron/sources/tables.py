@@ -86,17 +86,3 @@ def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet file or folder holding table ``name``, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
-
-def spread_small_scan(df: DataFrame, keys: tuple[str, ...] = ("source", "row_no")) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores.
-
-    A single Parquet file with one or two row groups is read by one or two tasks;
-    cleaning is CPU-bound, so such a small input is hash-partitioned over every
-    core first (on the file and row number, so even one large file spreads evenly;
-    unlike a round-robin split this needs no sort to stay deterministic on retry).
-    Large inputs already have many splits and are left as they are (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *keys)
-    return df

@@ -1,45 +1,53 @@
-"""A direct, sequential reading of the family rules, used as a brute-force check."""
+"""The family rules stated directly over one roster, as a check on the distributed job.
+
+Each person gets the first rule that applies: standing just above a mother, being a
+mother, or belonging to a mother's run of children.
+"""
 
 from __future__ import annotations
 
-import re
+from decimal import Decimal, InvalidOperation
+from itertools import takewhile
+
 
-NUMERAL = re.compile(r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))\s*$")
+def surname(person: dict) -> str | None:
+    return (person["name"] or "").split()[-1] if (person["name"] or "").split() else None
 
 
-def _age(text):
-    if text is None:
+def years(person: dict) -> Decimal | None:
+    try:
+        return Decimal((person["age"] or "").strip())
+    except InvalidOperation:
         return None
-    m = NUMERAL.match(text)
-    return float(m.group(1)) if m else None
 
 
-def _surname(name):
-    if name is None:
-        return None
-    words = name.split()
-    return words[-1] if words else None
-
-
-def label_roster(rows: list[dict]) -> list[str]:
-    """Labels for one roster, rows already in order: follows the overwrite loop literally."""
-    sur = [_surname(r["name"]) for r in rows]
-    age = [_age(r["age"]) for r in rows]
-    label = [""] * len(rows)
-    for i in range(1, len(rows)):
-        r = rows[i]
-        if r["children"] is not None and r["sex"] == "Female" and r["marital_status"] in ("Married", "Single"):
-            s = sur[i - 1]
-            written = False
-            for j in range(i + 1, len(rows)):
-                if s is not None and sur[j] == s and age[j] is not None and age[i] is not None and age[j] < age[i]:
-                    label[j] = s
-                    written = True
-                else:
-                    break
-            if s is not None and rows[i - 1]["sex"] == "Male" and rows[i - 1]["marital_status"] == "Married":
-                label[i - 1] = s
-            if written:
-                label[i] = s
-                label[i - 1] = s
-    return label
+def is_anchor(people: list[dict], i: int) -> bool:
+    p = people[i]
+    return i > 0 and p["children"] is not None and (p["sex"], p["marital_status"]) in {("Female", "Married"), ("Female", "Single")}
+
+
+def children_of(people: list[dict], mother: int) -> range:
+    """Places of the unbroken run of younger people who carry the surname of the person above her."""
+    head, limit = surname(people[mother - 1]), years(people[mother])
+
+    def belongs(i: int) -> bool:
+        age = years(people[i])
+        return None not in (head, limit, age) and surname(people[i]) == head and age < limit
+
+    return range(mother + 1, mother + 1 + sum(1 for _ in takewhile(belongs, range(mother + 1, len(people)))))
+
+
+def family_labels(people: list[dict]) -> list[str]:
+    runs = {m: children_of(people, m) for m in range(len(people)) if is_anchor(people, m)}
+    child_label = {i: surname(people[i]) for run in runs.values() for i in run}
+
+    def label(i: int) -> str:
+        own, below = surname(people[i]), runs.get(i + 1)
+        married_man = (people[i]["sex"], people[i]["marital_status"]) == ("Male", "Married")
+        if below is not None and own is not None and (len(below) or married_man):
+            return own
+        if runs.get(i):
+            return surname(people[i - 1])
+        return child_label.get(i, "")
+
+    return [label(i) for i in range(len(people))]

@@ -6,7 +6,7 @@ from collections import defaultdict
 
 from padron import queries as Q
 from padron.operators import families as FM
-from tests.family_model import label_roster
+from tests.family_model import family_labels
 
 
 def _model_labels(rows):
@@ -16,7 +16,7 @@ def _model_labels(rows):
     out = {}
     for source, rs in by_source.items():
         rs.sort(key=lambda r: r["row_no"])
-        for r, lab in zip(rs, label_roster(rs)):
+        for r, lab in zip(rs, family_labels(rs)):
             out[(source, r["row_no"])] = lab
     return out
 

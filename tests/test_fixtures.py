@@ -153,14 +153,14 @@ def test_profile_differences(spark):
     # Invented returns for the test.
     lines = [
         dict(),  # wholly blank
-        dict(holder="q4", tenure="p", extent="10", unit="H", wheat="?"),  # '?' at position 4
-        dict(holder="q7", tenure="p", extent="10", unit="H", barley="?"),  # '?' at position 7
+        dict(holder="q4", tenure="p", extent="10", unit="H", wheat="?"),  # '?' in the first crop
+        dict(holder="q18", tenure="p", extent="10", unit="H", pumps="?"),  # '?' in the last column
         dict(holder="cc", tenure="p", extent="10", unit="CC", wheat="10", barley="10"),  # row unit scaling
         dict(holder="noext", tenure="p", extent=None, unit="CC", wheat="10", barley="10"),  # unit without extent
         dict(holder="rule", tenure="p", extent="2 CC", unit="H"),  # inline unit in the extent
         dict(holder="metres", tenure="p", extent=str(x), unit="M"),  # multiply or divide
         dict(holder="wheat", tenure="p", extent="10", unit="H", wheat="5"),  # crop tests
-        dict(holder="alfalfa", tenure="p", extent="10", unit="H", alfalfa="5"),
+        dict(holder="ploughs", tenure="p", extent="500", unit="H", ploughs="5"),
     ]
     raw = _returns(spark, lines)
     out = {}
@@ -169,13 +169,13 @@ def test_profile_differences(spark):
         out[name] = {r["holder"]: r for r in rows}
         out[name]["_count"] = len(rows)
     assert out["v3"]["_count"] == 6 and out["v2"]["_count"] == 8 and out["v1"]["_count"] == 9
-    assert "q4" in out["v1"] and "q4" in out["v2"] and "q4" not in out["v3"]
-    assert "q7" in out["v1"] and "q7" not in out["v2"] and "q7" not in out["v3"]
-    assert out["v3"]["cc"]["wheat"] == pytest.approx(16.8) and out["v1"]["cc"]["wheat"] == pytest.approx(10)
+    assert "q4" in out["v1"] and "q4" not in out["v2"] and "q4" not in out["v3"]
+    assert "q18" in out["v1"] and "q18" in out["v2"] and "q18" not in out["v3"]
+    assert out["v3"]["cc"]["wheat"] == pytest.approx(16.8) and out["v1"]["cc"]["wheat"] == pytest.approx(16.8)
     assert out["v1"]["cc"]["barley"] == pytest.approx(16.8) and out["v3"]["cc"]["barley"] == pytest.approx(16.8)
     assert out["v3"]["noext"]["unit"] == "CC" and out["v3"]["noext"]["barley"] == pytest.approx(10)
     assert out["v1"]["noext"]["unit"] == "H" and out["v1"]["noext"]["barley"] == pytest.approx(16.8)
     assert out["v3"]["rule"]["extent"] == pytest.approx(3.36) and out["v1"]["rule"]["extent"] is None
     assert out["v3"]["metres"]["extent"] == x * 0.001 and out["v1"]["metres"]["extent"] == x / 1000
-    assert out["v3"]["wheat"]["last_stage"] == 5 and out["v1"]["wheat"]["last_stage"] == 4
-    assert out["v3"]["alfalfa"]["last_stage"] == 4 and out["v1"]["alfalfa"]["last_stage"] == 5
+    assert {out[name]["wheat"]["last_stage"] for name in H.PROFILES} == {5}
+    assert {out[name]["ploughs"]["last_stage"] for name in H.PROFILES} == {4}
