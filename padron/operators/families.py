@@ -214,27 +214,40 @@ def child_runs(seq: DataFrame, runs: DataFrame) -> DataFrame:
     return spans.join(rows, ["source", "pos"]).select("source", "anchor_row_no", "child_row_no", "head_surname")
 
 
-def family_labels(seq: DataFrame, runs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every roster row with its family label ('' when none)."""
+def family_labels(seq: DataFrame, runs: DataFrame, block: int = ROW_BLOCK) -> DataFrame:
+    """Every roster row with its family label ('' when none).
+
+    A child carries the surname of its run, so it is enough to know that some run reaches
+    the row: the furthest end of the runs begun above it, taken within blocks of rows and
+    over the blocks before.
+    """
     heads = runs.where(
         (F.col("has_child") | F.col("prev_married_man")) & F.col("head_surname").isNotNull()
-    ).select("source", F.col("prev_row_no").alias("row_no"), F.lit(1).alias("rule"), F.col("head_surname").alias("label"))
+    ).select("source", F.col("prev_row_no").alias("row_no"), F.lit(1).alias("rule"), F.col("head_surname").alias("label"), F.lit(None).cast("bigint").alias("run_end"))
     mothers = runs.where("has_child").select(
-        "source", F.col("anchor_row_no").alias("row_no"), F.lit(2).alias("rule"), F.col("head_surname").alias("label")
+        "source", F.col("anchor_row_no").alias("row_no"), F.lit(2).alias("rule"), F.col("head_surname").alias("label"),
+        (F.col("pos") + F.col("run_length")).alias("run_end"),
+    )
+    chosen = heads.unionByName(mothers).groupBy("source", "row_no").agg(F.min_by("label", "rule").alias("label"), F.max("run_end").alias("run_end"))
+    marked = seq.select("source", "row_no", "pos", "surname", "age").join(chosen, ["source", "row_no"], "left")
+    marked = marked.withColumn("rows_block", F.floor(F.col("pos") / block))
+    above = Window.partitionBy("source").orderBy("rows_block").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (
+        marked.groupBy("source", "rows_block").agg(F.max("run_end").alias("block_end"))
+        .select("source", "rows_block", F.max("block_end").over(above).alias("reached"))
+    )
+    within = Window.partitionBy("source", "rows_block").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
+    is_child = F.greatest("reached", F.max("run_end").over(within)) >= F.col("pos")
+    return marked.join(reached, ["source", "rows_block"]).select(
+        "source", "row_no", "surname", "age", F.coalesce("label", F.when(is_child, F.col("surname")), F.lit("")).alias("family")
     )
-    children = pairs.select("source", F.col("child_row_no").alias("row_no"), F.lit(3).alias("rule"), F.col("head_surname").alias("label"))
-    events = heads.unionByName(mothers).unionByName(children)
-    chosen = events.groupBy("source", "row_no").agg(F.min_by("label", "rule").alias("family"))
-    labelled = seq.select("source", "row_no", "surname", "age").join(chosen, ["source", "row_no"], "left")
-    return labelled.select("source", "row_no", "surname", "age", F.coalesce(F.col("family"), F.lit("")).alias("family"))
 
 
 def reconstruct(lines: DataFrame, block: int = ROW_BLOCK) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """(sequenced rows, anchor runs, child pairs, labels) for roster lines."""
     seq = _checkpoint(sequenced_roster(typed_roster(lines), block))
     runs = _checkpoint(anchor_runs(seq))
-    pairs = child_runs(seq, runs)
-    return seq, runs, pairs, family_labels(seq, runs, pairs)
+    return seq, runs, child_runs(seq, runs), family_labels(seq, runs, block)
 
 
 def roster_anchors(runs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from padron.sources.tables import read_path
 def family_run(spark: SparkSession, roster_path: str, out_dir: str) -> DataFrame:
     lines = read_path(spark, roster_path, "roster_lines")
     _, _, _, labels = FM.reconstruct(lines)
-    labelled = write_table(labels, os.path.join(out_dir, "labelled_roster"), "source")
+    labelled = write_table(labels, os.path.join(out_dir, "labelled_roster"))
     families = write_table(FM.family_report(labelled), os.path.join(out_dir, "families"))
     write_table(FM.booklet_family_report(labelled), os.path.join(out_dir, "booklet_families"))
     return families

@@ -3,11 +3,9 @@
 Layout under ``out_dir`` (every run replaces what an earlier run wrote there):
 
 ``holdings/``            clean holdings with ``last_stage`` and ``size_class_id``,
-                         partitioned by ``source`` and ``last_stage``. Stage subset
-                         ``k`` of a district is the partitions ``last_stage >= k``,
-                         read by ``read_stage_subset`` with partition pruning, so the
-                         six nested subsets are stored once rather than six times.
-``stage_subsets/``       per source and subset name: its stage and row count.
+                         partitioned by ``source`` and ``last_stage``.
+``stage_subsets/``       the six nested stage subsets, partitioned by ``subset`` (its name)
+                         and ``source``; subset ``k`` holds the rows with ``last_stage >= k``.
 ``quarantine/rows/``     returns dropped by cleaning, with the reason.
 ``quarantine/files/``    input files that could not be read to their end, left out whole.
 ``district_report/``     per source: ``funnel``, ``class_summary`` (stages 4 and 5,
@@ -122,8 +120,17 @@ def read_holdings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_stage_subset(spark: SparkSession, out_dir: str, stage: int) -> DataFrame:
-    """Stage subset ``stage`` of every source: holdings with ``last_stage >= stage``."""
-    return read_holdings(spark, out_dir).where(F.col("last_stage") >= stage)
+    """Stage subset ``stage`` of every source, as written under its name."""
+    subsets = spark.read.schema(HOLDINGS_SCHEMA + ", subset string").parquet(os.path.join(out_dir, "stage_subsets"))
+    return subsets.where(F.col("subset") == H.STAGE_NAMES[stage]).select(*HOLDINGS_COLUMNS)
+
+
+def write_stage_subsets(spark: SparkSession, out_dir: str) -> None:
+    """Write the six nested subsets of the holdings already in ``out_dir``."""
+    names = F.array(*map(F.lit, H.STAGE_NAMES))
+    passed = F.slice(names, F.lit(1), F.col("last_stage") + 1)
+    subsets = read_holdings(spark, out_dir).withColumn("subset", F.explode(passed))
+    _write(subsets, os.path.join(out_dir, "stage_subsets"), "subset", "source")
 
 
 def read_return_workbooks(spark: SparkSession, folder: str, profile: H.HoldingProfile = H.V3) -> tuple[DataFrame, DataFrame]:
@@ -167,7 +174,7 @@ def holdings_census_run(
     funnel = TB.funnel_report(totals)
     report = os.path.join(out_dir, "district_report")
     _write(funnel, os.path.join(report, "funnel"), "source")
-    _write(funnel.select("source", F.col("stage_name").alias("subset"), "stage", "rows"), os.path.join(out_dir, "stage_subsets"))
+    write_stage_subsets(spark, out_dir)
     _write(TB.class_summary(totals), os.path.join(report, "class_summary"), "source")
     _write(TB.tenure_crosstab(totals), os.path.join(report, "tenure_crosstab"), "source")
 
@@ -198,10 +205,9 @@ def clean_holdings_job(spark: SparkSession, returns_path: str, out_dir: str, pro
 
 
 def holding_stages_job(spark: SparkSession, returns_path: str, out_dir: str, profile: H.HoldingProfile = H.V3) -> DataFrame:
-    """Write clean holdings with stage and class into ``holdings/``, by source and last stage.
+    """Write clean holdings with stage and class into ``holdings/``, and their six stage subsets.
 
-    Stage subset ``k`` of a source is read with ``read_stage_subset``. Returns the
-    staged holdings as written.
+    A subset is read with ``read_stage_subset``. Returns the staged holdings as written.
     """
 
     def stage(raw: DataFrame) -> None:
@@ -209,4 +215,5 @@ def holding_stages_job(spark: SparkSession, returns_path: str, out_dir: str, pro
         _write(staged, os.path.join(out_dir, "holdings"), "source", "last_stage")
 
     on_intact_files(spark, returns_path, os.path.join(out_dir, "quarantine", "files"), stage)
+    write_stage_subsets(spark, out_dir)
     return read_holdings(spark, out_dir).select(*HOLDINGS_COLUMNS)
