@@ -61,3 +61,9 @@ FAMILY_REPORT_SQL = _LABELS + "SELECT family, count(*) AS persons, count(age) AS
 BOOKLET_FAMILY_REPORT_SQL = (
     _LABELS + "SELECT source, family, count(*) AS persons, count(age) AS aged, avg(age) AS mean_age FROM l GROUP BY 1, 2"
 )
+
+# Every roster line with its names, age and family label.
+LABELLED_ROSTER_SQL = (
+    "SELECT r.source, r.row_no, r.name, regexp_replace(r.name, ' [^ ]*$', '') AS given_name, f.surname, f.age, "
+    "r.children, r.sex, r.marital_status, f.family FROM roster_lines r JOIN (" + FAMILY_LABELS_SQL + ") f USING (source, row_no)"
+)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from padron.functions.classes import OWNER_SIZES
 from padron.functions.codes import owner_key, trimmed
@@ -204,3 +205,30 @@ def distinct_owners_approx(eligible: DataFrame, relative_error: float = 0.01) ->
     return eligible.groupBy("source").agg(
         F.approx_count_distinct("owner", rsd=relative_error).cast("double").alias("owners_estimate")
     )
+
+
+def ownership_concentration(totals: DataFrame) -> DataFrame:
+    """Per file: owners, hectares, Gini coefficient, and the share of the largest tenth of owners.
+
+    Owners with equal totals are counted together first, so a file is ranked by its distinct
+    totals rather than owner by owner.
+    """
+    cents = F.rint(F.col("hectares") * F.lit(100.0)).cast("long")
+    sizes = totals.groupBy("source", cents.alias("size")).agg(F.count(F.lit(1)).alias("same"))
+    upward = Window.partitionBy("source").orderBy("size").rowsBetween(Window.unboundedPreceding, 0)
+    every = Window.partitionBy("source")
+    ranked = sizes.withColumn("upto", F.sum("same").over(upward)).withColumn("owners", F.sum("same").over(every))
+    # Ranks below + 1 to upto share one size; the ranks' weights 2i - n - 1 add up to same * (upto + below - n).
+    below, exact = F.col("upto") - F.col("same"), "decimal(38,0)"
+    weight = (F.col("upto") + below - F.col("owners")).cast("decimal(18,0)")
+    in_tenth = F.greatest(F.lit(0), F.least(F.col("same"), F.col("upto") - (F.col("owners") - F.ceil(F.col("owners") / 10))))
+    sums = ranked.groupBy("source", "owners").agg(
+        F.sum(F.col("size") * F.col("same")).alias("area"),
+        F.sum((F.col("size") * F.col("same")).cast("decimal(19,0)") * weight).cast(exact).alias("spread"),
+        F.sum(F.col("size") * in_tenth).alias("top"),
+    )
+    return sums.select(
+        "source", "owners", (F.col("area") / 100.0).alias("hectares"),
+        (F.col("spread").cast("double") / (F.col("owners") * F.col("area").cast("double"))).alias("gini"),
+        (100.0 * F.col("top") / F.col("area")).alias("top_tenth_pct"),
+    )

@@ -81,3 +81,11 @@ REGISTER_HEADER_INVENTORY_SQL = (
     )
     + " END AS bound_to FROM e"
 )
+
+# Per file: how unequally its owners hold land.
+OWNERSHIP_CONCENTRATION_SQL = (
+    "WITH r AS (SELECT source, hectares, count(*) OVER (PARTITION BY source) AS n, "
+    "row_number() OVER (PARTITION BY source ORDER BY hectares) AS i FROM (" + OWNER_TOTALS_SQL + ")) "
+    "SELECT source, count(*) AS owners, sum(hectares) AS hectares, sum((2 * i - n - 1) * hectares) / (count(*) * sum(hectares)) AS gini, "
+    "100 * sum(CASE WHEN i > n - ceil(n / 10) THEN hectares ELSE 0 END) / sum(hectares) AS top_tenth_pct FROM r GROUP BY source"
+)

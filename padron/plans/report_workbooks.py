@@ -10,12 +10,14 @@ district-sized outputs while the Parquet tables carry the bulk data.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators.holdings import CLEAN_COLUMNS, STAGE_NAMES
 from padron.plans.holdings_run import read_holdings, read_report
-from padron.sources.workbooks import tag_table, write_workbooks
+from padron.sources.workbooks import read_workbooks, tag_table, write_workbooks
 
 # Report sheets of the per-district calculation workbook, in order.
 REPORT_SHEETS = (
@@ -63,3 +65,26 @@ def write_report_workbooks(spark: SparkSession, run_dir: str, out_dir: str) -> D
     for t in tables[1:]:
         tagged = tagged.unionByName(t)
     return write_workbooks(tagged, out_dir).select("workbook", "file", "sheet", "rows")
+
+
+COMBINED_FILE = "suma_de_partidos.xlsx"
+COMBINED_SHEETS = ("Cuadro inicial", "Cuadro con cultivos", "Cuadro por tenencia")
+
+
+def combined_report_workbook(spark: SparkSession, tables: list[DataFrame], out_dir: str) -> DataFrame:
+    """Write the combined tables, one sheet each, as one workbook and return its numbers as read back.
+
+    ``tables`` are the tables by size, by crops and by tenure, nine size classes each. The result has a row per
+    sheet, class and measure; an empty cell is null.
+    """
+    book, file = F.lit(COMBINED_FILE), F.lit(COMBINED_FILE)
+    sheets = [tag_table(df, book, file, name, i, order=["size_class_id"]) for i, (df, name) in enumerate(zip(tables, COMBINED_SHEETS))]
+    write_workbooks(reduce(DataFrame.unionByName, sheets), out_dir)
+    rows = read_workbooks(spark, out_dir, sheets=COMBINED_SHEETS)
+    place = F.array_position("header", F.lit("size_class_id")).cast("int")
+    cells = F.transform("header", lambda h, i: F.struct(h.alias("measure"), F.try_element_at("cells", i + 1).alias("value")))
+    return (
+        rows.select("sheet", F.element_at("cells", place).cast("int").alias("size_class_id"), F.explode(cells).alias("cell"))
+        .where(~F.col("cell.measure").isin("size_class_id", "size_class"))
+        .select("sheet", "size_class_id", "cell.measure", F.col("cell.value").cast("double").alias("value"))
+    )

@@ -145,6 +145,18 @@ def combined_crop_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return TB.combined_crop_table(TB.class_table(_totals(spark, tables_dir), 4))
 
 
+def combined_report_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined tables by size, crops and tenure as one workbook; its numbers as read back."""
+    from padron.plans.report_workbooks import combined_report_workbook as write
+
+    stage4 = TB.class_table(_totals(spark, tables_dir), 4)
+    tables = [
+        TB.combined_size_table(TB.area_share(stage4)), TB.combined_crop_table(stage4),
+        TB.combined_tenure_table(TB.district_tenure_pivot(stage4)),
+    ]
+    return write(spark, tables, SS.job_output_dir(spark, "combined_report_workbook"))
+
+
 # Land ownership, 1914 ---------------------------------------------------------
 
 
@@ -206,6 +218,11 @@ def multi_file_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return OW.multi_file_owners(_owner_totals(spark, tables_dir))
 
 
+def ownership_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per register file, how unequally land is held: Gini coefficient and the largest tenth's share."""
+    return OW.ownership_concentration(_owner_totals(spark, tables_dir))
+
+
 def distinct_owners_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per register file, an estimate of the number of distinct owners."""
     files, rows = _registers(spark, tables_dir)
@@ -279,6 +296,13 @@ def family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return family_run(spark, table_path(tables_dir, "roster_lines"), SS.job_output_dir(spark, "family_report"))
 
 
+def family_run_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roster line with given name, surname, age and family label, as the family job writes it."""
+    from padron.plans.families_run import write_labelled_roster
+
+    return write_labelled_roster(spark, table_path(tables_dir, "roster_lines"), SS.job_output_dir(spark, "family_run_outputs"))
+
+
 def booklet_family_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per roster and family label: persons, persons with an age and mean age."""
     return FM.booklet_family_report(_families(spark, tables_dir)[3])

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from padron import queries as Q
 from padron.operators import demography as DG
+from padron.operators.families_sql import LABELLED_ROSTER_SQL
 from padron.plans import holdings_run as R
 from padron.plans.demography_run import DISTRICT_SHEETS, write_district_workbooks
 from padron.session import OUTPUT_DIR_KEY
 from padron.sources.tables import PERSON_RETURNS, read_table
 from padron.sources.workbooks import encode_workbook, read_workbooks
+from tests.oracle import assert_same, duck
 
 
 def test_every_district_has_its_own_workbook(spark, tables_medium, scratch):
@@ -76,3 +79,16 @@ def test_a_rerun_replaces_the_output(spark, tables_small, scratch):
     finally:
         spark.conf.unset(OUTPUT_DIR_KEY)
     assert sorted(os.listdir(scratch)) == ["clean_holdings", "current_returns", "stream_clean_holdings"]
+
+
+def test_combined_workbook_gives_its_numbers_back(spark, tables_small):
+    values = {(r.sheet, r.size_class_id, r.measure): r.value for r in Q.combined_report_workbook(spark, tables_small).collect()}
+    assert len(values) == 153
+    for r in Q.combined_size_table(spark, tables_small).collect():
+        for measure in ("holdings", "extent", "mean_share_pct"):
+            for sheet in ("Cuadro inicial", "Cuadro con cultivos"):
+                assert values[sheet, r.size_class_id, measure] == pytest.approx(r[measure])
+
+
+def test_labelled_roster_matches_reference_sql(spark, tables_small):
+    assert_same(Q.family_run_outputs(spark, tables_small), duck(tables_small, LABELLED_ROSTER_SQL))

@@ -18,6 +18,7 @@ CASES = [
     ("ownership_report", O.OWNERSHIP_REPORT_SQL),
     ("combined_ownership_report", O.COMBINED_OWNERSHIP_REPORT_SQL),
     ("multi_file_owners", O.MULTI_FILE_OWNERS_SQL),
+    ("ownership_concentration", O.OWNERSHIP_CONCENTRATION_SQL),
     ("rural_persons", D.RURAL_PERSONS_SQL),
     ("district_occupations", D.DISTRICT_OCCUPATIONS_SQL),
     ("district_birthplaces", D.DISTRICT_BIRTHPLACES_SQL),
