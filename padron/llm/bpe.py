@@ -29,8 +29,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 # A space inside or at the end of a run of white space, where words depend on their neighbours.
 _BLANK_RUN = regex.compile(r"\s (?!\S)")
 # Encoded words kept per worker; the cache starts afresh beyond it.
-CACHED_WORDS = 300_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 250_000
+CACHED_PAIRS = 400_000
 
 
 def byte_letters() -> dict[str, int]:
