@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -26,7 +27,7 @@ from padron.llm.samples import held_out, labelled_sample, short_texts
 from padron.session import ship_to_workers
 
 # Texts learned from, for toxic and for clean ones.
-TEXTS_PER_LABEL = 2000
+TEXTS_PER_LABEL = 3000
 TOXIC_FROM = 0.3
 DRIFT = 0.5
 PRIOR_WORDS = 200.0
@@ -109,25 +110,24 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.offset + self.slope * max(-MOST_EVIDENCE, min(MOST_EVIDENCE, evidence)))))
 
 
-def _units(words: list[str]) -> set[tuple[str, int]]:
-    """Words and their stems with the words around them, so that copies of a passage count once."""
-    out = set()
-    for before, w, after in zip(["", *words], words, [*words[1:], ""]):
-        place = hash((before, after))
-        out.add((w, place))
-        out.update((w[:n] + "*", place) for n in STEMS if len(w) >= n)
-    return out
+def count_units(texts: Iterable[list[str]]) -> Counter[str]:
+    """How often words and their stems occur; between the same two words only once.
+
+    So a passage that many texts copy counts as one.
+    """
+    counts: Counter[str] = Counter()
+    seen: set[int] = set()
+    for words in texts:
+        for before, w, after in zip(["", *words], words, [*words[1:], ""]):
+            place = hash((before, w, after))
+            if place not in seen:
+                seen.add(place)
+                counts.update((w, *(w[:n] + "*" for n in STEMS if len(w) >= n)))
+    return counts
 
 
 def _word_log_odds(texts: list[list[str]], toxic: np.ndarray) -> dict[str, float]:
-    counts = []
-    for label in (0, 1):
-        places: set[tuple[str, int]] = set()
-        for words, t in zip(texts, toxic):
-            if t == label:
-                places |= _units(words)
-        counts.append(Counter(unit for unit, _ in places))
-    clean, bad = counts
+    clean, bad = (count_units(words for words, t in zip(texts, toxic) if t == label) for label in (0, 1))
     n_clean, n_bad = max(sum(clean.values()), 1), max(sum(bad.values()), 1)
     out = {}
     for unit in clean.keys() | bad.keys():
@@ -218,10 +218,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
-    """The model learned from the labelled ``documents`` that are not held out."""
-    docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text")
-    labels = read_corpus(spark, tables_dir, "labels", "doc_id", "toxic").where("toxic IN (0, 1)")
-    return train_toxicity(labelled_sample(short_texts(docs.where(~held_out())).join(labels, "doc_id"), "toxic", TEXTS_PER_LABEL))
+    """The model learned from the labelled ``documents`` that are not held out.
+
+    The sample is chosen among the labels, so only its own texts are brought together.
+    """
+    labels = read_corpus(spark, tables_dir, "labels", "doc_id", "toxic").where(F.col("toxic").isin(0, 1) & ~held_out())
+    chosen = labelled_sample(labels, "toxic", TEXTS_PER_LABEL)
+    sample = spark.createDataFrame(list(chosen.itertuples(index=False, name=None)), labels.schema)
+    docs = short_texts(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
+    texts = docs.join(F.broadcast(sample), "doc_id").toPandas()
+    return train_toxicity(texts.sort_values(["toxic", "doc_id"], ignore_index=True))
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
