@@ -60,8 +60,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
     """
     incoming = _with_block(current_returns(batch))
     if _exists(spark, table_path):
-        touched = incoming.select("source", "row_block").distinct()
-        affected = _read_blocks(spark, table_path).join(touched, ["source", "row_block"], "left_semi")
+        incoming = materialize(incoming)
+        affected = touched_blocks(spark, table_path, incoming)
         both = affected.select(*RETURN_COLUMNS).unionByName(incoming.select(*RETURN_COLUMNS))
         merged = _with_block(current_returns(both))
     else:
@@ -78,6 +78,17 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
     return read_current(spark, table_path)
 
 
+def touched_blocks(spark: SparkSession, table_path: str, incoming: DataFrame) -> DataFrame:
+    """The stored partitions that ``incoming`` has rows for; the scan lists no others.
+
+    The driver, which lists every partition of the table anyway, gets one number for each
+    touched one. Should two partitions share a number, both are merged, which changes nothing.
+    """
+    place = F.xxhash64("source", "row_block")
+    touched = [r.place for r in incoming.select(place.alias("place")).distinct().collect()]
+    return _read_blocks(spark, table_path).where(place.isin(touched))
+
+
 def _read_blocks(spark: SparkSession, table_path: str) -> DataFrame:
     schema = T.StructType([*HOLDING_RETURNS.fields, T.StructField("row_block", T.LongType(), True)])
     return spark.read.schema(schema).parquet(table_path)

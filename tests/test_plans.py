@@ -8,6 +8,7 @@ from padron.operators import demography as DG
 from padron.operators import families as FM
 from padron.operators import holdings as H
 from padron.operators import ownership as OW
+from padron.operators import returns as RT
 from padron.operators import tabulate as TB
 from padron.sources.tables import read_table
 
@@ -46,3 +47,15 @@ def test_no_single_partition_exchange(frames):
 def test_filters_reach_the_scan(spark, tables_small):
     rural = DG.rural_persons(read_table(spark, tables_small, "person_returns"))
     assert "EqualTo(setting,Rural)" in _plan(rural)
+
+
+def test_merge_reads_only_touched_partitions(spark, tables_small, scratch, capsys):
+    returns = read_table(spark, tables_small, "holding_returns")
+    RT.merge_batch(spark, returns, scratch + "/current")
+    one = returns.where(returns.source == returns.select("source").first().source)
+    incoming = RT.current_returns(one).selectExpr("*", "cast(row_no / 100000 as bigint) AS row_block")
+    affected = RT.touched_blocks(spark, scratch + "/current", incoming)
+    affected.explain("formatted")
+    assert "PartitionFilters: [" in capsys.readouterr().out
+    assert {r.source for r in affected.select("source").distinct().collect()} == {one.first().source}
+    assert affected.count() == incoming.count()

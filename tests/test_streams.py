@@ -63,3 +63,19 @@ def test_incremental_ownership_equals_batch_report(spark, tables_medium, scratch
         _write_part(part, landing, i)
         HS.run(OWS.start_incremental_ownership(spark, landing, os.path.join(tables_medium, "register_rows.parquet"), out))
     assert_same(OWS.read_report(spark, out), duck(tables_medium, OS.OWNERSHIP_REPORT_SQL))
+
+
+def test_rows_that_land_after_their_header_are_counted(spark, tables_medium, scratch):
+    """All headers first, then the parcels in parts that cut through files, some rows before their header."""
+    files, rows, out = (os.path.join(scratch, d) for d in ("files", "rows", "out"))
+    headers = _land_in_parts(os.path.join(tables_medium, "register_files.parquet"), files, 2)
+    parcels = _land_in_parts(os.path.join(tables_medium, "register_rows.parquet"), rows, 3, sort_by="row_no")
+    _write_part(headers[0], files, 0)
+    _write_part(parcels[0], rows, 0)
+    HS.run(OWS.start_incremental_ownership(spark, files, rows, out))
+    _write_part(parcels[1], rows, 1)
+    HS.run(OWS.start_incremental_ownership(spark, files, rows, out))
+    _write_part(headers[1], files, 1)
+    _write_part(parcels[2], rows, 2)
+    HS.run(OWS.start_incremental_ownership(spark, files, rows, out))
+    assert_same(OWS.read_report(spark, out), duck(tables_medium, OS.OWNERSHIP_REPORT_SQL))
