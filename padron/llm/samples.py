@@ -24,12 +24,18 @@ def labelled_sample(rows: DataFrame, label: str, per_label: int) -> pd.DataFrame
     """At most ``per_label`` rows for each value of ``label``, the same ones on every run.
 
     Rows without a label are left out. The order of a hash of ``doc_id`` decides, so each
-    label's sample is spread over all its rows.
+    label's sample is spread over all its rows. Hashes are evenly spread, so the count of a
+    label's rows tells how far to look: about twice the rows wanted are ranked, however many there are.
     """
+    labelled = rows.where(F.col(label).isNotNull())
+    # One count per label: the models trained on the sample hold far more for each.
+    sizes = F.broadcast(labelled.groupBy(label).agg(F.count("*").alias("_rows")))
+    depth = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     first = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), *rows.columns)
     return (
-        rows.where(F.col(label).isNotNull())
-        .withColumn("_place", F.row_number().over(first))
+        labelled.join(sizes, label)
+        .where(depth * F.col("_rows") <= 2 * per_label + 1000)
+        .select(*rows.columns, F.row_number().over(first).alias("_place"))
         .where(F.col("_place") <= per_label)
         .drop("_place")
         .toPandas()
