@@ -1,7 +1,8 @@
 """Personal data and secrets in texts, with a span classifier trained from weak labels.
 
-Addresses, numbers and phones with a checkable form are found by pattern. Other tokens
-that may be private, such as access keys, have no such form: pattern, word-list and context
+Mail and network addresses, card numbers and phones have a checkable form and are found by pattern. Access
+keys, passwords, identity numbers, names and postal addresses have none. Candidates for them are long tokens, whatever
+follows a word that announces something private, and what a gazetteer tells. Pattern, word-list and context
 labelers vote on each, expectation-maximisation estimates how reliable every labeler
 is from how they agree, and a linear classifier trained on the resulting probabilities
 decides. All work on texts is done by Spark expressions; only counts of vote patterns, of
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.batches import read_corpus
+from padron.llm.gazetteer import ADDRESS, PERSON, PERSON_INTRO, THINGS
 from padron.session import materialize
 
 # Patterns by kind, in the order that breaks ties between spans. A local part can only begin
@@ -29,13 +31,39 @@ PATTERNS = {
 }
 # What a text must hold to have a match at all.
 NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
-TOKEN = r"(?<![A-Za-z0-9_])[A-Za-z0-9_]{12,}+"
-SECRET = "secret"
+# Numbers with a usual grouping: bank accounts (IBAN) and social security numbers.
+NUMBERED = r"(?:[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?|[0-9]{3}-[0-9]{2}-[0-9]{4})(?![A-Za-z0-9_-])"
+TOKEN = rf"(?<![A-Za-z0-9_])(?:(?<!-){NUMBERED}|[A-Za-z0-9_]{{12,}}+)"
+# Kinds that the classifier decides on, ranked after those of PATTERNS.
+LEARNED = ("secret", "name", "address")
 CONTEXT_CHARS = 32
 # Words that announce something private.
 PRIVATE_WORDS = (
-    "account", "api", "auth", "bearer", "credential", "iban", "key", "licence", "license", "login", "passport", "password",
-    "passwort", "passwd", "pin", "pwd", "secret", "ssn", "token",
+    "account", "api", "auth", "bearer", "clave", "contraseña", "credential", "iban", "kennwort", "key", "licence", "license", "login", "passphrase",
+    "passport", "password", "passwort", "passwd", "pin", "pwd", "secret", "ssn", "social security", "token",
+)
+# After these even an ordinary word is likely the private value itself.
+PASSWORD_WORDS = ("clave", "contraseña", "kennwort", "passphrase", "password", "passwort", "passwd", "pwd")
+# Ordinary words that are said about a password or key.
+REMARKS = (
+    "a", "an", "and", "already", "available", "case", "correct", "empty", "encrypted", "expired", "for", "granted", "hidden", "in", "incorrect", "invalid", "it",
+    "missing", "needed", "not", "now", "null", "none", "optional", "protected", "required", "reset", "safe", "secure", "sent", "stored", "strong", "that", "the",
+    "to", "too", "true", "false", "used", "valid", "weak", "wrong", "you", "your",
+)
+_WORDS = "|".join(PRIVATE_WORDS)
+_SAYS = "is|was|ist|war|lautet|es|est|set to"
+_PASSWORD = rf"(?i:{'|'.join(PASSWORD_WORDS)})[^\p{{L}}]+"
+# An announcing word with what leads from it to the value.
+INTRO = (
+    rf"(?:(?<![\p{{L}}\p{{N}}])|(?<=\p{{Ll}})(?=\p{{Lu}}))(?i:{_WORDS})s?(?![\p{{L}}\p{{N}}])"
+    rf"(?:[^\p{{L}}\p{{N}}\n]{{1,3}}(?i:(?:{_WORDS})s?|number|no|nr|nummer|número|code|value|id|{_SAYS})(?![\p{{L}}\p{{N}}]))*+"
+    r"(?:\.?[\"']?\s?[:=#>]++\s{0,3}|\.?[\x20\t]{1,3})[\"'`“]?"
+)
+# What is announced: anything in quotes, groups of capitals and digits, or a run without blanks.
+VALUE = (
+    r"(?:(?<=[\"'`“])[^\"'`“”\n]{1,200}+(?=[\"'`”])"
+    r"|[A-Z0-9]{1,8}(?:\x20[A-Z0-9]{1,8}){0,11}\x20(?=[A-Z]*[0-9])[A-Z0-9]{1,8}(?![\p{L}\p{N}_])"
+    r"|[^\s\"'`“”<>,;]*[^\s\"'`“”<>,;.:?)\]}])"
 )
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 VOTES = 3  # none, for, against
@@ -86,24 +114,66 @@ def pattern_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
+def _without_intro(intro: str) -> Callable[[Column], Column]:
+    """A span without the introduction it may begin with, which becomes part of the context."""
+
+    def cut(s: Column) -> Column:
+        value = F.regexp_replace(s["value"], f"^{intro}", "")
+        head = F.substring(s["value"], F.lit(1), F.length(s["value"]) - F.length(value))
+        before = F.right(F.concat(s["before"], head), F.lit(CONTEXT_CHARS))
+        return F.struct((s["end"] - F.length(value)).alias("start"), s["end"].alias("end"), value.alias("value"), before.alias("before"))
+
+    return cut
+
+
+def _inside(s: Column, others: Column) -> Column:
+    return F.exists(others, lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]))
+
+
 def candidates(text: Column) -> Column:
-    """Long tokens with a digit, each with the text before it."""
-    long_tokens = F.when(text.rlike("[0-9]"), found(text, TOKEN)).otherwise(F.array().cast(_SPAN))
-    return F.filter(long_tokens, lambda s: s["value"].rlike("[0-9]"))
+    """What may be private, each with the text before it and the rank of its kind.
+
+    These are long tokens with a digit, values of any length after an announcing word, persons and
+    postal addresses. An ordinary word counts as announced only after a sign or quote, or where a text
+    says what a password is.
+    """
+    digits, none = text.rlike("[0-9]"), F.array().cast(_SPAN)
+    tokens = F.filter(F.when(digits, found(text, TOKEN)).otherwise(none), lambda s: s["value"].rlike("[0-9]"))
+    announced = F.transform(F.when(text.rlike(INTRO), found(text, INTRO + VALUE)).otherwise(none), _without_intro(INTRO))
+    remark = rf"^(?i:{'|'.join(REMARKS)})$"
+    announced = F.filter(
+        announced,
+        lambda s: s["value"].rlike(r"[0-9]|\p{Ll}\p{Lu}|^\S{16}") | s["before"].rlike("[:=#>]\\s*[\"'`“]?$|[\"'`“]$")
+        | s["before"].rlike(rf"{_PASSWORD}(?i:{_SAYS})\s+$") & ~s["value"].rlike(remark),
+    )
+    persons = F.transform(F.when(text.rlike(PERSON), found(text, PERSON)).otherwise(none), _without_intro(PERSON_INTRO))
+    places = F.when(digits & text.rlike(ADDRESS), found(text, ADDRESS)).otherwise(none)
+    ranked = lambda spans, kind: F.transform(spans, lambda s: s.withField("rank", F.lit(len(PATTERNS) + LEARNED.index(kind))))
+    # The same span twice would count twice.
+    secrets = F.array_distinct(F.concat(announced, F.filter(tokens, lambda s: ~F.exists(announced, lambda o: (o["start"] == s["start"]) & (o["end"] == s["end"])))))
+    return F.concat(ranked(secrets, "secret"), ranked(persons, "name"), ranked(places, "address"))
 
 
 def labelers() -> dict[str, Callable[[Column], Column]]:
     """Votes on a candidate: 1 for private, 2 against, 0 for no opinion."""
     vote = lambda yes, no=F.lit(False): F.when(yes, 1).when(no, 2).otherwise(0)
-    listed = "(?i)(?:^|[^a-z])(?:" + "|".join(PRIVATE_WORDS) + r")s?[^A-Za-z0-9]*$"
+    secret = lambda s: s["rank"] == len(PATTERNS)
+    announced = lambda s: secret(s) & s["before"].rlike(INTRO + "$")
+    loose = lambda s: secret(s) & ~s["before"].rlike(INTRO + "$")
+    ordinary = lambda s: s["value"].rlike(r"^\p{L}\p{Ll}{0,15}$") & ~s["before"].rlike(rf"{_PASSWORD}(?:(?i:{_SAYS})[^\p{{L}}]+)?$")
+    introduced = PERSON_INTRO + r"$|(?i:address|adresse|anschrift|dirección|domicilio|lives? (?:at|in)|wohnt|wohnhaft|resides? at|habite)[^\p{L}\p{N}]+(?:\p{Ll}+ )?$"
     return {
-        # Patterns of the token itself.
-        "hexadecimal": lambda s: vote(s["value"].rlike("^[0-9a-fA-F]{24,}$") & s["value"].rlike("[a-fA-F]"), s["value"].rlike("[g-zG-Z]{8}")),
-        "mixed": lambda s: vote(s["value"].rlike("[0-9][A-Za-z]+[0-9]+[A-Za-z]"), s["value"].rlike("^(?:[0-9]+|[A-Za-z_]+[0-9]{1,4})$")),
-        # A word list on what stands before it.
-        "announced": lambda s: vote(s["before"].rlike(listed), s["before"].rlike(r"[a-z]{2} $")),
+        # Patterns of the candidate itself.
+        "hexadecimal": lambda s: vote(s["value"].rlike("^[0-9a-fA-F]{24,}$") & s["value"].rlike("[a-fA-F]"), loose(s) & s["value"].rlike("[g-zG-Z]{8}")),
+        "mixed": lambda s: vote(
+            secret(s) & s["value"].rlike(f"[0-9][A-Za-z]+[0-9]+[A-Za-z]|^{NUMBERED}$") | announced(s) & s["value"].rlike("^(?=.*[0-9]).{4,}$"),
+            loose(s) & s["value"].rlike("^(?:[0-9]+|[A-Za-z_]+[0-9]{1,4})$") | announced(s) & (ordinary(s) | (F.length(s["value"]) < 4)),
+        ),
+        # Word lists on what stands before it, and on what it is made of.
+        "announced": lambda s: vote(announced(s) | ~secret(s) & s["before"].rlike(introduced), loose(s) & s["before"].rlike(r"[a-z]{2} $")),
+        "gazetteer": lambda s: vote(~secret(s) & ~s["value"].rlike(f" (?:{'|'.join(THINGS)})$"), (s["rank"] == len(PATTERNS) + 1)),
         # The way it is written into its context.
-        "assigned": lambda s: vote(s["before"].rlike(r"[=:]\s*[\"']?$"), s["before"].rlike(r"[a-z,.] $")),
+        "assigned": lambda s: vote(s["before"].rlike(r"[=:]\s*[\"']?$"), loose(s) & s["before"].rlike(r"[a-z,.] $")),
     }
 
 
@@ -117,17 +187,19 @@ def estimate_reliability(votes: np.ndarray, counts: np.ndarray, rounds: int = 10
 
     ``votes`` has a row for each pattern and a column for each labeler. Starting from the majority,
     every labeler's vote frequencies on private and other tokens are estimated in turn with
-    the chances they imply.
+    the chances they imply. Having no opinion says nothing, and a vote for never counts against: kinds of
+    private data that are rare beside others keep the meaning of their votes.
     """
     chance = np.clip(0.5 + 0.4 * np.sign((votes == 1).sum(axis=1) - (votes == 2).sum(axis=1) - 0.5), 0.1, 0.9)
     for _ in range(rounds):
         weight = np.stack([(1 - chance) * counts, chance * counts])
         log_odds = np.log(weight.sum(axis=1) + 1)
-        likelihood = np.tile(log_odds[:, None], (1, len(votes)))
+        odds = np.full(len(votes), log_odds[1] - log_odds[0])
         for labeler in votes.T:
             table = np.stack([np.bincount(labeler, w, VOTES) for w in weight]) + 0.5
-            likelihood += np.log(table / table.sum(axis=1, keepdims=True))[:, labeler]
-        chance = 1 / (1 + np.exp(np.clip(likelihood[0] - likelihood[1], -50, 50)))
+            gain = np.diff(np.log(table / table.sum(axis=1, keepdims=True)), axis=0)[0]
+            odds += np.array([0, max(gain[1], 0), min(gain[2], 0)])[labeler]
+        chance = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
     return chance
 
 
@@ -137,28 +209,37 @@ def _inputs(features: np.ndarray) -> np.ndarray:
     return np.concatenate([np.ones((len(features), 1)), votes == 1, votes == 2, rest], axis=1)
 
 
+def _majority() -> np.ndarray:
+    """Weights by which the majority of votes decides: what holds for votes never seen in training."""
+    n = len(labelers())
+    return np.array([-0.5] + [1.0] * n + [-1.0] * n + [0.0] * 2)
+
+
 def train_spans(candidate_rows: DataFrame) -> list[float]:
     """Weights of the span classifier, from a table with one ``candidate`` struct per row.
 
     Only the number of candidates with each combination of features is collected. Without
-    candidates every weight is zero and nothing is classified as private.
+    candidates the majority of votes decides.
     """
     names = [f"f{i}" for i in range(len(labelers()) + 2)]
     table = (
         candidate_rows.select(*(f.alias(n) for f, n in zip(_features(F.col("candidate")), names)))
         .groupBy(*names).count().orderBy(*names).collect()
     )
+    start = _majority()
     if not table:
-        return [0.0] * (1 + 2 * len(labelers()) + 2)
+        return start.tolist()
     rows = np.array([list(r) for r in table], np.int64)
     features, counts = rows[:, :-1], rows[:, -1].astype(float)
     wanted = estimate_reliability(features[:, : len(labelers())], counts)
-    x, weights = _inputs(features), np.zeros(1 + 2 * len(labelers()) + 2)
+    x, weights = _inputs(features), start.copy()
+    # The constant stays: how rare private data is must not outweigh a vote that few candidates get.
+    free = x[:, 1:]
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (counts * (wanted - p)) - 0.1 * weights
-        curve = (x * (counts * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(weights))
-        weights += np.clip(np.linalg.solve(curve, slope), -2, 2)
+        slope = free.T @ (counts * (wanted - p)) - 0.1 * (weights - start)[1:]
+        curve = (free * (counts * p * (1 - p))[:, None]).T @ free + 0.1 * np.eye(free.shape[1])
+        weights[1:] += np.clip(np.linalg.solve(curve, slope), -2, 2)
     return weights.tolist()
 
 
@@ -178,16 +259,19 @@ def is_private(weights: list[float]) -> Callable[[Column], Column]:
 
 
 def all_spans(base: Column, candidate: Column, weights: list[float]) -> Column:
-    """Pattern spans and the private candidates that overlap none of them, in order."""
+    """Pattern spans and the private candidates that lie inside none of them nor in each other, in order."""
     private = F.filter(candidate, is_private(weights))
-    free = F.filter(private, lambda s: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    added = F.transform(free, _ranked(len(PATTERNS)))
+    within = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & ((o["end"] - o["start"] > s["end"] - s["start"]) | (o["rank"] < s["rank"]))
+    bound = F.transform(F.array(private), lambda all_private: F.filter(
+        all_private, lambda s: ~_inside(s, base) & ~F.exists(all_private, lambda o: within(s, o))
+    ))
+    added = F.transform(F.element_at(bound, 1), lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
     return F.array_sort(F.concat(base, added))
 
 
 def written(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
-    kinds = F.array(*map(F.lit, [*PATTERNS, SECRET]))
+    kinds = F.array(*map(F.lit, [*PATTERNS, *LEARNED]))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", kinds[s["rank"]], s["start"], s["end"])), ",")
 
 
@@ -212,7 +296,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.col("text")
     weights = train_spans(docs.select(F.explode(candidates(text)).alias("candidate")))
-    kinds = F.array(*(F.lit(f"<{kind}>") for kind in [*PATTERNS, SECRET]))
+    kinds = F.array(*(F.lit(f"<{kind}>") for kind in [*PATTERNS, *LEARNED]))
 
     def step(state: Column, span: Column) -> Column:
         gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
@@ -221,9 +305,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    spans = all_spans(pattern_spans(text), candidates(text), weights)
-    masked = F.when(F.size(spans) > 0, F.aggregate(spans, first, step, rest)).otherwise(text)
-    out = docs.withColumn("text", masked)
+    # Columns of their own, so that each is worked out once for a text.
+    found_spans = docs.withColumns({"_base": pattern_spans(text), "_candidates": candidates(text)})
+    found_spans = found_spans.withColumn("_spans", all_spans(F.col("_base"), F.col("_candidates"), weights))
+    masked = F.when(F.size("_spans") > 0, F.aggregate("_spans", first, step, rest)).otherwise(text)
+    out = found_spans.withColumn("text", masked).drop("_base", "_candidates", "_spans")
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

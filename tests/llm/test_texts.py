@@ -85,6 +85,30 @@ def test_secrets_are_found_and_masked(spark):
     assert all(masked[i].text == text for i, text, _ in rows[30:])
 
 
+# Made-up passwords, numbers, names and addresses; what is private stands in double brackets.
+PRIVATE = [
+    "my password is [[hunter2]] for now", "password: [[swordfish]]", "Login with PIN [[4711]].", "his ssn [[078-05-1120]] was sent", "passport no. [[C01X00T47]], valid",
+    "IBAN [[DE89 3704 0044 0532 0130 00]] please", "iban: [[GB29 NWBK 6016 1331 9268 19]]", 'secret_key = "[[wJalr/XUtnFEMI+bPxRfi]]"', "api key: [[abcdefghijklmnop]]",
+    '{"password": "[[correct horse battery]]"}', "dbPassword=[[x9-/+a]]", "ask [[Maria Lopez]] about it", "Dear Mr. [[Okonkwo]], welcome", "She moved to [[12 Old Mill Road]] in May",
+    "wohnt in der [[Lindenstraße 5, 10115 Berlin]] seit Mai", "vive en la [[Calle de Alcalá, 12]] ahora", "au [[3, rue de la Paix, 75002 Paris]] depuis",
+]
+HARMLESS = [
+    "Released under the MIT License.\nThe key to success is patience", "Licensed under the Apache License, Version 2.0.", "the password is required and the token is invalid",
+    "They met at Victoria Station Street", "the secret of 12 old roads", "on page 12 the street was long", "the account was closed", "Maria went home",
+]
+
+
+@pytest.mark.parametrize("others", [0, 400])
+def test_short_and_written_out_private_data_is_masked(spark, others):
+    rows = [(i, t.replace("[[", "").replace("]]", "")) for i, t in enumerate(PRIVATE + HARMLESS)]
+    rows += [(1000 + i, f"the harmless word internationalisation{i} stands here") for i in range(others)]
+    rows += [(9000 + i, f'the token = "{i:05}{"a1b2c3d" * 5}" and the number {10**15 + i}') for i in range(others)]
+    masked = dict(personal.mask_personal_data(spark.createDataFrame(rows, DOCS)).collect())
+    for i, text in enumerate(PRIVATE):
+        assert re.sub("<(secret|name|address)>", "<>", masked[i]) == re.sub(r"\[\[.*\]\]", "<>", text)
+    assert [masked[len(PRIVATE) + i] for i in range(len(HARMLESS))] == HARMLESS
+
+
 def test_highest_quotients_get_the_blocks():
     rng = np.random.default_rng(4)
     for _ in range(200):
