@@ -3,8 +3,8 @@
 For every element of a page the density is its characters per tag, adjusted for how many of
 them are links: text-heavy elements with few links score high, menus score low. An element's
 sum of its children's densities is highest where the content hangs together. The
-threshold is the lowest density on the path from the body to the densest element; among
-elements that reach it, the one with the highest sum holds the main text.
+threshold is the lowest density on the path from the body to the densest element; the smallest
+element around that one and all texts that reach the threshold holds the main text.
 """
 
 from __future__ import annotations
@@ -53,6 +53,7 @@ IMPLIED_END = {
     "head": {"body"},
 }
 SECTIONS = frozenset({"article", "main", "section"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 
 
 class Node:
@@ -141,27 +142,42 @@ def _measure(nodes: list[Node]) -> None:
             node.parent.density_sum += node.density
 
 
-def _main_node(nodes: list[Node]) -> Node:
-    """The element with the highest density sum among those as dense as the path to the densest."""
-    body = next((n for n in nodes if n.tag == "body"), nodes[0])
-    densest = max(nodes, key=lambda n: n.density_sum)
-    threshold, node = densest.density, densest
-    while node and node is not body:
-        threshold = min(threshold, node.density)
-        node = node.parent
-    best = max((n for n in nodes if n.density >= threshold and not n.outside), key=lambda n: n.density_sum)
-    # The heading and short paragraphs stand beside the dense part: take the section that holds it.
-    node = best
+def _above(node: Node | None) -> list[Node]:
+    """The element and those around it, from the page down."""
+    path = []
     while node:
-        if node.tag in ("article", "main"):
-            return node
+        path.append(node)
         node = node.parent
-    return best if best.density_sum else body
+    return path[::-1]
 
 
-def _blocks(node: Node) -> list[str]:
-    """The texts of the blocks under a node, in page order, white space turned into single spaces."""
-    blocks, text, todo = [], [], [node]
+def _main_parts(nodes: list[Node]) -> list[Node | str]:
+    """The smallest element around all dense texts, or the article around it, with the headings that stand before it."""
+    body = next((n for n in nodes if n.tag == "body"), nodes[0])
+    densest = max(nodes, key=lambda n: n.density_sum)
+    if not densest.density_sum:
+        return [body]
+    around = _above(densest)
+    threshold = min([densest.density, *(n.density for n in around[around.index(body) + 1 if body in around else 0 :])])
+    for node in nodes:
+        if node.density >= threshold and not node.outside and any(isinstance(part, str) and not part.isspace() for part in node.inside):
+            around = [a for a, b in zip(around, _above(node)) if a is b]
+    # Short paragraphs may stand beside the dense part: take the article that holds it.
+    main = next((n for n in reversed(around) if n.tag in ("article", "main")), None)
+    if main or not around[-1].parent:
+        return [main or around[-1]]
+    beside = around[-1].parent.inside
+    end = next(i for i, part in enumerate(beside) if part is around[-1])
+    heading = [not isinstance(part, str) and part.tag in HEADINGS for part in beside[:end]]
+    start = max((i for i, h in enumerate(heading) if h), default=end)
+    while start and (heading[start - 1] or isinstance(beside[start - 1], str) and beside[start - 1].isspace()):
+        start -= 1
+    return beside[start : end + 1]
+
+
+def _blocks(parts: list[Node | str]) -> list[str]:
+    """The texts of the blocks in some parts of a page, in page order, white space turned into single spaces."""
+    blocks, text, todo = [], [], parts[::-1]
     while todo:
         part = todo.pop()
         if isinstance(part, str):
@@ -187,7 +203,7 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     _measure(tree.nodes)
-    return " ".join(_blocks(_main_node(tree.nodes)))
+    return " ".join(_blocks(_main_parts(tree.nodes)))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

@@ -156,6 +156,20 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert got[6][0] == "deep"
 
 
+def test_main_text_keeps_all_sections_and_headings():
+    long = [f"Sentence {i} tells a good deal, and the next one goes on with it. " * 4 for i in range(4)]
+    a, b, c, d = (f"<p>{t}</p>" for t in long)
+    menu, end = '<div><a href="/">Home</a> <a href="/n">News</a></div>', '<ul><li><a href="/x">Contact</a></ul>'
+    story = " ".join(" ".join(long).split())
+    for page in (
+        f"<body>{menu}<div><h1>Head</h1><div>{a}{b}</div><div>{c}{d}</div></div>{end}",
+        f"<body>{menu}<h1>Head</h1><div>{a}{b}{c}{d}</div>{end}",
+        f"<body><div>{menu}<div><h1>Head</h1><div>{a}</div><div>{b}{c}{d}</div></div>{end}</div>",
+        f"<body>{menu}<div><article><h1>Head</h1>{a}{b}</article><article>{c}{d}</article></div>{end}",
+    ):
+        assert pages.main_text(page) == f"Head {story}"
+
+
 def test_language_is_found_in_new_texts(spark):
     words = {"x": ["thing", "that", "with", "and"], "y": ["nicht", "auch", "über", "und"]}
     rng = random.Random(6)
