@@ -10,7 +10,6 @@ element around that one and all texts that reach the threshold holds the main te
 from __future__ import annotations
 
 import math
-import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -32,13 +31,22 @@ OUTSIDE = frozenset(
     "script style noscript template iframe object svg canvas nav footer aside form button select textarea head title"
     " dialog menu".split()
 )
-# Words in class, id or role that mark an element as page furniture or reader comments.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|adverts|banner|breadcrumb|breadcrumbs|comment|comments|consent|cookie|cookies"
-    r"|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|search|share|sharing|sidebar"
-    r"|social|sponsor|sponsored|subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])",
-    re.IGNORECASE,
+# Whole class names, ids and roles of page furniture. Longer names that only contain such a word say nothing.
+FURNITURE = frozenset(
+    "ad ads advert advertisement adverts ad-banner ad-container ad-slot ad-wrapper adsbygoogle banner breadcrumb breadcrumbs complementary contentinfo"
+    " footer site-footer page-footer site-header page-header masthead menu main-menu nav-menu mobile-menu modal nav main-nav site-nav top-nav nav-bar navbar"
+    " navigation main-navigation site-navigation post-navigation newsletter newsletter-signup notice popup promo related related-articles related-links"
+    " related-posts related-stories search search-box search-form share share-bar share-buttons share-links sharing sidebar side-bar left-sidebar"
+    " right-sidebar sidebar-left sidebar-right social social-icons social-links social-media social-share sponsor sponsored sponsored-content subscribe"
+    " subscribe-form toolbar widget widget-area".split()
 )
+# The same for readers' comments and consent notices, which are none of the page's text however long they are.
+FOREIGN = frozenset(
+    "comment comments comment-form comment-list comment-section comments-area comments-section disqus disqus_thread consent cookie cookies cookie-banner"
+    " cookie-bar cookie-consent cookie-notice".split()
+)
+# A marked element with this many characters outside links, and most of the page's, is text after all.
+HEAVY_CHARS = 250
 # An open element of these kinds ends where one of the listed kinds starts.
 _ENDS_PARAGRAPH = BLOCKS - {"br", "option", "optgroup", "td", "th", "tr", "tbody", "thead", "tfoot", "caption", "body"}
 IMPLIED_END = {
@@ -59,10 +67,10 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 class Node:
     """An element with the text and elements inside it, in page order."""
 
-    __slots__ = ("tag", "parent", "inside", "outside", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "inside", "outside", "marked", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, outside: bool) -> None:
-        self.tag, self.parent, self.outside = tag, parent, outside
+        self.tag, self.parent, self.outside, self.marked = tag, parent, outside, False
         self.inside: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
@@ -79,12 +87,15 @@ class _Tree(HTMLParser):
             return
         while self.open.parent and tag in IMPLIED_END.get(self.open.tag, ()):
             self.open = self.open.parent
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        # The id of a heading, or of a section of an article, names its subject.
+        named = tag in HEADINGS or tag == "section" and self._within(SECTIONS)
+        marks = {w for k, v in attrs if v and (k in ("class", "role") or k == "id" and not named) for w in v.lower().split()}
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         # A page's own header is furniture; an article's header holds its heading.
         furniture = tag in OUTSIDE or hidden or tag == "header" and not self._within(SECTIONS)
-        furniture = furniture or bool(marks) and tag not in ("body", "article", "main") and bool(FURNITURE.search(marks))
-        node = Node(tag, self.open, self.open.outside or furniture)
+        may_be_marked = tag not in ("body", "article", "main")
+        node = Node(tag, self.open, self.open.outside or furniture or may_be_marked and not marks.isdisjoint(FOREIGN))
+        node.marked = may_be_marked and not marks.isdisjoint(FURNITURE)
         self.open.inside.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -115,6 +126,20 @@ class _Tree(HTMLParser):
         return False
 
 
+def _leave_out_marked(nodes: list[Node]) -> None:
+    """Put marked elements outside the text, except those that hold most of it."""
+    if not any(n.marked for n in nodes):
+        return
+    plain = {}
+    for node in reversed(nodes):
+        plain[node] = 0 if node.outside or node.tag == "a" else sum(
+            len("".join(part.split())) if isinstance(part, str) else plain[part] for part in node.inside
+        )
+    for node in nodes:
+        light = plain[node] < HEAVY_CHARS or 2 * plain[node] <= plain[nodes[0]]
+        node.outside = node.outside or node.parent is not None and node.parent.outside or node.marked and light
+
+
 def _measure(nodes: list[Node]) -> None:
     """Characters, tags and densities of every element, from the leaves up."""
     for node in reversed(nodes):
@@ -202,6 +227,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _leave_out_marked(tree.nodes)
     _measure(tree.nodes)
     return " ".join(_blocks(_main_parts(tree.nodes)))
 

@@ -170,6 +170,16 @@ def test_main_text_keeps_all_sections_and_headings():
         assert pages.main_text(page) == f"Head {story}"
 
 
+def test_only_whole_names_mark_furniture():
+    text = "This sentence tells a good deal, and the next one goes on with it. " * 5
+    page = f"""<body><div class="nav">Top</div><div class="content has-sidebar"><article><h1>Head</h1><p>{text}</p>
+    <section id="related-work"><h2 id="search">Search</h2><p>Others.</p></section><section id="related"><p>More.</p></section>
+    <div class="share-price">It rose.</div><div class="box share-buttons">Send</div></article></div><div id="sidebar">Side</div>"""
+    assert pages.main_text(page) == f"Head {text}Search Others. More. It rose."
+    assert pages.main_text(f'<body><div class="widget"><p>{text}</p></div><div class="ad">Buy</div>') == text.strip()
+    assert pages.main_text(f'<body><p>Short.</p><div class="comments"><p>{text}</p></div>') == "Short."
+
+
 def test_language_is_found_in_new_texts(spark):
     words = {"x": ["thing", "that", "with", "and"], "y": ["nicht", "auch", "über", "und"]}
     rng = random.Random(6)
