@@ -132,7 +132,10 @@ def _keys(anchors: np.ndarray) -> np.ndarray:
 
 
 def _send_anchors(shards: int):
-    """One row per shard: the block's anchors, the low bits holding how many documents have each, up to 255."""
+    """One row per shard: the block's anchors, the low bits holding how many documents have each, up to 255.
+
+    ``sizes`` holds how many segments have each anchor, also where they all stand in one document.
+    """
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         block = Block(table)
@@ -145,10 +148,12 @@ def _send_anchors(shards: int):
         packed = (keys[first] << _COUNT_BITS) | np.minimum(counts, 255).astype(np.uint64)
         shard = (keys[first] % np.uint64(shards)).astype(np.int64)
         order = np.argsort(shard, kind="stable")
+        segments = np.diff(np.concatenate([first, [len(keys)]])).astype(np.int32)[order]
         packed, cuts = packed[order], np.searchsorted(shard[order], np.arange(shards + 1))
         used = np.flatnonzero(np.diff(cuts)).tolist()
         none = [None] * len(used)
-        rows = [used, [key[0].as_py()] * len(used), [packed[cuts[s] : cuts[s + 1]].tobytes() for s in used], none, none, none]
+        part = lambda values: [values[cuts[s] : cuts[s + 1]].tobytes() for s in used]
+        rows = [used, [key[0].as_py()] * len(used), part(packed), none, part(segments), none]
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(rows, _SENT)], schema=_SENT)
 
     return run
@@ -162,7 +167,8 @@ def _answer_anchors(wide_anchor: int):
         every = np.concatenate(sent)
         keys, which = np.unique(_keys(every), return_inverse=True)
         counts = np.bincount(which, (every & np.uint64(255)).astype(np.int64))
-        marked = np.where(counts > wide_anchor, 1, 0).astype(np.uint64) | (keys << _COUNT_BITS)
+        segments = np.bincount(which, np.concatenate([np.frombuffer(s.as_buffer(), np.int32) for s in table["sizes"]]))
+        marked = np.where(segments > wide_anchor, 1, 0).astype(np.uint64) | (keys << _COUNT_BITS)
         answers, at = [], 0
         for anchors in sent:
             mine = which[at : at + len(anchors)]

@@ -7,8 +7,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from padron.llm import repeats
 from padron.llm.components import connected_components
 from padron.llm.repeats import MATCH_BYTES, remove_repeats
 from padron.llm.simhash import BKTree, drop_near_duplicates, fingerprint, simhash_groups
@@ -90,6 +92,18 @@ def test_fingerprint_groups_match_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(least.values()))
 
 
+def test_an_anchor_is_wide_by_its_segments_not_its_documents():
+    rng = random.Random(6)
+    # A phrase with other surroundings each time, all through two documents.
+    texts = ["".join("the phrase that all lines of the log have in common " + "".join(rng.choices("abcdef", k=40)) for _ in range(400)) for _ in range(2)]
+    docs = pa.table({"doc_id": [1, 2], "text": [t.encode() for t in texts]})
+    key = (pa.scalar(0),)
+    for most, wide in ((500, True), (2000, False)):
+        answer = repeats._answer_anchors(most)(key, repeats._send_anchors(1)(key, docs))
+        marks = np.frombuffer(answer["a"][0].as_py(), np.uint64) & np.uint64(255)
+        assert bool(marks.any()) == wide
+
+
 @pytest.mark.parametrize("sizes", [{}, {"block_bytes": 4000, "wide_anchor": 3}])
 def test_removed_bytes_match_the_definition(spark, sizes):
     rng = random.Random(5)
