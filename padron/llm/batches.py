@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from padron.session import ship_to_workers
+from padron.session import checkpoint_dir, ship_to_workers
 
 # Rows handed to a function at once: keeps a worker's memory to a few hundred texts.
 ROWS_AT_ONCE = 512
@@ -52,3 +53,10 @@ def map_columns(df: DataFrame, fn: Callable[..., list], schema: pa.Schema) -> Da
 def read_corpus(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
     """The named columns of a corpus table stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet")).select(*columns)
+
+
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared checkpoint folder and read back, so that it is computed once."""
+    path = os.path.join(checkpoint_dir(df.sparkSession), "padron-corpus", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
