@@ -35,7 +35,10 @@ BLOCK_BYTES = 16_000_000
 SHARDS_PER_BLOCK = 4
 # Anchors with more segments than this are split into single runs of MATCH_BYTES bytes, each its own anchor.
 WIDE_ANCHOR = 200_000
+# An index takes about a hundred bytes of memory for each of its text, so a shard builds one after the other.
+INDEX_BYTES = 1_000_000
 _CHUNK = 1 << 18
+_SEGMENTS_AT_ONCE = 1 << 16
 _COUNT_BITS = np.uint64(8)
 _MIX = [np.uint64(n) for n in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)]
 _NO_DOCUMENT = np.iinfo(np.int64).max
@@ -68,10 +71,10 @@ def _anchor_hashes(data: np.ndarray) -> np.ndarray:
 
 
 class Block:
-    """The documents of one block in order of id, and the segments of their text."""
+    """The documents of one block in order of id, then text, and the segments of their text."""
 
     def __init__(self, table: pa.Table) -> None:
-        table = table.sort_by("doc_id")
+        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.ids = table["doc_id"].to_numpy()
         texts = [t.as_buffer() for t in table["text"].combine_chunks()] if len(table) else []
         self.sizes = np.array([len(t) for t in texts], np.int64)
@@ -306,20 +309,26 @@ def _answer_segments(key: tuple, table: pa.Table) -> pa.Table:
     _, which, counts = np.unique(anchor, return_inverse=True, return_counts=True)
     several = np.flatnonzero(counts[which] > 1)
     lengths = np.array([len(t) - MATCH_BYTES + 1 for t in texts])
-    n_runs, run_sizes, run_docs = np.ones(len(texts), np.int64), lengths, first
-    if len(several):
-        places, found = RunLengthIndex([texts[i] for i in several.tolist()], first[several]).first_documents()
+    single = np.flatnonzero(counts[which] == 1)
+    owners, run_sizes, run_docs = [single], [lengths[single]], [first[single]]
+    # Texts with different anchors never match, so each index holds the texts of some anchors only.
+    several = several[np.argsort(which[several], kind="stable")]
+    filled = np.cumsum([len(texts[i]) for i in several.tolist()]) // INDEX_BYTES
+    new_anchor = np.flatnonzero(np.diff(which[several], prepend=-1))
+    cuts = new_anchor[np.flatnonzero(np.diff(filled[new_anchor], prepend=-1))] if len(several) else new_anchor
+    for some in np.split(several, cuts[1:]) if len(several) else []:
+        places, found = RunLengthIndex([texts[i] for i in some.tolist()], first[some]).first_documents()
         heads = np.zeros(len(found), bool)
         heads[np.cumsum(places) - places] = True
         heads[1:] |= found[1:] != found[:-1]
         heads = np.flatnonzero(heads)
-        owner = np.repeat(several, places)[heads]
-        single = np.flatnonzero(counts[which] == 1)
-        text = np.concatenate([single, owner])
-        order = np.argsort(text, kind="stable")
-        n_runs = np.bincount(text, minlength=len(texts))
-        run_sizes = np.concatenate([lengths[single], np.diff(np.concatenate([heads, [len(found)]]))])[order]
-        run_docs = np.concatenate([first[single], found[heads]])[order]
+        owners.append(np.repeat(some, places)[heads])
+        run_sizes.append(np.diff(np.concatenate([heads, [len(found)]])))
+        run_docs.append(found[heads])
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    n_runs = np.bincount(owner, minlength=len(texts))
+    run_sizes, run_docs = np.concatenate(run_sizes)[order], np.concatenate(run_docs)[order]
     offsets = np.cumsum(n_runs) - n_runs
     answers = []
     for mine in sent:
@@ -330,35 +339,57 @@ def _answer_segments(key: tuple, table: pa.Table) -> pa.Table:
     return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(rows, _ANSWER)], schema=_ANSWER)
 
 
+def _spans(begins: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Overlapping and touching spans joined, in order."""
+    order = np.argsort(begins, kind="stable")
+    begins, ends = begins[order], np.maximum.accumulate(ends[order])
+    new = np.flatnonzero(np.concatenate([[True], begins[1:] > ends[:-1]])[: len(begins)])
+    return begins[new], ends[np.concatenate([new[1:] - 1, [len(ends) - 1]])[: len(new)]]
+
+
+def _removed(block: Block, answers: pa.Table, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """What goes from the block's text, as joined spans; each document is moved on by its place in the block, to keep them apart."""
+    starts, _, owner, text_of, texts, _, _, shard = _shared_segments(block, answers, shards)
+    if not texts:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    # Bring the answers of all shards into the order of the block's texts.
+    parts = {s: (a, b, c) for s, k, a, b, c in zip(*(answers[n].to_pylist() for n in ("shard", "kind", "a", "b", "c"))) if k == 1}
+    order = np.argsort(shard, kind="stable")
+    used = np.unique(shard).tolist()
+    join = lambda i, kind: np.concatenate([np.frombuffer(parts[s][i], kind) for s in used])
+    n_sorted, sizes, first = join(0, np.int32), join(1, np.int32), join(2, np.int64)
+    n_runs, offsets = np.empty(len(texts), np.int64), np.empty(len(texts), np.int64)
+    n_runs[order], offsets[order] = n_sorted, np.cumsum(n_sorted, dtype=np.int64) - n_sorted
+    ends = np.cumsum(sizes, dtype=np.int64)
+    begins, stops = [], []
+    for at in range(0, len(starts), _SEGMENTS_AT_ONCE):
+        text, doc = text_of[at : at + _SEGMENTS_AT_ONCE], owner[at : at + _SEGMENTS_AT_ONCE]
+        n = n_runs[text]
+        run = np.repeat(offsets[text] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        base = ends[offsets[text]] - sizes[offsets[text]]
+        begin = np.repeat(starts[at : at + _SEGMENTS_AT_ONCE] + doc - base, n) + ends[run] - sizes[run]
+        gone = first[run] < np.repeat(block.ids[doc], n)
+        begin, stop = _spans(begin[gone], (begin + sizes[run] + MATCH_BYTES - 1)[gone])
+        begins.append(begin)
+        stops.append(stop)
+    return _spans(np.concatenate(begins), np.concatenate(stops))
+
+
 def _remove(shards: int):
     def run(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
         block = Block(docs)
-        starts, runs, owner, text_of, texts, _, _, shard = _shared_segments(block, answers, shards)
-        change = np.zeros(len(block.data) + 1, np.int32)
-        if len(texts):
-            # Bring the answers of all shards into the order of the block's texts.
-            parts = {s: (a, b, c) for s, k, a, b, c in zip(*(answers[n].to_pylist() for n in ("shard", "kind", "a", "b", "c"))) if k == 1}
-            order = np.argsort(shard, kind="stable")
-            used = np.unique(shard).tolist()
-            join = lambda i, kind: np.concatenate([np.frombuffer(parts[s][i], kind) for s in used]).astype(np.int64)
-            n_sorted, sizes, first = join(0, np.int32), join(1, np.int32), join(2, np.int64)
-            n_runs, offsets = np.empty(len(texts), np.int64), np.empty(len(texts), np.int64)
-            n_runs[order], offsets[order] = n_sorted, np.cumsum(n_sorted) - n_sorted
-            ends = np.cumsum(sizes)
-            n = n_runs[text_of]
-            at = np.repeat(offsets[text_of] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            base = ends[offsets[text_of]] - sizes[offsets[text_of]]
-            begin = np.repeat(starts - base, n) + ends[at] - sizes[at]
-            gone = first[at] < np.repeat(block.ids[owner], n)
-            np.add.at(change, begin[gone], 1)
-            np.add.at(change, (begin + sizes[at] + MATCH_BYTES - 1)[gone], -1)
-        removed = np.cumsum(change[:-1]) > 0
-        out = []
-        for doc, end, size in zip(block.ids.tolist(), block.ends.tolist(), block.sizes.tolist()):
-            mask, data = removed[end - size : end], block.data[end - size : end]
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.view(np.int8), [0]])))
-            kept = data[~mask] if len(edges) else data
-            out.append((None if doc == _NO_DOCUMENT else doc, size, int(mask.sum()), edges.tolist(), hashlib.sha256(kept.tobytes()).hexdigest()))
+        begins, stops = _removed(block, answers, shards)
+        data, out = memoryview(block.data), []
+        starts = block.ends - block.sizes
+        cuts = np.searchsorted(begins, np.append(starts + np.arange(len(starts)), np.iinfo(np.int64).max)).tolist()
+        for i, (doc, start, size) in enumerate(zip(block.ids.tolist(), starts.tolist(), block.sizes.tolist())):
+            edges = (np.column_stack([begins[cuts[i] : cuts[i + 1]], stops[cuts[i] : cuts[i + 1]]]) - start - i).ravel().tolist()
+            kept, at = hashlib.sha256(), 0
+            for begin, stop in zip(edges[::2], edges[1::2]):
+                kept.update(data[start + at : start + begin])
+                at = stop
+            kept.update(data[start + at : start + size])
+            out.append((None if doc == _NO_DOCUMENT else doc, size, sum(edges[1::2]) - sum(edges[::2]), edges, kept.hexdigest()))
         return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*out)) or [[]] * len(_RESULT), _RESULT)], schema=_RESULT)
 
     return run

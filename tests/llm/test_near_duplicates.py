@@ -131,6 +131,18 @@ def test_removed_bytes_match_the_definition(spark, sizes):
     assert sorted(map(tuple, found.collect())) == sorted(want)
 
 
+def test_rows_with_equal_ids_give_one_answer_in_any_order(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choice("abc") for _ in range(rng.randint(40, 150))) for _ in range(12)]
+    rows = [(i % 3 or None, texts[i % 12] + texts[i % 5]) for i in range(40)]
+    answers = []
+    for _ in range(2):
+        rng.shuffle(rows)
+        found = remove_repeats(spark.createDataFrame(rows, "doc_id bigint, text string"))
+        answers.append(sorted(map(tuple, found.collect()), key=str))
+    assert answers[0] == answers[1]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert simhash_groups(docs).count() == 0
