@@ -141,11 +141,14 @@ def bind_register_rows(files: DataFrame, rows: DataFrame) -> DataFrame:
     )
 
 
+def counting_rows(bound: DataFrame) -> DataFrame:
+    """Bound rows over one hectare after rounding and not marked ``E``; a missing mark counts."""
+    return bound.where((F.col("hectares") > F.lit(MIN_HECTARES)) & ~F.col("prop").eqNullSafe(F.lit(EXCLUDED_PROP)))
+
+
 def eligible_parcels(bound: DataFrame) -> DataFrame:
-    """Parcels over one hectare after rounding and not marked ``E``; a missing mark counts."""
-    return bound.where(
-        (F.col("hectares") > F.lit(MIN_HECTARES)) & ~F.col("prop").eqNullSafe(F.lit(EXCLUDED_PROP))
-    ).select("source", "row_no", "owner", "hectares", "prop")
+    """The parcels that count for ownership."""
+    return counting_rows(bound).select("source", "row_no", "owner", "hectares", "prop")
 
 
 def owner_totals(eligible: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from padron import session as SS
+from padron.operators import both_censuses as BC
 from padron.operators import demography as DG
+from padron.operators import district_sheets as DS
 from padron.operators import families as FM
 from padron.operators import holdings as H
 from padron.operators import ownership as OW
@@ -157,6 +159,26 @@ def combined_report_workbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write(spark, tables, SS.job_output_dir(spark, "combined_report_workbook"))
 
 
+# District workbooks, 1895 --------------------------------------------------------
+
+
+def import_district_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of district workbooks in both layouts as one written table of raw returns; lists rejected files."""
+    files, rows = read_table(spark, tables_dir, "district_files"), read_table(spark, tables_dir, "district_rows")
+    out = SS.job_output_dir(spark, "district_sheets")
+    SS.write_partitioned(DS.rejected_sheets(files), os.path.join(out, "rejected_files"))
+    return SS.write_table(DS.import_district_sheets(files, rows), os.path.join(out, "returns"), "source")
+
+
+def district_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district workbook, its layout and whether tenure and area stand in place; writes those that need a look."""
+    files, rows = read_table(spark, tables_dir, "district_files"), read_table(spark, tables_dir, "district_rows")
+    out = SS.job_output_dir(spark, "district_file_check")
+    checked = SS.write_table(DS.district_file_check(files, rows), os.path.join(out, "files"))
+    SS.write_partitioned(checked.where("layout IS NULL OR NOT in_place"), os.path.join(out, "files_to_review"))
+    return checked
+
+
 # Land ownership, 1914 ---------------------------------------------------------
 
 
@@ -170,8 +192,9 @@ def _owner_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which accepted header set each register file carries."""
+    """Which accepted header set each register file carries; writes the list of rejected files."""
     files, rows = _registers(spark, tables_dir)
+    SS.write_partitioned(OW.rejected_files(files), os.path.join(SS.job_output_dir(spark, "register_file_check"), "rejected_files"))
     return OW.register_file_check(files, rows)
 
 
@@ -267,6 +290,39 @@ def demography_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return DG.demography_report(DG.district_occupations(rural), DG.district_birthplaces(rural), DG.farmer_origins(rural))
 
 
+# Both censuses ------------------------------------------------------------------
+
+
+def _bound_registers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return OW.bind_register_rows(*_registers(spark, tables_dir))
+
+
+def landholders_1895_1914(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names with a farm in a district in 1895 and land in it in 1914, with both areas."""
+    return BC.landholders(RT.current_returns(_returns(spark, tables_dir)), _bound_registers(spark, tables_dir))
+
+
+def owner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landowners of 1914 whose names differ by one slip of the pen within a district."""
+    return BC.name_variants(_bound_registers(spark, tables_dir))
+
+
+def _rural_1914(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return DG.rural_persons(read_table(spark, tables_dir, "person_returns_1914"))
+
+
+def district_panel_1895_1914(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per district, people, farmers, farms, owners and land in both census years; written as a table."""
+    returns = RT.current_returns(_returns(spark, tables_dir))
+    panel = BC.district_panel(returns, _rural(spark, tables_dir), _rural_1914(spark, tables_dir), _bound_registers(spark, tables_dir))
+    return SS.write_table(panel, os.path.join(SS.job_output_dir(spark, "district_panel"), "panel"))
+
+
+def district_occupation_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the occupations of rural people changed in each district between the two censuses."""
+    return BC.occupation_shift(_rural(spark, tables_dir), _rural_1914(spark, tables_dir))
+
+
 # Families, 1895 -----------------------------------------------------------------
 
 

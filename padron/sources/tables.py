@@ -64,12 +64,16 @@ REGISTER_ROWS = T.StructType(
     ]
 )
 
+# District workbooks are listed and read like register workbooks.
 SCHEMAS: dict[str, T.StructType] = {
     "holding_returns": HOLDING_RETURNS,
     "person_returns": PERSON_RETURNS,
     "roster_lines": ROSTER_LINES,
     "register_files": REGISTER_FILES,
     "register_rows": REGISTER_ROWS,
+    "district_files": REGISTER_FILES,
+    "district_rows": REGISTER_ROWS,
+    "person_returns_1914": PERSON_RETURNS,
 }
 
 

@@ -8,7 +8,10 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("holding_returns", "person_returns", "roster_lines", "register_files", "register_rows")
+TABLES = (
+    "holding_returns", "person_returns", "roster_lines", "register_files", "register_rows",
+    "district_files", "district_rows", "person_returns_1914",
+)
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
