@@ -439,6 +439,16 @@ def stream_intake_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HS.read_intake_counts(spark, out)
 
 
+def stream_loading_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sittings in which each file's returns were loaded, followed by a stream over the landed returns."""
+    from padron.streaming import holdings_stream as HS
+    from padron.streaming import sessions_stream as ST
+
+    out = SS.job_output_dir(spark, "stream_loading_sessions")
+    HS.run(ST.start_loading_sessions(spark, table_path(tables_dir, "holding_returns"), out))
+    return ST.read_sessions(spark, out)
+
+
 def incremental_ownership_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ownership report built file by file as register files land."""
     from padron.streaming import holdings_stream as HS
