@@ -3,9 +3,8 @@
 For each district file ``<name>.xlsx``: ``<name>.xlsx`` with the clean table,
 ``<name>_tabla_final.xlsx`` with the six nested stage subsets (one sheet each)
 and ``<name>_tabla_final_calculos.xlsx`` with the five report tables. No index
-column is written. Each workbook is encoded by one task from the outputs of the
-holdings run; a sheet holds at most 1,048,576 rows, so workbooks suit
-district-sized outputs while the Parquet tables carry the bulk data.
+column is written. The first two go on in ``<name> (2).xlsx`` and so on, each workbook with the
+next range of row numbers, so that no task has to hold a whole district.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from padron.operators.holdings import CLEAN_COLUMNS, STAGE_NAMES
 from padron.plans.holdings_run import read_holdings, read_report
-from padron.sources.workbooks import read_workbooks, tag_table, write_workbooks
+from padron.sources.workbooks import ROWS_PER_WORKBOOK, read_workbooks, row_range, tag_table, write_workbooks
 
 # Report sheets of the per-district calculation workbook, in order.
 REPORT_SHEETS = (
@@ -33,7 +32,7 @@ def _stem(source):
     return F.regexp_replace(source, r"\.xlsx$", "")
 
 
-def write_report_workbooks(spark: SparkSession, run_dir: str, out_dir: str) -> DataFrame:
+def write_report_workbooks(spark: SparkSession, run_dir: str, out_dir: str, rows_per_workbook: int = ROWS_PER_WORKBOOK) -> DataFrame:
     """Write the three workbooks of every district from a holdings run folder; return the manifest."""
     holdings = read_holdings(spark, run_dir)
     funnel = read_report(spark, run_dir, "funnel")
@@ -41,15 +40,14 @@ def write_report_workbooks(spark: SparkSession, run_dir: str, out_dir: str) -> D
     crosstab = read_report(spark, run_dir, "tenure_crosstab")
     src = F.col("source")
     clean_cols = [c for c in CLEAN_COLUMNS if c != "source"]
+    by_range = {"order": ["row_no", "loaded_at"], "columns": clean_cols, "part": row_range(F.col("row_no"), rows_per_workbook)}
 
-    tables = [tag_table(holdings, src, src, "Sheet1", 0, order=["row_no", "loaded_at"], columns=clean_cols)]
+    tables = [tag_table(holdings, src, src, "Sheet1", 0, **by_range)]
     staged_book = F.concat(_stem(src), F.lit("_tabla_final"))
     staged_file = F.concat(staged_book, F.lit(".xlsx"))
     subsets = holdings.withColumn("_stage", F.explode(F.sequence(F.lit(0), F.col("last_stage"))))
     for k, name in enumerate(STAGE_NAMES):
-        tables.append(
-            tag_table(subsets.where(F.col("_stage") == k), staged_book, staged_file, name, k, order=["row_no", "loaded_at"], columns=clean_cols)
-        )
+        tables.append(tag_table(subsets.where(F.col("_stage") == k), staged_book, staged_file, name, k, **by_range))
     calc_book = F.concat(_stem(src), F.lit("_tabla_final_calculos"))
     calc_file = F.concat(calc_book, F.lit(".xlsx"))
     sheets = [
