@@ -76,11 +76,17 @@ class HoldingProfile:
     # Stage 5: the holding passes when any listed cell reaches its threshold.
     crop_tests: tuple[tuple[str, float], ...]
     cell_rules: tuple = CELL_RULES
+    # Numeric cells beyond those of every return; missing where the returns lack them.
+    further_cells: tuple[str, ...] = ()
 
+    @property
+    def numeric_cells(self) -> tuple[str, ...]:
+        return (*NUMERIC_CELLS, *self.further_cells)
 
-# Sheet columns of the older workbooks: between the unit and the crops stand nationality,
-# persons and pasture, which the returns do not have.
-OLDER_CELLS = (*HOLDING_CELLS[:4], None, None, None, *HOLDING_CELLS[4:])
+
+# Sheet columns of the older workbooks: between the unit and the crops stand nationality and
+# persons, which are not used, and pasture.
+OLDER_CELLS = (*HOLDING_CELLS[:4], None, None, "pasture", *HOLDING_CELLS[4:])
 
 
 def _positions(*idx: int, layout: tuple[str | None, ...] = HOLDING_CELLS) -> tuple[str, ...]:
@@ -112,8 +118,8 @@ V1 = HoldingProfile(
     unit_needs_extent=False,
     comma_before_scaling=False,
     stage2_on_raw_extent=False,
-    # Position 6, pasture, would pass from 10 on; the returns lack it.
-    crop_tests=tuple((c, 1.0) for c in _positions(7, 8, 9, layout=OLDER_CELLS)),
+    crop_tests=(*((c, 1.0) for c in _positions(7, 8, 9, layout=OLDER_CELLS)), ("pasture", 10.0)),
+    further_cells=("pasture",),
 )
 
 # Second profile: the first one plus the "?" check on positions 2 and 7 to 17.
@@ -128,6 +134,7 @@ V2 = HoldingProfile(
     comma_before_scaling=False,
     stage2_on_raw_extent=False,
     crop_tests=V1.crop_tests,
+    further_cells=V1.further_cells,
 )
 
 PROFILES = {"v1": V1, "v2": V2, "v3": V3}
@@ -168,21 +175,23 @@ def _unit_applies(profile: HoldingProfile) -> Column:
 def typed_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
     """Raw returns plus their drop reason and typed cells.
 
-    The plain numeric parse of the thirteen cells is ordinary generated code. The
+    The plain numeric parse of the cells is ordinary generated code. The
     inline-unit rules, needed only where the plain parse fails, run as one
     ``transform`` over the rule cells, so each regex runs once per cell. Typed
     values leave through a one-row generator: filters on them cannot be pushed
     below it, so the parsing is never repeated inside a filter. The typed value of
     cell ``c`` is ``_v_c``; raw cells keep their names.
     """
+    raw = raw.withColumns({c: F.lit(None).cast("string") for c in profile.further_cells if c not in raw.columns})
+    numeric_cells = profile.numeric_cells
     plain = comma_number if profile.comma_before_scaling else plain_number
-    rule_cells = [c for c in NUMERIC_CELLS if c in profile.rule_cells]
+    rule_cells = [c for c in numeric_cells if c in profile.rule_cells]
     step = raw.select(
         "*",
         drop_reason(profile).alias("_drop_reason"),
         illegible_columns(profile.illegible_cells).alias("_illegible"),
         _unit_applies(profile).alias("_applies"),
-        *[plain(F.col(c)).alias(f"_p_{c}") for c in NUMERIC_CELLS],
+        *[plain(F.col(c)).alias(f"_p_{c}") for c in numeric_cells],
     )
     if rule_cells:
         # Only a cell that failed the plain parse and holds a digit can match a rule.
@@ -192,7 +201,7 @@ def typed_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
         rules = F.transform(parts, lambda q: rule_value_of(q["k"], q["n"], profile.cell_rules))
         step = step.withColumn("_rules", rules)
     values = []
-    for c in NUMERIC_CELLS:
+    for c in numeric_cells:
         p = F.col(f"_p_{c}")
         options = [F.when(F.col("_applies"), profile.row_units.scale(p, F.col("unit"))).otherwise(p) if c in profile.scaled_cells else p]
         if c in rule_cells:
@@ -202,24 +211,24 @@ def typed_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
         values.append((F.coalesce(*options) if len(options) > 1 else options[0]).alias(f"_v_{c}"))
     # One generated row per return: filters on typed values stop here.
     generated = step.select("*", F.inline(F.array(F.struct(*values))))
-    return generated.drop(*[f"_p_{c}" for c in NUMERIC_CELLS], *(["_rules"] if rule_cells else []))
+    return generated.drop(*[f"_p_{c}" for c in numeric_cells], *(["_rules"] if rule_cells else []))
 
 
-def cleaned_columns() -> dict[str, Column]:
+def cleaned_columns(profile: HoldingProfile = V3) -> dict[str, Column]:
     """The typed holding columns, as expressions over ``typed_returns`` output."""
     out: dict[str, Column] = {
         "tenure": tenure_code(F.col("tenure")),
         "unit": F.when(F.col("_applies"), F.lit("H")).otherwise(F.col("unit")),
         "extent_present": F.col("extent").isNotNull(),
     }
-    for cell in NUMERIC_CELLS:
+    for cell in profile.numeric_cells:
         out[cell] = F.col(f"_v_{cell}")
     return out
 
 
 def clean_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
     """Every raw return with its drop reason (null when kept) and its typed columns."""
-    cols = cleaned_columns()
+    cols = cleaned_columns(profile)
     return typed_returns(raw, profile).select(
         "source",
         "row_no",
@@ -227,14 +236,14 @@ def clean_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
         "holder",
         F.col("_drop_reason").alias("drop_reason"),
         F.col("_illegible").alias("illegible_columns"),
-        *[cols[c].alias(c) for c in CLEAN_COLUMNS if c in cols],
+        *[column.alias(c) for c, column in cols.items()],
     )
 
 
 def clean_holdings(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
     """Raw holding returns to typed holdings in hectares, one row per kept return."""
     cleaned = clean_returns(raw, profile)
-    return cleaned.where(F.col("drop_reason").isNull()).select(*CLEAN_COLUMNS)
+    return cleaned.where(F.col("drop_reason").isNull()).select(*CLEAN_COLUMNS, *profile.further_cells)
 
 
 def rejected_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:

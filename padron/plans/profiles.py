@@ -37,6 +37,16 @@ def district_report_v2(raw: DataFrame) -> DataFrame:
     )
 
 
+def older_profile_funnel(sheets: DataFrame) -> DataFrame:
+    """``profile, source, stage, stage_name, rows``: imported district sheets under the two profiles made for them."""
+    returns = sheets.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    parts = []
+    for profile in (H.V1, H.V2):
+        stages = H.staged_returns(returns, profile).groupBy("source", "last_stage").agg(F.count(F.lit(1)).alias("holdings"))
+        parts.append(TB.funnel_report(stages).select(F.lit(profile.name).alias("profile"), "source", "stage", "stage_name", "rows"))
+    return parts[0].union(parts[1])
+
+
 def combined_report(totals: DataFrame) -> DataFrame:
     """The combined three tables in one row per class: sizes and crops, mean share, tenure pairs."""
     stage4 = TB.class_table(totals, 4)

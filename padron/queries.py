@@ -170,6 +170,14 @@ def import_district_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SS.write_table(DS.import_district_sheets(files, rows), os.path.join(out, "returns"), "source")
 
 
+def older_profile_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per older cleaning profile and district workbook, rows surviving each quality stage, pasture counting as a crop."""
+    from padron.plans.profiles import older_profile_funnel as funnel
+
+    files, rows = read_table(spark, tables_dir, "district_files"), read_table(spark, tables_dir, "district_rows")
+    return funnel(DS.import_district_sheets(files, rows))
+
+
 def district_file_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district workbook, its layout and whether tenure and area stand in place; writes those that need a look."""
     files, rows = read_table(spark, tables_dir, "district_files"), read_table(spark, tables_dir, "district_rows")
