@@ -172,8 +172,8 @@ def _unit_applies(profile: HoldingProfile) -> Column:
     return F.col("unit").isin(*profile.row_units.codes())
 
 
-def typed_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
-    """Raw returns plus their drop reason and typed cells.
+def typed_returns(raw: DataFrame, profile: HoldingProfile = V3, cells: tuple[str, ...] | None = None) -> DataFrame:
+    """Raw returns plus their drop reason and typed cells: those of the profile, or only ``cells``.
 
     The plain numeric parse of the cells is ordinary generated code. The
     inline-unit rules, needed only where the plain parse fails, run as one
@@ -183,7 +183,7 @@ def typed_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
     cell ``c`` is ``_v_c``; raw cells keep their names.
     """
     raw = raw.withColumns({c: F.lit(None).cast("string") for c in profile.further_cells if c not in raw.columns})
-    numeric_cells = profile.numeric_cells
+    numeric_cells = cells or profile.numeric_cells
     plain = comma_number if profile.comma_before_scaling else plain_number
     rule_cells = [c for c in numeric_cells if c in profile.rule_cells]
     step = raw.select(
@@ -214,22 +214,22 @@ def typed_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
     return generated.drop(*[f"_p_{c}" for c in numeric_cells], *(["_rules"] if rule_cells else []))
 
 
-def cleaned_columns(profile: HoldingProfile = V3) -> dict[str, Column]:
+def cleaned_columns(cells: tuple[str, ...]) -> dict[str, Column]:
     """The typed holding columns, as expressions over ``typed_returns`` output."""
     out: dict[str, Column] = {
         "tenure": tenure_code(F.col("tenure")),
         "unit": F.when(F.col("_applies"), F.lit("H")).otherwise(F.col("unit")),
         "extent_present": F.col("extent").isNotNull(),
     }
-    for cell in profile.numeric_cells:
+    for cell in cells:
         out[cell] = F.col(f"_v_{cell}")
     return out
 
 
-def clean_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
-    """Every raw return with its drop reason (null when kept) and its typed columns."""
-    cols = cleaned_columns(profile)
-    return typed_returns(raw, profile).select(
+def clean_returns(raw: DataFrame, profile: HoldingProfile = V3, cells: tuple[str, ...] | None = None) -> DataFrame:
+    """Every raw return with its drop reason (null when kept) and its typed columns, of the numeric ones only ``cells`` if given."""
+    cols = cleaned_columns(cells or profile.numeric_cells)
+    return typed_returns(raw, profile, cells).select(
         "source",
         "row_no",
         "loaded_at",
@@ -281,15 +281,15 @@ def crop_test(profile: HoldingProfile = V3) -> Column:
     return test
 
 
-def last_stage(profile: HoldingProfile = V3) -> Column:
-    """Highest funnel stage whose test and all earlier tests the holding passes."""
+def last_stage(profile: HoldingProfile = V3, crops: bool = True) -> Column:
+    """Highest funnel stage whose test and all earlier tests the holding passes; without ``crops``, up to stage 4."""
     extent_ok = F.col("extent_present") if profile.stage2_on_raw_extent else F.col("extent").isNotNull()
     return (
         F.when(F.col("holder").isNull(), F.lit(0))
         .when(~extent_ok, F.lit(1))
         .when(F.col("tenure").isNull(), F.lit(2))
         .when(~F.upper(F.col("tenure")).isin(*TENURE_CODES), F.lit(3))
-        .when(~crop_test(profile), F.lit(4))
+        .when(~crop_test(profile) if crops else F.lit(True), F.lit(4))
         .otherwise(F.lit(5))
     )
 
@@ -306,17 +306,20 @@ def holding_stages(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
     return with_stage(clean_holdings(raw, profile), profile)
 
 
-def staged_returns(raw: DataFrame, profile: HoldingProfile = V3) -> DataFrame:
+def staged_returns(raw: DataFrame, profile: HoldingProfile = V3, cells: tuple[str, ...] | None = None) -> DataFrame:
     """Every raw return: typed, staged and classed when kept; stage null when dropped.
 
+    ``cells`` names the numeric cells to read, the extent among them. Stages end at 4 if it lacks the tested crops.
+
     Keeping the dropped returns lets per-source reports list a source whose
     returns were all dropped.
     """
-    cleaned = clean_returns(raw, profile)
+    cleaned = clean_returns(raw, profile, cells)
     kept = F.col("drop_reason").isNull()
+    crops = cells is None or {cell for cell, _ in profile.crop_tests} <= set(cells)
     return cleaned.withColumns(
         {
-            "last_stage": F.when(kept, last_stage(profile)),
+            "last_stage": F.when(kept, last_stage(profile, crops)),
             "size_class_id": F.when(kept, HOLDING_SIZES.class_id(F.col("extent"))),
         }
     )

@@ -28,11 +28,11 @@ def holding_totals(staged: DataFrame) -> DataFrame:
     """Counts and sums per source, last stage, size class and tenure (tenure kept from stage 4).
 
     ``staged`` is the output of ``staged_returns``: dropped returns have a null
-    stage and only mark their source as present.
+    stage and only mark their source as present. Only measures that it has are summed.
     """
     tenure_key = F.when(F.col("last_stage") >= 4, F.col("tenure"))
     return staged.groupBy("source", "last_stage", "size_class_id", tenure_key.alias("tenure")).agg(
-        F.count(F.lit(1)).alias("holdings"), *[F.sum(c).alias(c) for c in SUMMED]
+        F.count(F.lit(1)).alias("holdings"), *[F.sum(c).alias(c) for c in SUMMED if c in staged.columns]
     )
 
 
@@ -48,18 +48,15 @@ def _sum0d(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def _class_aggregates() -> list[Column]:
+def _class_aggregates(measures: list[str]) -> list[Column]:
     aggs = [_sum0(F.col("holdings")).alias("holdings")]
-    aggs += [_sum0d(F.col(c)).alias(c) for c in SUMMED]
+    aggs += [_sum0d(F.col(c)).alias(c) for c in measures]
     for code, count_name, extent_name in TENURES:
         aggs.append(_sum0(F.when(F.col("tenure") == code, F.col("holdings"))).alias(count_name))
         aggs.append(_sum0d(F.when(F.col("tenure") == code, F.col("extent"))).alias(extent_name))
     return aggs
 
 
-CLASS_VALUES = ("holdings", *SUMMED, *[n for _, c, e in TENURES for n in (c, e)])
-
-
 def sources_of(totals: DataFrame) -> DataFrame:
     return totals.select("source").distinct()
 
@@ -75,10 +72,11 @@ def class_table(totals: DataFrame, min_stage: int) -> DataFrame:
     A class without holdings has zeros; a source without such holdings still has
     its nine rows.
     """
-    occupied = _stage_rows(totals, min_stage).groupBy("source", "size_class_id").agg(*_class_aggregates())
+    aggregates = _class_aggregates([c for c in SUMMED if c in totals.columns])
+    occupied = _stage_rows(totals, min_stage).groupBy("source", "size_class_id").agg(*aggregates)
     grid = class_grid(sources_of(totals))
     joined = grid.join(occupied, ["source", "size_class_id"], "left")
-    zero = {c: (0 if c in ("holdings", "tenants", "sharecroppers", "owners") else 0.0) for c in CLASS_VALUES}
+    zero = {c: (0 if c in ("holdings", "tenants", "sharecroppers", "owners") else 0.0) for c in occupied.columns[2:]}
     return joined.fillna(zero)
 
 

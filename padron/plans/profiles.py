@@ -14,23 +14,24 @@ from pyspark.sql import functions as F
 from padron.functions.classes import HOLDING_SIZES
 from padron.operators import holdings as H
 from padron.operators import tabulate as TB
+from padron.session import materialize
 from padron.sources.tables import CROPS, MACHINES
 
 
 def district_report_v2(raw: DataFrame) -> DataFrame:
     """Per source, stage 4 or 5 and class (null for holdings without one): holders, sums and tenure counts."""
     staged = H.staged_returns(raw, H.V2).where(F.col("drop_reason").isNull())
-    holder_key = F.col("holder").isNotNull()
-    parts = []
-    for k in (4, 5):
-        rows = staged.where(F.col("last_stage") >= k)
-        part = rows.groupBy("source", "size_class_id").agg(
-            F.count_if(holder_key).alias("holders"),
-            *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("extent", *CROPS, *MACHINES)],
-            *[F.count_if(F.col("tenure") == code).alias(name) for code, name, _ in TB.TENURES],
-        )
-        parts.append(part.select(F.lit(k).alias("stage"), "*"))
-    out = parts[0].unionByName(parts[1])
+    measures, counts = ("extent", *CROPS, *MACHINES), ("holders", *[name for _, name, _ in TB.TENURES])
+    # The returns are cleaned and summed once; stage 4 then takes the holdings that end at 4 and at 5.
+    ended = staged.where(F.col("last_stage") >= 4).groupBy("source", "size_class_id", "last_stage").agg(
+        F.count("holder").alias("holders"),
+        *[F.sum(c).alias(c) for c in measures],
+        *[F.count_if(F.col("tenure") == code).alias(name) for code, name, _ in TB.TENURES],
+    )
+    reached = ended.withColumn("stage", F.explode(F.sequence(F.lit(4), F.col("last_stage"))))
+    out = reached.groupBy("source", "stage", "size_class_id").agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in measures], *[F.sum(c).alias(c) for c in counts]
+    )
     return out.select(
         "source", "stage", "size_class_id", HOLDING_SIZES.label(F.col("size_class_id")).alias("size_class"),
         "holders", "extent", *CROPS, *MACHINES, "tenants", "sharecroppers", "owners",
@@ -63,7 +64,7 @@ def profile_comparison(raw: DataFrame) -> DataFrame:
     """
     parts = []
     for name, profile in H.PROFILES.items():
-        totals = TB.holding_totals(H.staged_returns(raw, profile))
+        totals = materialize(TB.holding_totals(H.staged_returns(raw, profile)))
         funnel = TB.combined_funnel(TB.funnel_report(totals)).select(
             F.lit(name).alias("profile"), F.lit("funnel").alias("table"), F.col("stage").alias("key"),
             F.col("rows").alias("holdings"), F.lit(None).cast("double").alias("extent"),

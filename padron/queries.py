@@ -37,6 +37,17 @@ def _totals(spark: SparkSession, tables_dir: str, profile=H.V3) -> DataFrame:
     return SS.cache_small(TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), profile)))
 
 
+def _extent_totals(returns: DataFrame) -> DataFrame:
+    """The per-source totals of holdings that reach stage 4, with no other cell read than the extent."""
+    return SS.cache_small(TB.holding_totals(H.staged_returns(returns, H.V3, cells=("extent",))))
+
+
+def _stage_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-source totals with all stages, of which only the extent and the tested crops are read."""
+    cells = ("extent", *[cell for cell, _ in H.V3.crop_tests])
+    return SS.cache_small(TB.holding_totals(H.staged_returns(_returns(spark, tables_dir), H.V3, cells)))
+
+
 # Holdings, 1895: cleaning -------------------------------------------------
 
 
@@ -97,32 +108,32 @@ def unit_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def funnel_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district file, holdings surviving each of the six quality stages."""
-    return TB.funnel_report(_totals(spark, tables_dir))
+    return TB.funnel_report(_stage_totals(spark, tables_dir))
 
 
 def combined_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdings surviving each quality stage over all district files."""
-    return TB.combined_funnel(TB.funnel_report(_totals(spark, tables_dir)))
+    return TB.combined_funnel(TB.funnel_report(_stage_totals(spark, tables_dir)))
 
 
 def area_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each size class's share of its district's cultivated area (stage 4)."""
-    return TB.area_share(TB.class_table(_totals(spark, tables_dir), 4))
+    return TB.area_share(TB.class_table(_extent_totals(_returns(spark, tables_dir)), 4))
 
 
 def combined_size_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdings, hectares and mean district share per size class: the flagship table."""
-    return TB.combined_size_table(TB.area_share(TB.class_table(_totals(spark, tables_dir), 4)))
+    return TB.combined_size_table(TB.area_share(TB.class_table(_extent_totals(_returns(spark, tables_dir)), 4)))
 
 
 def district_tenure_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per district and size class, holders and hectares under each tenure."""
-    return TB.district_tenure_pivot(TB.class_table(_totals(spark, tables_dir), 4))
+    return TB.district_tenure_pivot(TB.class_table(_extent_totals(_returns(spark, tables_dir)), 4))
 
 
 def combined_tenure_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holders and hectares per size class and tenure over all districts."""
-    return TB.combined_tenure_table(TB.district_tenure_pivot(TB.class_table(_totals(spark, tables_dir), 4)))
+    return TB.combined_tenure_table(TB.district_tenure_pivot(TB.class_table(_extent_totals(_returns(spark, tables_dir)), 4)))
 
 
 def tenure_crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -390,8 +401,7 @@ def merge_return_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_combined_size_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagship size table over the current returns (corrections applied, copies once)."""
     current = merge_return_corrections(spark, tables_dir)
-    totals = SS.cache_small(TB.holding_totals(H.staged_returns(current, H.V3)))
-    return TB.combined_size_table(TB.area_share(TB.class_table(totals, 4)))
+    return TB.combined_size_table(TB.area_share(TB.class_table(_extent_totals(current), 4)))
 
 
 def extent_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

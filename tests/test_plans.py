@@ -49,6 +49,11 @@ def test_filters_reach_the_scan(spark, tables_small):
     assert "EqualTo(setting,Rural)" in _plan(rural)
 
 
+def test_size_tables_read_no_cell_but_the_extent(spark, tables_small):
+    plan = _plan(TB.holding_totals(H.staged_returns(read_table(spark, tables_small, "holding_returns"), cells=("extent",))))
+    assert "_v_extent" in plan and "_v_wheat" not in plan and "_v_ploughs" not in plan
+
+
 def test_merge_reads_only_touched_partitions(spark, tables_small, scratch, capsys):
     returns = read_table(spark, tables_small, "holding_returns")
     RT.merge_batch(spark, returns, scratch + "/current")
