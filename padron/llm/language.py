@@ -9,7 +9,6 @@ are frozen after training.
 
 from __future__ import annotations
 
-import re
 
 import numpy as np
 import pandas as pd
@@ -18,13 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.batches import map_columns, read_corpus
-from padron.llm.samples import held_out, labelled_sample, short_texts
+from padron.llm.samples import MAX_CHARS_PER_LABEL, held_out, labelled_sample
 
 CONTEXT_BYTES = 3
 # Texts learned from for each language.
 TEXTS_PER_LANGUAGE = 400
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _START = b"\n" * CONTEXT_BYTES
 
 
@@ -92,7 +90,7 @@ def predict_languages(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFra
 
     def predict(doc_ids: list, texts: list) -> list:
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-        rows = [i for i, t in enumerate(texts) if t and _LETTER.search(t)] if model.value else []
+        rows = [i for i, t in enumerate(texts) if t and any(map(str.isalpha, t))] if model.value else []
         if rows:
             grams, starts = _grams([texts[i].encode("utf-8", "replace") for i in rows])
             kinds, which = np.unique(grams, return_inverse=True)
@@ -110,5 +108,5 @@ def predict_languages(docs: DataFrame, trees: dict[str, ContextTree]) -> DataFra
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Languages of all ``documents``, learned from the labelled rows that are not held out."""
     docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text", "lang")
-    trees = train_languages(labelled_sample(short_texts(docs.where(~held_out())), "lang", TEXTS_PER_LANGUAGE))
+    trees = train_languages(labelled_sample(docs.where(~held_out() & F.col("text").isNotNull()), "lang", TEXTS_PER_LANGUAGE, MAX_CHARS_PER_LABEL))
     return predict_languages(docs, trees).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -10,6 +10,8 @@ element around that one and all texts that reach the threshold holds the main te
 from __future__ import annotations
 
 import math
+import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -45,6 +47,8 @@ FOREIGN = frozenset(
     "comment comments comment-form comment-list comment-section comments-area comments-section disqus disqus_thread consent cookie cookies cookie-banner"
     " cookie-bar cookie-consent cookie-notice".split()
 )
+# A name with this word among its parts is a sign of readers' comments, unless the element holds most of the text.
+_COMMENTS = re.compile(r"(?:^|[-_])comments?(?:[-_]|$)")
 # A marked element with this many characters outside links, and most of the page's, is text after all.
 HEAVY_CHARS = 250
 # An open element of these kinds ends where one of the listed kinds starts.
@@ -67,10 +71,12 @@ HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
 class Node:
     """An element with the text and elements inside it, in page order."""
 
-    __slots__ = ("tag", "parent", "inside", "outside", "marked", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "inside", "outside", "marked", "replies", "article", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
 
     def __init__(self, tag: str, parent: Node | None, outside: bool) -> None:
-        self.tag, self.parent, self.outside, self.marked = tag, parent, outside, False
+        self.tag, self.parent, self.outside, self.marked, self.replies = tag, parent, outside, False, False
+        # The article around this element.
+        self.article: Node | None = parent and (parent if parent.tag == "article" else parent.article)
         self.inside: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
@@ -96,6 +102,7 @@ class _Tree(HTMLParser):
         may_be_marked = tag not in ("body", "article", "main")
         node = Node(tag, self.open, self.open.outside or furniture or may_be_marked and not marks.isdisjoint(FOREIGN))
         node.marked = may_be_marked and not marks.isdisjoint(FURNITURE)
+        node.replies = may_be_marked and any(map(_COMMENTS.search, marks)) or tag == "article" and not marks.isdisjoint(FOREIGN)
         self.open.inside.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -127,17 +134,24 @@ class _Tree(HTMLParser):
 
 
 def _leave_out_marked(nodes: list[Node]) -> None:
-    """Put marked elements outside the text, except those that hold most of it."""
-    if not any(n.marked for n in nodes):
+    """Put marked elements outside the text, except those that hold most of it, and the articles that answer another one."""
+    nested = [n for n in nodes if n.tag == "article" and n.article]
+    if not nested and not any(n.marked or n.replies for n in nodes):
         return
     plain = {}
     for node in reversed(nodes):
         plain[node] = 0 if node.outside or node.tag == "a" else sum(
             len("".join(part.split())) if isinstance(part, str) else plain[part] for part in node.inside
         )
+    # An article with a text of its own is not made up of the articles inside it: those are comments or previews.
+    inner = Counter()
+    for node in nested:
+        inner[node.article] += plain[node]
+    answers = {n for n in nested if plain[n.article] - inner[n.article] >= min(HEAVY_CHARS, inner[n.article])}
     for node in nodes:
-        light = plain[node] < HEAVY_CHARS or 2 * plain[node] <= plain[nodes[0]]
-        node.outside = node.outside or node.parent is not None and node.parent.outside or node.marked and light
+        minor = 2 * plain[node] <= plain[nodes[0]]
+        left_out = node in answers or node.replies and minor or node.marked and (minor or plain[node] < HEAVY_CHARS)
+        node.outside = node.outside or node.parent is not None and node.parent.outside or left_out
 
 
 def _measure(nodes: list[Node]) -> None:

@@ -19,3 +19,9 @@ def test_few_or_no_rows(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (None, "a"), (2, None), (3, "b")], "doc_id long, label string")
     assert len(labelled_sample(rows, "label", 10)) == 4
     assert labelled_sample(rows.limit(0), "label", 10).empty
+
+
+def test_long_texts_are_bounded_together(spark):
+    rows = spark.createDataFrame([(i, "a" if i % 2 else "b", "x" * (1000 if i % 2 else 90)) for i in range(40)], "doc_id long, label string, text string")
+    sample = labelled_sample(rows, "label", 15, max_chars=950)
+    assert sample.groupby("label").size().to_dict() == {"a": 1, "b": 10}

@@ -180,12 +180,26 @@ def test_only_whole_names_mark_furniture():
     assert pages.main_text(f'<body><p>Short.</p><div class="comments"><p>{text}</p></div>') == "Short."
 
 
+def test_readers_comments_are_left_out_by_structure():
+    text = "This sentence tells a good deal, and the next one goes on with it. " * 6
+    note = "<p>I was there too and saw it all myself, well told.</p>"
+    story = f"<article class='post comments-open'><h1>Head</h1><p>{text}</p>"
+    for comments in (
+        f'</article><div class="comment-wrapper"><article class="comment">{note}</article><article class="comment">{note}</article></div>',
+        f'</article><div class="user-comments">{note * 3}</div>', f'<article>{note}</article><article>{note}</article></article>',
+    ):
+        assert pages.main_text(f"<body><div class='has-comments'>{story}{comments}</div>") == f"Head {text.strip()}"
+    # Articles inside one without a text of its own are the text.
+    parts = f"<body><article><h1>Head</h1><article><p>{text}</p></article><article><p>{text}</p></article></article>"
+    assert pages.main_text(parts) == f"Head {text}{text.strip()}"
+
+
 def test_language_is_found_in_new_texts(spark):
     words = {"x": ["thing", "that", "with", "and"], "y": ["nicht", "auch", "über", "und"]}
     rng = random.Random(6)
     text = lambda lang: " ".join(rng.choice(words[lang]) for _ in range(12))
     trees = language.train_languages(pd.DataFrame([(text(g), g) for g in "xy" * 30], columns=["text", "lang"]))
-    rows = [(i, text("xy"[i % 2])) for i in range(60)] + [(100, None), (101, ""), (102, "123 ..."), (103, "über")]
+    rows = [(i, text("xy"[i % 2])) for i in range(60)] + [(100, None), (101, ""), (102, "123 ½²①Ⅷ ..."), (103, "über")]
     got = {r.doc_id: r for r in language.predict_languages(spark.createDataFrame(rows, DOCS), trees).collect()}
     assert all(got[i].lang_pred == "xy"[i % 2] and got[i].score > 0.9 for i in range(60))
     assert {got[i].lang_pred for i in (100, 101, 102)} == {"und"} and got[103].lang_pred == "y"
