@@ -40,8 +40,3 @@ def plain_number(c: Column) -> Column:
 def comma_number(c: Column) -> Column:
     """``plain_number`` after turning decimal commas into dots."""
     return plain_number(decimal_comma(c))
-
-
-def nan_to_null(c: Column) -> Column:
-    """NaN compares greater than every number in Spark; treat it as missing."""
-    return F.when(~F.isnan(c), c)

@@ -25,8 +25,8 @@ from padron.sources.tables import HOLDING_RETURNS
 RETURN_COLUMNS = [f.name for f in HOLDING_RETURNS.fields]
 KEY = ("source", "row_no")
 # Rows of a source are stored in blocks of row numbers, so a merge rewrites only
-# the blocks that a batch touches.
-ROW_BLOCK = 100_000
+# the blocks that a batch touches. A full block is a file of a few hundred MB.
+ROW_BLOCK = 4_000_000
 
 
 def dedupe_returns(raw: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> DataF
     replacing and a lost executor recomputes from the checkpoint.
     """
     incoming = _with_block(current_returns(batch))
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         incoming = materialize(incoming)
         affected = touched_blocks(spark, table_path, incoming)
         both = affected.select(*RETURN_COLUMNS).unionByName(incoming.select(*RETURN_COLUMNS))
@@ -94,7 +94,7 @@ def _read_blocks(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())

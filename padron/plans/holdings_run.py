@@ -36,7 +36,6 @@ from padron.sources.workbooks import read_workbooks
 
 T = TypeVar("T")
 HOLDINGS_COLUMNS = (*H.CLEAN_COLUMNS, "last_stage", "size_class_id")
-COMBINED_TABLES = ("cuadro_inicial", "cuadro_con_cultivos", "cuadro_por_tenencia")
 
 
 def read_returns(spark: SparkSession, returns_path: str) -> DataFrame:

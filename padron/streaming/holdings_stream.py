@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from padron.operators import holdings as H
 from padron.operators import tabulate as TB
+from padron.operators.returns import path_exists
 from padron.sources.tables import HOLDING_RETURNS
 
 LATE_AFTER_HOURS = 24
@@ -208,10 +209,10 @@ def start_intake_counts(spark: SparkSession, returns_path: str, out_dir: str, fi
 
 def _previous_state(spark: SparkSession, state_path: str, batch_id: int) -> DataFrame:
     schema = "source string, day date, rows bigint, late_rows bigint, first_loaded timestamp, batch_id long"
-    try:
-        states = spark.read.schema(schema).parquet(state_path)
-    except Exception:  # no state written yet: first batch
+    # Only a missing folder means a first batch; a state that cannot be read stops the stream.
+    if not path_exists(spark, state_path):
         return spark.createDataFrame([], schema).drop("batch_id")
+    states = spark.read.schema(schema).parquet(state_path)
     last = states.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if last is None:
         return spark.createDataFrame([], schema).drop("batch_id")

@@ -58,7 +58,7 @@ def test_merge_reads_only_touched_partitions(spark, tables_small, scratch, capsy
     returns = read_table(spark, tables_small, "holding_returns")
     RT.merge_batch(spark, returns, scratch + "/current")
     one = returns.where(returns.source == returns.select("source").first().source)
-    incoming = RT.current_returns(one).selectExpr("*", "cast(row_no / 100000 as bigint) AS row_block")
+    incoming = RT.current_returns(one).selectExpr("*", f"cast(row_no / {RT.ROW_BLOCK} as bigint) AS row_block")
     affected = RT.touched_blocks(spark, scratch + "/current", incoming)
     affected.explain("formatted")
     assert "PartitionFilters: [" in capsys.readouterr().out
