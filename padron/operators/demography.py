@@ -88,12 +88,17 @@ def minor_indicators(rural: DataFrame) -> DataFrame:
     )
 
 
-def demography_report(occupations: DataFrame, birthplaces: DataFrame, farmers: DataFrame) -> DataFrame:
+def district_counts(rural: DataFrame) -> DataFrame:
+    """``district, table, value, persons``: the three count tables of every district from one reading of the persons."""
+    farmer = F.col("occupation").isin(*FARMER_OCCUPATIONS)
+    values = {"occupation": F.col("occupation"), "birthplace": F.col("birthplace"), "farmer_birthplace": F.when(farmer, F.col("birthplace"))}
+    tagged = F.array(*[F.struct(F.lit(table).alias("table"), value.alias("value")) for table, value in values.items()])
+    return (
+        rural.select("district", F.inline(tagged)).where(F.col("value").isNotNull())
+        .groupBy("district", "table", "value").agg(F.count(F.lit(1)).alias("persons"))
+    )
+
+
+def demography_report(counts: DataFrame) -> DataFrame:
     """The three count tables added up over districts, tagged by table."""
-    parts = [
-        occupations.select(F.lit("occupation").alias("table"), F.col("occupation").alias("value"), "persons"),
-        birthplaces.select(F.lit("birthplace").alias("table"), F.col("birthplace").alias("value"), "persons"),
-        farmers.select(F.lit("farmer_birthplace").alias("table"), F.col("birthplace").alias("value"), "persons"),
-    ]
-    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return stacked.groupBy("table", "value").agg(F.sum("persons").cast("bigint").alias("persons"))
+    return counts.groupBy("table", "value").agg(F.sum("persons").cast("bigint").alias("persons"))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.operators import demography as DG
+from padron.session import materialize
 from padron.sources.workbooks import sheet_placeholders, tag_table, write_workbooks
 
 COMBINED_WORKBOOK = "aggregated_counts"
@@ -40,11 +41,13 @@ def _file_name(name):
 
 def write_district_workbooks(spark: SparkSession, persons: DataFrame, out_dir: str) -> DataFrame:
     rural = DG.rural_persons(persons)
-    minors = DG.minor_indicators(rural)
-    occupations = DG.district_occupations(rural)
-    birthplaces = DG.district_birthplaces(rural)
-    farmers = DG.farmer_origins(rural)
-    combined = DG.demography_report(occupations, birthplaces, farmers)
+    # Every sheet comes from these two small tables, so the persons are read twice in all.
+    minors, counts = materialize(DG.minor_indicators(rural)), materialize(DG.district_counts(rural))
+    occupations, birthplaces, farmers = (
+        counts.where(F.col("table") == table).withColumnRenamed("value", name)
+        for table, name in (("occupation", "occupation"), ("birthplace", "birthplace"), ("farmer_birthplace", "birthplace"))
+    )
+    combined = DG.demography_report(counts)
 
     district = F.col("district")
     file = _file_name(district)

@@ -305,8 +305,7 @@ def minor_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demography_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occupation, birthplace and farmer-birthplace counts added over districts."""
-    rural = _rural(spark, tables_dir)
-    return DG.demography_report(DG.district_occupations(rural), DG.district_birthplaces(rural), DG.farmer_origins(rural))
+    return DG.demography_report(DG.district_counts(_rural(spark, tables_dir)))
 
 
 # Both censuses ------------------------------------------------------------------

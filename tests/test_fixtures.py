@@ -142,7 +142,7 @@ def test_persons(spark):
     assert minors["d2"]["minors"] == 0 and minors["d2"]["literate_share"] is None
     farmers = {(r["district"], r["birthplace"]): r["persons"] for r in DG.farmer_origins(rural).collect()}
     assert farmers == {("d1", "Italia"): 2, ("d2", "España"): 1}
-    report = DG.demography_report(DG.district_occupations(rural), DG.district_birthplaces(rural), DG.farmer_origins(rural))
+    report = DG.demography_report(DG.district_counts(rural))
     births = {r["value"]: r["persons"] for r in report.where("table = 'birthplace'").collect()}
     assert births == {"Argentina": 2, "España": 1, "Italia": 2}
 
