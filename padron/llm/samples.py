@@ -6,9 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Longer texts are left out of samples, so that a sample's size in bytes is bounded too.
-MAX_SAMPLE_CHARS = 20_000
-# Or a sample of texts of any length is bounded by their characters together.
+# A sample holds texts of any length; their characters together are bounded.
 MAX_CHARS_PER_LABEL = 8_000_000
 
 
@@ -17,11 +15,6 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
-def short_texts(rows: DataFrame) -> DataFrame:
-    """Rows whose ``text`` is neither null nor longer than ``MAX_SAMPLE_CHARS`` characters."""
-    return rows.where(F.length("text") <= MAX_SAMPLE_CHARS)
-
-
 def labelled_sample(rows: DataFrame, label: str, per_label: int, max_chars: int | None = None) -> pd.DataFrame:
     """At most ``per_label`` rows for each value of ``label``, the same ones on every run.
 

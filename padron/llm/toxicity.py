@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
@@ -23,16 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from padron.llm.batches import map_columns, read_corpus
-from padron.llm.samples import held_out, labelled_sample, short_texts
+from padron.llm.samples import MAX_CHARS_PER_LABEL, held_out, labelled_sample
 from padron.session import ship_to_workers
 
 # Texts learned from, for toxic and for clean ones.
 TEXTS_PER_LABEL = 3000
 TOXIC_FROM = 0.3
+# The sample is learned from in this many parts.
+PARTS = 4
 DRIFT = 0.5
 PRIOR_WORDS = 200.0
 # A word seen in fewer places than this is judged by its first letters.
-MIN_PLACES = 8
+MIN_PLACES = 4
 STEMS = (6, 5, 4)
 # Clean texts often hold no scoring word at all; their best scores count as spread at least this much.
 LEAST_SPREAD = 1.0
@@ -69,6 +70,12 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, high - low) for start, end, low, high, _, _ in found]
 
 
+def best_sum(scores: np.ndarray) -> float:
+    """The highest score of any segment; 0 for the empty one."""
+    sums = np.concatenate([[0.0], np.cumsum(scores)])
+    return float((sums - np.minimum.accumulate(sums)).max())
+
+
 @dataclass
 class ToxicityModel:
     """Word scores, the chance level of segment scores, and the curve to a probability."""
@@ -94,12 +101,12 @@ class ToxicityModel:
 
     def passages(self, words: list[str]) -> tuple[float, list[tuple[int, int, float]]]:
         """The text's evidence, and the passages that score above chance."""
-        chance = max(0.0, (self.level + math.log(max(len(words), 1))) / self.decay)
-        scores = self.word_scores(words)
-        if not len(scores):
-            return -chance * self.decay, []
-        sums = np.concatenate([[0.0], np.cumsum(scores)])
-        best = float((sums - np.minimum.accumulate(sums)).max())
+        return self.judge(self.word_scores(words))
+
+    def judge(self, scores: np.ndarray) -> tuple[float, list[tuple[int, int, float]]]:
+        """``passages`` for a text given by the scores of its words."""
+        chance = max(0.0, (self.level + math.log(max(len(scores), 1))) / self.decay)
+        best = best_sum(scores)
         if best <= chance:
             return self.decay * (best - chance), []
         found = [p for p in maximal_segments(scores) if p[2] > chance]
@@ -110,46 +117,85 @@ class ToxicityModel:
         return 1 / (1 + math.exp(-(self.offset + self.slope * max(-MOST_EVIDENCE, min(MOST_EVIDENCE, evidence)))))
 
 
-def count_units(texts: Iterable[list[str]]) -> Counter[str]:
-    """How often words and their stems occur; between the same two words only once.
+@dataclass
+class WordPlaces:
+    """The words of a labelled sample as numbers, and the texts in which they stand.
 
-    So a passage that many texts copy counts as one.
+    A word between the same two words counts for one text of a label only, so a passage that many texts copy
+    counts once. However often a text repeats a word, that is one place.
     """
-    counts: Counter[str] = Counter()
-    seen: set[int] = set()
-    for words in texts:
-        for before, w, after in zip(["", *words], words, [*words[1:], ""]):
-            place = hash((before, w, after))
-            if place not in seen:
-                seen.add(place)
-                counts.update((w, *(w[:n] + "*" for n in STEMS if len(w) >= n)))
-    return counts
-
-
-def _word_log_odds(texts: list[list[str]], toxic: np.ndarray) -> dict[str, float]:
-    clean, bad = (count_units(words for words, t in zip(texts, toxic) if t == label) for label in (0, 1))
-    n_clean, n_bad = max(sum(clean.values()), 1), max(sum(bad.values()), 1)
-    out = {}
-    for unit in clean.keys() | bad.keys():
-        a, b = clean[unit], bad[unit]
-        if a + b < MIN_PLACES:
-            continue
-        prior = PRIOR_WORDS * (a + b) / (n_clean + n_bad) + 0.1
-        odds = math.log((b + prior) / (n_bad + PRIOR_WORDS)) - math.log((a + prior) / (n_clean + PRIOR_WORDS))
-        sure = abs(odds) > 3 * math.sqrt(1 / (a + prior) + 1 / (b + prior)) or min(a, b) == 0 and a + b >= 4 * MIN_PLACES
-        if sure:
-            out[unit] = odds
-    return out
-
-
-def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+
+    texts: list[np.ndarray]
+    words: list[str]
+    units: dict[str, int]  # words and stems
+    of_word: np.ndarray  # the units of each word, a column for the word and each stem; -1 for none
+    word: np.ndarray  # from here on one value per place
+    toxic: np.ndarray
+    only_part: np.ndarray  # the only part of the sample that holds it, else -1
+
+
+def word_places(texts: Iterable[str | None], toxic: np.ndarray, part: np.ndarray) -> WordPlaces:
+    number: dict[str, int] = {}
+    ids = [np.array([number.setdefault(w, len(number)) for w in words_of(t)], np.int64) for t in texts]
+    units = dict(number)
+    of_word = np.array([[i, *(units.setdefault(w[:n] + "*", len(units)) if len(w) >= n else -1 for n in STEMS)] for w, i in number.items()])
+    edge, n = [len(number)], len(number) + 1
+    word = np.concatenate([np.zeros(0, np.int64), *ids])
+    before = np.concatenate([np.zeros(0, np.int64), *(np.concatenate([edge, i[:-1]]) for i in ids if len(i))])
+    after = np.concatenate([np.zeros(0, np.int64), *(np.concatenate([i[1:], edge]) for i in ids if len(i))])
+    sizes = [len(i) for i in ids]
+    text = np.repeat(np.arange(len(ids)), sizes)
+    label, part = toxic[text], part[text]
+    pair = np.unique((before * n + word) * 2 + label, return_inverse=True)[1]
+    place = pair * n + after
+    order = np.lexsort((part, place))
+    first = np.flatnonzero(np.diff(place[order], prepend=-1))
+    last = np.append(first[1:], len(order))[: len(first)] - 1
+    only_part = np.where(part[order[first]] == part[order[last]], part[order[first]], -1)
+    found = order[first]
+    in_text = text[found] * n + word[found]
+    order = np.lexsort((only_part, in_text))
+    once = order[np.flatnonzero(np.diff(in_text[order], prepend=-1))]
+    return WordPlaces(ids, list(number), units, of_word, word[found[once]], label[found[once]], only_part[once])
+
+
+def _xlogy(k: np.ndarray, ratio: np.ndarray) -> np.ndarray:
+    return k * np.log(np.where(k > 0, ratio, 1))
+
+
+def word_log_odds(places: WordPlaces, without: int | None = None) -> dict[str, float]:
+    """Log-odds of the words and stems that differ between toxic and clean texts by more than chance.
+
+    The likelihood ratio judges that; the more words are tried, the more a difference has to stand out. ``without``
+    leaves one part of the sample out.
+    """
+    kept = np.ones(len(places.word), bool) if without is None else places.only_part != without
+    counts = []
+    for label in (0, 1):
+        by_word = np.bincount(places.word[kept & (places.toxic == label)], minlength=len(places.words))
+        known = places.of_word >= 0
+        counts.append(np.bincount(places.of_word[known], np.broadcast_to(by_word[:, None], known.shape)[known], len(places.units)))
+    clean, bad = counts
+    n_clean, n_bad = max(clean.sum(), 1), max(bad.sum(), 1)
+    both, share = clean + bad, n_bad / (n_clean + n_bad)
+    tried = both >= MIN_PLACES
+    expected = np.maximum(both, 1)
+    surprise = 2 * (_xlogy(clean, clean / (expected * (1 - share))) + _xlogy(bad, bad / (expected * share)))
+    prior = PRIOR_WORDS * both / (n_clean + n_bad) + 0.1
+    odds = np.log((bad + prior) / (n_bad + PRIOR_WORDS)) - np.log((clean + prior) / (n_clean + PRIOR_WORDS))
+    sure = tried & (surprise > 2 * math.log(tried.sum() + 1) + 4)
+    names = list(places.units)
+    return {names[i]: float(odds[i]) for i in np.flatnonzero(sure)}
+
+
+def _fit_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Offset and slope of a logistic curve, by Newton steps with a light penalty."""
     design = np.stack([np.ones(len(x)), x], axis=1)
     beta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        slope = design.T @ (y - p) - 1e-2 * beta
-        curve = (design * (p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
+        slope = design.T @ (weight * (y - p)) - 1e-2 * beta
+        curve = (design * (weight * p * (1 - p))[:, None]).T @ design + 1e-2 * np.eye(2)
         step = np.linalg.solve(curve, slope)
         beta += np.clip(step, -2, 2)
         if np.abs(step).max() < 1e-8:
@@ -157,31 +203,39 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
-def train_toxicity(sample: pd.DataFrame) -> ToxicityModel:
+def train_toxicity(sample: pd.DataFrame, toxic_share: float | None = None) -> ToxicityModel:
     """Learn from a labelled sample (``text``, ``toxic`` 0 or 1).
 
-    Half the texts give the word scores, the other half the chance level and the
-    curve. Without both labels in either half every text gets the same low score.
+    All texts give the word scores. The chance level and the curve come from texts scored by
+    words learned without them, one part of the sample after the other. ``toxic_share`` is the share of toxic texts
+    where the sample was drawn, if it differs from the sample's own. With fewer than
+    ``PARTS`` texts of either label every text gets the same low score.
     """
-    texts = [words_of(t) for t in sample["text"]]
     toxic = sample["toxic"].to_numpy(int)
-    first = (sample.groupby("toxic").cumcount() % 2 == 0).to_numpy()
-    if any(len(set(toxic[part])) < 2 for part in (first, ~first)):
+    if min((toxic == label).sum() for label in (0, 1)) < PARTS:
+        return ToxicityModel({}, slope=0.0)
+    part = (sample.groupby("toxic").cumcount() % PARTS).to_numpy()
+    places = word_places(sample["text"], toxic, part)
+    worded = np.array([len(ids) > 0 for ids in places.texts])
+    if not (worded & (toxic == 0)).any():
         return ToxicityModel({}, slope=0.0)
-    model = ToxicityModel(_word_log_odds([t for t, f in zip(texts, first) if f], toxic[first]))
-    rest = [(words, t) for words, t, f in zip(texts, toxic, first) if not f and words]
-    best = []
-    for words, t in rest:
-        if not t:
-            sums = np.concatenate([[0.0], np.cumsum(model.word_scores(words))])
-            best.append((float((sums - np.minimum.accumulate(sums)).max()), math.log(len(words))))
-    top, size = np.array(best).T
+    scores: list[np.ndarray] = [np.zeros(0)] * len(toxic)
+    for k in range(PARTS):
+        by_word = ToxicityModel(word_log_odds(places, without=k)).word_scores(places.words)
+        for i in np.flatnonzero(worded & (part == k)):
+            scores[i] = by_word[places.texts[i]]
+    clean = np.flatnonzero(worded & (toxic == 0))
+    top = np.array([best_sum(scores[i]) for i in clean])
+    size = np.log([len(scores[i]) for i in clean])
     # Scale and location of the extreme-value distribution, by its moments after allowing for length.
-    model.decay = math.pi / math.sqrt(6) / max(float(top.std()), LEAST_SPREAD)
-    model.level = float((model.decay * top - size).mean()) - 0.5772
-    evidence = np.array([model.passages(words)[0] for words, _ in rest])
-    model.offset, model.slope = _fit_curve(np.clip(evidence, -MOST_EVIDENCE, MOST_EVIDENCE), np.array([t for _, t in rest]))
-    model._cache.clear()
+    decay = math.pi / math.sqrt(6) / max(float(top.std()), LEAST_SPREAD)
+    level = float((decay * top - size).mean()) - 0.5772
+    model = ToxicityModel(word_log_odds(places), decay, level)
+    evidence = np.array([model.judge(scores[i])[0] for i in np.flatnonzero(worded)])
+    y = toxic[worded]
+    share = toxic.mean() if toxic_share is None else toxic_share
+    weight = np.where(y == 1, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    model.offset, model.slope = _fit_curve(np.clip(evidence, -MOST_EVIDENCE, MOST_EVIDENCE), y, weight)
     return model
 
 
@@ -220,14 +274,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def toxicity_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model learned from the labelled ``documents`` that are not held out.
 
-    The sample is chosen among the labels, so only its own texts are brought together.
+    The sample is chosen among the labels and by the lengths of their texts, so only its own texts are brought
+    together: at most ``TEXTS_PER_LABEL`` and ``MAX_CHARS_PER_LABEL`` characters for each label, texts of any length among them.
     """
     labels = read_corpus(spark, tables_dir, "labels", "doc_id", "toxic").where(F.col("toxic").isin(0, 1) & ~held_out())
-    chosen = labelled_sample(labels, "toxic", TEXTS_PER_LABEL)
-    sample = spark.createDataFrame(list(chosen.itertuples(index=False, name=None)), labels.schema)
-    docs = short_texts(read_corpus(spark, tables_dir, "documents", "doc_id", "text"))
-    texts = docs.join(F.broadcast(sample), "doc_id").toPandas()
-    return train_toxicity(texts.sort_values(["toxic", "doc_id"], ignore_index=True))
+    toxic_share = labels.agg(F.avg("toxic")).first()[0]
+    docs = read_corpus(spark, tables_dir, "documents", "doc_id", "text").where(F.col("text").isNotNull())
+
+    def sampled(rows: pd.DataFrame) -> DataFrame:
+        return docs.join(F.broadcast(spark.createDataFrame(list(rows.itertuples(index=False, name=None)), labels.schema)), "doc_id")
+
+    chosen = sampled(labelled_sample(labels, "toxic", TEXTS_PER_LABEL)[labels.columns])
+    sizes = chosen.groupBy("doc_id", "toxic").agg(F.max(F.length("text")).alias("size")).toPandas()
+    sizes = sizes.sort_values(["toxic", "doc_id"], ignore_index=True)
+    by_label = sizes.groupby("toxic")
+    fits = sizes[(by_label["size"].cumsum() <= MAX_CHARS_PER_LABEL) | (by_label.cumcount() == 0)]
+    texts = sampled(fits[labels.columns]).groupBy("doc_id", "toxic").agg(F.max("text").alias("text")).toPandas()
+    return train_toxicity(texts.sort_values(["toxic", "doc_id"], ignore_index=True), toxic_share)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
