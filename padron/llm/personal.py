@@ -67,6 +67,35 @@ VALUE = (
 )
 _SPAN = "array<struct<start:int,end:int,value:string,before:string>>"
 VOTES = 3  # none, for, against
+# Matches that are placed together.
+BLOCK = 64
+# Characters of a text that are looked through to find a place in it.
+PIECE = 2048
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often ``use`` mentions it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def with_before(items: Column, value: Callable[[Column], Column], add: Callable[[Column, Column], Column]) -> Column:
+    """Each item as ``struct<item, before>``, where ``before`` adds up the values of all items ahead of it, from 0.
+
+    Appending to an array copies it. So sums are gathered in blocks and only full blocks join the
+    others: the work grows little faster than the number of items.
+    """
+
+    def step(state: Column, item: Column) -> Column:
+        full, now = F.size(state["block"]) >= BLOCK, F.array(state["sum"])
+        return F.struct(
+            add(state["sum"], value(item)).alias("sum"),
+            F.when(full, F.concat(state["full"], F.array(state["block"]))).otherwise(state["full"]).alias("full"),
+            F.when(full, now).otherwise(F.concat(state["block"], now)).alias("block"),
+        )
+
+    first = F.struct(F.lit(0).alias("sum"), F.array().cast("array<array<int>>").alias("full"), F.array().cast("array<int>").alias("block"))
+    sums = lambda all_items: F.aggregate(all_items, first, step, lambda state: F.flatten(F.concat(state["full"], F.array(state["block"]))))
+    return bound(items, lambda all_items: F.arrays_zip(all_items.alias("item"), sums(all_items).alias("before")))
 
 
 def found(text: Column, pattern: str) -> Column:
@@ -75,18 +104,17 @@ def found(text: Column, pattern: str) -> Column:
     What stands between the matches gives their places and the ``before`` context.
     """
     between, matches = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    size = lambda part: F.length(part["between"]) + F.coalesce(F.length(part["value"]), F.lit(0))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + F.length(part["between"])
-        end = start + F.coalesce(F.length(part["value"]), F.lit(0))
-        span = F.struct(
-            start.alias("start"), end.alias("end"), part["value"].alias("value"), F.right(part["between"], F.lit(CONTEXT_CHARS)).alias("before")
+    def span(placed: Column) -> Column:
+        part, start = placed["item"], placed["before"] + F.length(placed["item"]["between"])
+        return F.struct(
+            start.alias("start"), (start + F.length(part["value"])).alias("end"), part["value"].alias("value"),
+            F.right(part["between"], F.lit(CONTEXT_CHARS)).alias("before"),
         )
-        spans = F.when(part["value"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans.cast(_SPAN).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(F.arrays_zip(between.alias("between"), matches.alias("value")), first, step, lambda state: state["spans"])
+    placed = with_before(F.arrays_zip(between.alias("between"), matches.alias("value")), size, lambda a, b: a + b)
+    return F.transform(F.filter(placed, lambda p: p["item"]["value"].isNotNull()), span).cast(_SPAN)
 
 
 def _valid(kind: str) -> Callable[[Column], Column]:
@@ -126,10 +154,6 @@ def _without_intro(intro: str) -> Callable[[Column], Column]:
     return cut
 
 
-def _inside(s: Column, others: Column) -> Column:
-    return F.exists(others, lambda o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]))
-
-
 def candidates(text: Column) -> Column:
     """What may be private, each with the text before it and the rank of its kind.
 
@@ -149,8 +173,13 @@ def candidates(text: Column) -> Column:
     persons = F.transform(F.when(text.rlike(PERSON), found(text, PERSON)).otherwise(none), _without_intro(PERSON_INTRO))
     places = F.when(digits & text.rlike(ADDRESS), found(text, ADDRESS)).otherwise(none)
     ranked = lambda spans, kind: F.transform(spans, lambda s: s.withField("rank", F.lit(len(PATTERNS) + LEARNED.index(kind))))
-    # The same span twice would count twice.
-    secrets = F.array_distinct(F.concat(announced, F.filter(tokens, lambda s: ~F.exists(announced, lambda o: (o["start"] == s["start"]) & (o["end"] == s["end"])))))
+    # The same span twice would count twice. The announced one comes first.
+    by_place = lambda spans, order: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(order).alias("order"), s.alias("span")))
+    same = lambda s, o: (s["start"] == o["start"]) & (s["end"] == o["end"])
+    secrets = bound(
+        F.array_sort(F.concat(by_place(announced, 0), by_place(tokens, 1))),
+        lambda spans: F.transform(F.filter(spans, lambda s, i: (i == 0) | ~same(s, F.get(spans, i - 1))), lambda s: s["span"]),
+    )
     return F.concat(ranked(secrets, "secret"), ranked(persons, "name"), ranked(places, "address"))
 
 
@@ -260,13 +289,13 @@ def is_private(weights: list[float]) -> Callable[[Column], Column]:
 
 def all_spans(base: Column, candidate: Column, weights: list[float]) -> Column:
     """Pattern spans and the private candidates that lie inside none of them nor in each other, in order."""
-    private = F.filter(candidate, is_private(weights))
-    within = lambda s, o: (o["start"] <= s["start"]) & (s["end"] <= o["end"]) & ((o["end"] - o["start"] > s["end"] - s["start"]) | (o["rank"] < s["rank"]))
-    bound = F.transform(F.array(private), lambda all_private: F.filter(
-        all_private, lambda s: ~_inside(s, base) & ~F.exists(all_private, lambda o: within(s, o))
-    ))
-    added = F.transform(F.element_at(bound, 1), lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), s["end"].alias("end")))
-    return F.array_sort(F.concat(base, added))
+    # In this order whatever holds a span comes before it, so the furthest end so far tells whether one does.
+    outward = lambda s: F.struct(s["start"].alias("start"), (-s["end"]).alias("back"), s["rank"].alias("rank"))
+    private = F.transform(F.filter(candidate, is_private(weights)), outward)
+    placed = with_before(F.array_sort(F.concat(F.transform(base, outward), private)), lambda s: -s["back"], lambda a, b: F.greatest(a, b))
+    kept = F.filter(placed, lambda p: (p["item"]["rank"] < len(PATTERNS)) | (-p["item"]["back"] > p["before"]))
+    span = lambda s: F.struct(s["start"].alias("start"), s["rank"].alias("rank"), (-s["back"]).alias("end"))
+    return F.array_sort(F.transform(kept, lambda p: span(p["item"])))
 
 
 def written(spans: Column) -> Column:
@@ -288,28 +317,37 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "base", all_spans(F.col("base"), F.col("candidates"), weights).alias("spans"))
 
 
+def _cut(pieces: Column, start: Column, end: Column) -> Column:
+    """Characters ``start`` to ``end``, exclusive, of a text given in pieces of ``PIECE`` characters."""
+    first = F.floor(start / PIECE).cast("int")
+    count = F.greatest(F.ceil(end / PIECE).cast("int") - first, F.lit(0))
+
+    def part(piece: Column, i: Column) -> Column:
+        skipped = F.greatest(start - (first + i) * PIECE, F.lit(0))
+        return F.substring(piece, skipped + 1, F.greatest(end - (first + i) * PIECE - skipped, F.lit(0)))
+
+    return F.array_join(F.transform(F.slice(pieces, first + 1, count), part), "")
+
+
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span in ``text`` replaced by its kind in angle brackets.
 
     Overlapping spans are replaced together, under the kind of the first. ``n_chars``, where there is
-    such a column, follows the text; null texts stay null.
+    such a column, follows the text; null texts stay null. Other columns may have any name.
     """
-    text = F.col("text")
-    weights = train_spans(docs.select(F.explode(candidates(text)).alias("candidate")))
+    weights = train_spans(docs.select(F.explode(candidates(F.col("text"))).alias("candidate")))
     kinds = F.array(*(F.lit(f"<{kind}>") for kind in [*PATTERNS, *LEARNED]))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        new = F.when(span["start"] >= state["at"], F.concat(state["out"], gap, kinds[span["rank"]])).otherwise(state["out"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), new.alias("out"))
-
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+    text = F.col("doc.text")
     # Columns of their own, so that each is worked out once for a text.
-    found_spans = docs.withColumns({"_base": pattern_spans(text), "_candidates": candidates(text)})
-    found_spans = found_spans.withColumn("_spans", all_spans(F.col("_base"), F.col("_candidates"), weights))
-    masked = F.when(F.size("_spans") > 0, F.aggregate("_spans", first, step, rest)).otherwise(text)
-    out = found_spans.withColumn("text", masked).drop("_base", "_candidates", "_spans")
+    rows = docs.select(F.struct("*").alias("doc")).select("doc", pattern_spans(text).alias("base"), candidates(text).alias("candidates"))
+    rows = rows.select("doc", all_spans(F.col("base"), F.col("candidates"), weights).alias("spans"))
+    rows = rows.select("doc", "spans", F.when(F.size("spans") > 0, F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))).alias("pieces"))
+    placed = with_before(F.col("spans"), lambda s: s["end"], lambda a, b: F.greatest(a, b))
+    apart = F.filter(placed, lambda p: p["item"]["start"] >= p["before"])
+    replaced = F.transform(apart, lambda p: F.concat(_cut(F.col("pieces"), p["before"], p["item"]["start"]), kinds[p["item"]["rank"]]))
+    rest = _cut(F.col("pieces"), F.array_max(F.transform("spans", lambda s: s["end"])), F.length(text))
+    masked = F.when(F.size("spans") > 0, F.concat(F.array_join(replaced, ""), rest)).otherwise(text)
+    out = rows.select(F.col("doc").withField("text", masked).alias("doc")).select("doc.*")
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out
 
 

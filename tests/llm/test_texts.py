@@ -264,3 +264,48 @@ def test_rules_are_learned_and_emitted_as_expressions(spark):
     assert all(judged[i].base_failed and not judged[i].kept for i in (900, 901, 902))
     assert judged[902].n_dup_lines == 8 and judged[902].n_repeat_words == 72
     assert all(r.kept for r in quality.judge_quality(counts, labels.limit(0)).collect() if not r.base_failed)
+
+
+def test_few_labelled_texts_teach_toxicity():
+    rng = random.Random(11)
+    common, bad = [a + b for a in "bcdfghjklm" for b in ("ano", "eri", "oto", "una")], ["badone", "badtwo", "badthree", "badfour"]
+
+    def text(toxic):
+        words = rng.choices(common, k=rng.randint(60, 300))
+        return " ".join(rng.choice(bad) if toxic and i % 25 == 4 else w for i, w in enumerate(words))
+
+    sample = pd.DataFrame([(text(i % 8 == 0), int(i % 8 == 0)) for i in range(280)], columns=["text", "toxic"])
+    model = toxicity.train_toxicity(sample)
+    found = [model.probability(model.passages(toxicity.words_of(text(i % 2 == 0)))[0]) >= toxicity.TOXIC_FROM for i in range(200)]
+    assert sum(found[::2]) >= 95 and sum(found[1::2]) <= 2
+    # Drawn where toxic texts are rarer, the same sample makes them less likely.
+    rarer = toxicity.train_toxicity(sample, 0.01)
+    assert rarer.probability(0.0) < model.probability(0.0)
+
+
+def test_words_count_once_for_a_text_and_a_copied_place():
+    rng = random.Random(12)
+    for _ in range(100):
+        texts = [" ".join(rng.choices("abc", k=rng.randint(0, 6))) for _ in range(8)]
+        toxic, part = np.array([i % 2 for i in range(8)]), np.array([i // 2 % 2 for i in range(8)])
+        places, seen, wanted = toxicity.word_places(texts, toxic, part), set(), set()
+        for i in sorted(range(8), key=lambda i: part[i]):
+            words = texts[i].split()
+            for place in zip(["", *words], words, [*words[1:], ""]):
+                if (toxic[i], place) not in seen:
+                    seen.add((toxic[i], place))
+                    wanted.add((i, place[1]))
+        got = Counter((places.words[w], t) for w, t in zip(places.word, places.toxic))
+        assert got == Counter((w, toxic[i]) for i, w in wanted)
+
+
+def test_many_numbers_in_one_text_are_all_placed(spark):
+    """Many times the matches that are placed together, over several pieces of text."""
+    # Made-up addresses.
+    addresses = [f"10.{i % 250}.{i % 199}.{i % 7}" for i in range(5000)]
+    text = " é ".join(addresses)
+    docs = spark.createDataFrame([(1, text, "x", 0)], DOCS + ", base string, n_chars int")
+    spans = personal.find_personal_data(docs).first().base
+    assert [text[s.start : s.end] for s in spans] == addresses
+    masked = personal.mask_personal_data(docs).first()
+    assert masked.text == " é ".join(["<ip>"] * 5000) and masked.base == "x" and masked.n_chars == len(masked.text)
