@@ -2,8 +2,9 @@
 
 Two booklets have as many lines in common as can be paired between them in order, with equal name and age. A pair counts if
 that is at least ``MIN_COMMON`` lines and half of the shorter booklet. Such a pair shares at least half the lines
-of the shorter booklet in any order, so it shares one of that booklet's rarer lines. Booklets meet by
-these, what they share in any order is counted next, and only pairs with enough are read in order.
+of the shorter booklet in any order, so it shares several of that booklet's rarer lines. Booklets meet by
+these, what they share in any order is counted next, and only pairs with enough are read in order. A few
+lines are common to most booklets by chance, so that one shared line alone would bring nearly all of them together.
 """
 
 from __future__ import annotations
@@ -45,20 +46,39 @@ def _needed(lines: Column) -> Column:
     return F.greatest(F.lit(MIN_COMMON), F.ceil(lines / 2))
 
 
-def _candidates(counts: DataFrame) -> DataFrame:
-    """Pairs of booklets that share enough lines in any order, the first with no more lines than the second."""
-    in_booklet, by_line = Window.partitionBy("source"), Window.partitionBy("line")
-    tokens = materialize(
-        counts.withColumn("lines", F.sum("times").over(in_booklet)).where(F.col("lines") >= MIN_COMMON).withColumn("booklets", F.count("*").over(by_line))
-    )
-    rarest_first = in_booklet.orderBy("booklets", "line").rowsBetween(Window.unboundedPreceding, -1)
+def _few(lines: Column) -> Column:
+    """How many of the rarer lines a pair has to share."""
+    return F.ceil(_needed(lines) / 10)
+
+
+def _side(df: DataFrame, mark: str) -> DataFrame:
+    return df.select("line", *[F.col(c).alias(f"{c}_{mark}") for c in ("source", "lines", "times")])
+
+
+def _met(tokens: DataFrame) -> DataFrame:
+    """Pairs of booklets that share some of the shorter one's rarer lines, as every pair with enough in common does."""
+    rarest_first = Window.partitionBy("source").orderBy("booklets", "line").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("times").over(rarest_first), F.lit(0))
-    # If none of these rarer lines is shared, too few others are left.
-    rare = tokens.withColumn("before", before).where((F.col("before") <= F.col("lines") - _needed(F.col("lines"))) & (F.col("booklets") > 1))
-    side = lambda df, mark: df.select("line", *[F.col(c).alias(f"{c}_{mark}") for c in ("source", "lines", "times")])
+    lines = F.col("lines")
+    # The lines after these are too few to make up for sharing less than a few of these.
+    rare = tokens.withColumn("before", before).where((F.col("before") < lines - _needed(lines) + _few(lines)) & (F.col("booklets") > 1))
     longer = F.struct("lines_s", "source_s") < F.struct("lines_l", "source_l")
-    met = side(rare, "s").join(side(tokens, "l"), "line").where(longer).select("source_s", "source_l").distinct()
-    shared = met.join(side(tokens, "s"), "source_s").join(side(tokens, "l").drop("source_s"), ["source_l", "line"])
+    together = _side(rare, "s").join(_side(tokens, "l"), "line").where(longer).groupBy("source_s", "source_l", "lines_s")
+    shared = together.agg(F.sum(F.least("times_s", "times_l")).alias("shared"))
+    return shared.where(F.col("shared") >= _few(F.col("lines_s"))).select("source_s", "source_l")
+
+
+def _tokens(counts: DataFrame) -> DataFrame:
+    """The lines of booklets that are long enough, with the booklet's length and the number of booklets that hold the line."""
+    in_booklet, by_line = Window.partitionBy("source"), Window.partitionBy("line")
+    long_enough = counts.withColumn("lines", F.sum("times").over(in_booklet)).where(F.col("lines") >= MIN_COMMON)
+    return long_enough.withColumn("booklets", F.count("*").over(by_line))
+
+
+def _candidates(counts: DataFrame) -> DataFrame:
+    """Pairs of booklets that share enough lines in any order, the first with no more lines than the second."""
+    tokens = materialize(_tokens(counts))
+    shared = _met(tokens).join(_side(tokens, "s"), "source_s").join(_side(tokens, "l").drop("source_s"), ["source_l", "line"])
     totals = shared.groupBy("source_s", "source_l", "lines_s", "lines_l").agg(F.sum(F.least("times_s", "times_l")).alias("shared"))
     return totals.where(F.col("shared") >= _needed(F.col("lines_s")))
 

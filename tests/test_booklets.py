@@ -7,7 +7,7 @@ from itertools import combinations
 
 import numpy as np
 
-from padron.operators.booklets import booklets_transcribed_twice, common_in_order
+from padron.operators.booklets import _met, _tokens, booklets_transcribed_twice, common_in_order
 
 
 def longest_common(a, b):
@@ -47,3 +47,11 @@ def test_pairs_equal_comparing_all_booklets(spark):
     found = booklets_transcribed_twice(spark.createDataFrame(rows, "source string, row_no bigint, name string, age string"))
     assert sorted(map(tuple, found.collect())) == want and len(want) > 5
     assert booklets_transcribed_twice(found.sparkSession.createDataFrame([], "source string, row_no bigint, name string, age string")).count() == 0
+
+
+def test_single_shared_lines_bring_no_booklets_together(spark):
+    # Made-up booklets: each pair shares one rare line, and only the last two are alike.
+    lines = {b: [f"{min(a, b)} {max(a, b)}" for a in range(12) if a != b] + [f"only {b} {i}" for i in range(40)] for b in range(12)}
+    lines[12] = lines[11][:30]
+    counts = spark.createDataFrame([(f"b{b:02d}", line, 1) for b, held in lines.items() for line in held], "source string, line string, times bigint")
+    assert [tuple(r) for r in _met(_tokens(counts)).collect()] == [("b12", "b11")]
