@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from padron.operators.holdings import CLEAN_COLUMNS, STAGE_NAMES
 from padron.plans.holdings_run import read_holdings, read_report
-from padron.sources.workbooks import ROWS_PER_WORKBOOK, read_workbooks, row_range, tag_table, write_workbooks
+from padron.sources.workbooks import ROWS_PER_WORKBOOK, read_workbooks, tag_table, write_nested_sheets, write_workbooks
 
 # Report sheets of the per-district calculation workbook, in order.
 REPORT_SHEETS = (
@@ -40,14 +40,9 @@ def write_report_workbooks(spark: SparkSession, run_dir: str, out_dir: str, rows
     crosstab = read_report(spark, run_dir, "tenure_crosstab")
     src = F.col("source")
     clean_cols = [c for c in CLEAN_COLUMNS if c != "source"]
-    by_range = {"order": ["row_no", "loaded_at"], "columns": clean_cols, "part": row_range(F.col("row_no"), rows_per_workbook)}
-
-    tables = [tag_table(holdings, src, src, "Sheet1", 0, **by_range)]
-    staged_book = F.concat(_stem(src), F.lit("_tabla_final"))
-    staged_file = F.concat(staged_book, F.lit(".xlsx"))
-    subsets = holdings.withColumn("_stage", F.explode(F.sequence(F.lit(0), F.col("last_stage"))))
-    for k, name in enumerate(STAGE_NAMES):
-        tables.append(tag_table(subsets.where(F.col("_stage") == k), staged_book, staged_file, name, k, **by_range))
+    written = write_nested_sheets(
+        holdings, out_dir, {"": ("Sheet1",), "_tabla_final": STAGE_NAMES}, F.col("last_stage"), ["row_no", "loaded_at"], clean_cols, rows_per_workbook
+    )
     calc_book = F.concat(_stem(src), F.lit("_tabla_final_calculos"))
     calc_file = F.concat(calc_book, F.lit(".xlsx"))
     sheets = [
@@ -57,12 +52,9 @@ def write_report_workbooks(spark: SparkSession, run_dir: str, out_dir: str, rows
         (summary.where("stage = 4"), ["size_class_id"], [c for c in summary.columns if c not in ("source", "stage", "size_class_id")]),
         (crosstab.where("stage = 4"), ["size_class_id"], ["size_class_id", "tenants", "sharecroppers", "owners", "extent"]),
     ]
-    for i, ((df, order, cols), name) in enumerate(zip(sheets, REPORT_SHEETS)):
-        tables.append(tag_table(df, calc_book, calc_file, name, i, order=order, columns=cols))
-    tagged = tables[0]
-    for t in tables[1:]:
-        tagged = tagged.unionByName(t)
-    return write_workbooks(tagged, out_dir).select("workbook", "file", "sheet", "rows")
+    tables = [tag_table(df, calc_book, calc_file, name, i, order=order, columns=cols) for i, ((df, order, cols), name) in enumerate(zip(sheets, REPORT_SHEETS))]
+    reports = write_workbooks(reduce(DataFrame.unionByName, tables), out_dir)
+    return written.unionByName(reports).select("workbook", "file", "sheet", "rows")
 
 
 COMBINED_FILE = "suma_de_partidos.xlsx"

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from padron.plans.holdings_run import holdings_census_run, read_holdings, read_stage_subset
 from padron.plans.report_workbooks import write_report_workbooks
 from padron.sources.rosters import read_roster_csv
-from padron.sources.workbooks import read_workbooks
+from padron.sources.workbooks import read_workbooks, write_nested_sheets
 
 
 def test_rows_keep_their_order_over_blocks_and_files(spark, scratch):
@@ -48,3 +48,18 @@ def test_a_large_district_goes_on_in_further_workbooks(spark, tables_small, scra
     rows = {r.sheet: r["count"] for r in decoded.groupBy("sheet").count().collect()}
     assert rows == {"Sheet1": holdings.count(), "4_filtro_tipo_AMP": read_stage_subset(spark, run, 4).count()}
     assert any(r.sheet == "resultados_tablas" for r in manifest)
+
+
+def test_rows_stand_on_all_sheets_they_reach(spark, scratch):
+    rows = [("a b.xlsx", i, 2, f"<{i}>" if i % 3 else None, i / 4 if i % 5 else None) for i in range(9, 0, -1)] + [("c.xlsx", 1, 0, None, None), ("c.xlsx", 2, 0, "x", None)]
+    df = spark.createDataFrame(rows, "source string, row_no bigint, last int, name string, size double")
+    manifest = write_nested_sheets(df, scratch, {"": ("all",), "_parts": ("0", "1", "2")}, F.col("last"), ["row_no"], ["name", "size"], rows_per_workbook=5)
+    assert {(r.file, r.sheet): r.rows for r in manifest.collect() if r.workbook == "c.xlsx" or r.sheet == "2"} == {
+        ("c.xlsx", "all"): 2, ("a b_parts.xlsx", "2"): 4, ("a b_parts (2).xlsx", "2"): 5
+    }
+    read = read_workbooks(spark, scratch, first=3).where("source = 'a b_parts (2).xlsx'").collect()
+    text = lambda size: str(int(size)) if size == int(size) else str(size)
+    want = [[f"<{i}>" if i % 3 else None, text(i / 4) if i % 5 else None] for i in range(5, 10)]
+    want = [(n, cells if cells[1] else cells[:1]) for n, cells in enumerate(want, 2)]
+    for sheet in "012":
+        assert [(r.row_no, r.cells) for r in sorted(read, key=lambda r: r.row_no) if r.sheet == sheet] == want
