@@ -63,3 +63,9 @@ def test_rows_stand_on_all_sheets_they_reach(spark, scratch):
     want = [(n, cells if cells[1] else cells[:1]) for n, cells in enumerate(want, 2)]
     for sheet in "012":
         assert [(r.row_no, r.cells) for r in sorted(read, key=lambda r: r.row_no) if r.sheet == sheet] == want
+
+
+def test_files_are_decoded_where_they_are_read(spark, scratch):
+    write_nested_sheets(spark.range(9).selectExpr("'a.xlsx' AS source", "id AS row_no"), scratch, {"": ("all",)}, F.lit(0), ["row_no"], ["row_no"])
+    decoded = read_workbooks(spark, scratch)
+    assert decoded.count() == 9 and "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
