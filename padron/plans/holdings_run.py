@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from padron.operators import holdings as H
 from padron.operators import tabulate as TB
 from padron.session import write_partitioned as _write
-from padron.session import write_table
+from padron.session import unsorted_writes, write_table
 from padron.sources.binding import bind_holding_rows
 from padron.sources.tables import HOLDING_RETURNS
 from padron.sources.workbooks import read_workbooks
@@ -123,11 +123,16 @@ def read_stage_subset(spark: SparkSession, out_dir: str, stage: int) -> DataFram
 
 
 def write_stage_subsets(spark: SparkSession, out_dir: str) -> None:
-    """Write the six nested subsets of the holdings already in ``out_dir``."""
-    names = F.array(*map(F.lit, H.STAGE_NAMES))
-    passed = F.slice(names, F.lit(1), F.col("last_stage") + 1)
-    subsets = read_holdings(spark, out_dir).withColumn("subset", F.explode(passed))
-    _write(subsets, os.path.join(out_dir, "stage_subsets"), "subset", "source")
+    """Write the six nested subsets of the holdings already in ``out_dir``.
+
+    The holdings lie in files by source, so each subset is written as they are read, without a shuffle.
+    """
+    holdings = read_holdings(spark, out_dir)
+    with unsorted_writes(spark):
+        for stage, name in enumerate(H.STAGE_NAMES):
+            subset = holdings.where(F.col("last_stage") >= stage).withColumn("subset", F.lit(name))
+            mode = "append" if stage else "overwrite"
+            subset.write.mode(mode).partitionBy("subset", "source").parquet(os.path.join(out_dir, "stage_subsets"))
 
 
 def read_return_workbooks(spark: SparkSession, folder: str, profile: H.HoldingProfile = H.V3) -> tuple[DataFrame, DataFrame]:
