@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from padron.operators import holdings_sql as S
-from padron.plans.holdings_run import holdings_census_run, read_stage_subset
+from padron.plans.holdings_run import holdings_census_run, read_holdings, read_stage_subset, write_stage_subsets
 from tests.oracle import assert_same, duck
 
 
@@ -30,3 +31,17 @@ def test_run_quarantines_a_damaged_file_and_goes_on(spark, tables_small, scratch
     assert stage4 == expected
     again = holdings_census_run(spark, folder, out)
     assert again.count() == 9
+
+
+def test_stage_subsets_are_written_without_a_shuffle(spark, tables_small, scratch):
+    holdings_census_run(spark, os.path.join(tables_small, "holding_returns.parquet"), scratch)
+    sc = spark.sparkContext
+    sc.setJobGroup("stage subsets", "stage subsets")
+    try:
+        write_stage_subsets(spark, scratch)
+        jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("stage subsets")]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) >= 6 and all(len(job.stageIds) == 1 for job in jobs)
+    reached = [read_holdings(spark, scratch).where(F.col("last_stage") >= k).count() for k in range(6)]
+    assert [read_stage_subset(spark, scratch, k).count() for k in range(6)] == reached
