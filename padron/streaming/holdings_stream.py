@@ -142,7 +142,9 @@ def start_intake_counts(spark: SparkSession, returns_path: str, out_dir: str, fi
     def each(batch: DataFrame, batch_id: int) -> None:
         landed = batch.select("source", utc_day(F.col("loaded_at")).alias("day"), "loaded_at")
         (
+            # Brought together first, or every task would write a file for nearly every source and day.
             landed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .hint("rebalance", "source", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("source", "day", "batch_id")
