@@ -507,7 +507,8 @@ def impute_missing_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     from padron.operators.impute import impute_missing_tenure as impute
 
     clean = H.clean_holdings(_returns(spark, tables_dir), H.V3)
-    return impute(SS.materialize(clean))
+    # Training reads its rows many times, so they are dealt to parts of bounded size, whatever the size of the input files.
+    return impute(SS.materialize(clean.hint("rebalance")))
 
 
 def write_report_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
