@@ -30,8 +30,12 @@ ROW_BLOCK = 4_000_000
 
 
 def dedupe_returns(raw: DataFrame) -> DataFrame:
-    """Rows equal in every column (nulls equal) collapse to one; all others stay."""
-    return raw.select(*RETURN_COLUMNS).distinct()
+    """Rows equal in every column (nulls equal) collapse to one; all others stay.
+
+    Copies are rare, so the rows are brought together first: looking for copies in each
+    input split as well would hold nearly the whole split in memory.
+    """
+    return raw.select(*RETURN_COLUMNS).repartition(*KEY, "loaded_at").distinct()
 
 
 def current_returns(raw: DataFrame) -> DataFrame:
