@@ -24,14 +24,15 @@ SUMMED = NUMERIC_CELLS
 TENURES = (("A", "tenants", "tenant_extent"), ("M", "sharecroppers", "sharecropper_extent"), ("P", "owners", "owner_extent"))
 
 
-def holding_totals(staged: DataFrame) -> DataFrame:
+def holding_totals(staged: DataFrame, *by: str) -> DataFrame:
     """Counts and sums per source, last stage, size class and tenure (tenure kept from stage 4).
 
     ``staged`` is the output of ``staged_returns``: dropped returns have a null
-    stage and only mark their source as present. Only measures that it has are summed.
+    stage and only mark their source as present. Only measures that it has are summed. ``by`` names
+    further columns to keep apart.
     """
     tenure_key = F.when(F.col("last_stage") >= 4, F.col("tenure"))
-    return staged.groupBy("source", "last_stage", "size_class_id", tenure_key.alias("tenure")).agg(
+    return staged.groupBy("source", "last_stage", "size_class_id", tenure_key.alias("tenure"), *by).agg(
         F.count(F.lit(1)).alias("holdings"), *[F.sum(c).alias(c) for c in SUMMED if c in staged.columns]
     )
 

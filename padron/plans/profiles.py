@@ -56,6 +56,17 @@ def combined_report(totals: DataFrame) -> DataFrame:
     return crops.join(tenure, "size_class_id").orderBy("size_class_id")
 
 
+def _totals_by_profile(raw: DataFrame) -> dict[str, DataFrame]:
+    """The per-source totals under each profile.
+
+    The first two profiles read cells alike, and only the second drops returns, so one reading serves both.
+    """
+    read = H.with_stage(H.clean_returns(raw, H.V2), H.V2).withColumn("dropped", F.col("drop_reason").isNotNull())
+    first = materialize(TB.holding_totals(read, "dropped"))
+    second = first.withColumn("last_stage", F.when(~F.col("dropped"), F.col("last_stage")))
+    return {"v1": first, "v2": second, "v3": materialize(TB.holding_totals(H.staged_returns(raw, H.V3)))}
+
+
 def profile_comparison(raw: DataFrame) -> DataFrame:
     """Funnel counts and the flagship table under each profile, side by side in long form.
 
@@ -63,8 +74,7 @@ def profile_comparison(raw: DataFrame) -> DataFrame:
     ``size`` (``key`` = size class id, with extent and mean share).
     """
     parts = []
-    for name, profile in H.PROFILES.items():
-        totals = materialize(TB.holding_totals(H.staged_returns(raw, profile)))
+    for name, totals in _totals_by_profile(raw).items():
         funnel = TB.combined_funnel(TB.funnel_report(totals)).select(
             F.lit(name).alias("profile"), F.lit("funnel").alias("table"), F.col("stage").alias("key"),
             F.col("rows").alias("holdings"), F.lit(None).cast("double").alias("extent"),

@@ -7,7 +7,10 @@ from collections import Counter, defaultdict
 from padron import queries as Q
 from padron.operators import district_sheets as DS
 from padron.operators import holdings as H
+from padron.operators import tabulate as TB
+from padron.plans import profiles
 from padron.plans.profiles import older_profile_funnel
+from padron.sources.tables import read_table
 from tests.test_both_censuses import OLDER, sheets
 
 
@@ -51,3 +54,13 @@ def test_profiles_side_by_side_equal_each_alone(spark, tables_small):
         funnel = {r.key: r.holdings for r in rows if r.profile == name and r.table == "funnel"}
         assert funnel == {k: sum(n for stage, n in stages.items() if stage >= k) for k in range(6)}
         assert sum(r.profile == name and r.table == "size" for r in rows) == 9
+
+
+def test_shared_reading_gives_each_profile_its_own_totals(spark, tables_small, monkeypatch):
+    raw = read_table(spark, tables_small, "holding_returns")
+    want = {name: TB.funnel_report(TB.holding_totals(H.staged_returns(raw, profile))).collect() for name, profile in H.PROFILES.items()}
+    readings, read = [], H.typed_returns
+    monkeypatch.setattr(H, "typed_returns", lambda *args: readings.append(1) or read(*args))
+    got = {name: TB.funnel_report(totals).collect() for name, totals in profiles._totals_by_profile(raw).items()}
+    assert {n: sorted(r) for n, r in got.items()} == {n: sorted(r) for n, r in want.items()}
+    assert want["v1"] != want["v2"] and len(readings) == 2
