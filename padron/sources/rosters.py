@@ -28,7 +28,9 @@ def _cells(line: Column) -> Column:
     """The cells of a CSV line; missing and empty ones are null."""
     names = [f"c{i}" for i in range(_MAX_COLUMNS)]
     parsed = F.from_csv(line, ", ".join(f"{n} string" for n in names), {"escape": '"', "emptyValue": ""})
-    return F.transform(F.array(*[parsed[n] for n in names]), lambda c: F.nullif(c, F.lit("")))
+    # Inside the function the parsed line has a name, so that it is not parsed again for every cell.
+    cells = F.transform(F.array(parsed), lambda p: F.array(*[p[n] for n in names]))
+    return F.transform(cells[0], lambda c: F.nullif(c, F.lit("")))
 
 
 def read_roster_csv(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:

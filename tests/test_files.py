@@ -69,3 +69,10 @@ def test_files_are_decoded_where_they_are_read(spark, scratch):
     write_nested_sheets(spark.range(9).selectExpr("'a.xlsx' AS source", "id AS row_no"), scratch, {"": ("all",)}, F.lit(0), ["row_no"], ["row_no"])
     decoded = read_workbooks(spark, scratch)
     assert decoded.count() == 9 and "Exchange" not in decoded._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_line_is_parsed_once_for_all_its_cells(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("Nombre,Edad\nAna,3\n")
+    plan = read_roster_csv(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv(") <= 2, plan
