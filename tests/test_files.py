@@ -76,3 +76,22 @@ def test_a_line_is_parsed_once_for_all_its_cells(spark, scratch):
         f.write("Nombre,Edad\nAna,3\n")
     plan = read_roster_csv(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_csv(") <= 2, plan
+
+
+def test_a_text_is_stored_once_for_all_sheets(spark, scratch):
+    rows = spark.range(3000).selectExpr("'a.xlsx' AS source", "id AS row_no", "sha2(string(id), 256) AS name")
+    size = {}
+    for n in (1, 6):
+        folder = os.path.join(scratch, str(n))
+        write_nested_sheets(rows, folder, {"": tuple("012345"[:n])}, F.lit(n - 1), ["row_no"], ["name"])
+        size[n] = os.path.getsize(os.path.join(folder, "a.xlsx"))
+        assert read_workbooks(spark, folder, first=6).selectExpr("cells[0]").distinct().count() == 3000
+    assert size[6] < 1.5 * size[1]
+
+
+def test_a_character_outside_xml_spoils_only_its_sheets(spark, scratch):
+    # A text with a control character, made up for the test.
+    rows = spark.createDataFrame([("a.xlsx", 1, 0, "x\x0by"), ("a.xlsx", 2, 1, "z")], "source string, row_no bigint, last int, name string")
+    write_nested_sheets(rows, scratch, {"": ("all", "some")}, F.col("last"), ["row_no"], ["name"])
+    assert [r.cells for r in read_workbooks(spark, scratch, sheets=("some",)).collect()] == [["z"]]
+    assert [r.cells for r in read_workbooks(spark, scratch).collect()] == [None]
