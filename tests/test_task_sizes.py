@@ -10,6 +10,7 @@ import pytest
 from padron import queries as Q
 from padron.operators.returns import dedupe_returns
 from padron.session import unsorted_writes
+from padron.sources import intake
 from padron.sources.tables import read_table
 from padron.streaming import holdings_stream as HS
 
@@ -47,3 +48,24 @@ def test_unsorted_writes_keep_rows_and_settings(spark, scratch):
         rows.write.partitionBy("third").parquet(os.path.join(scratch, "t"))
     assert spark.conf.get(key, None) == before
     assert sorted(map(tuple, spark.read.parquet(os.path.join(scratch, "t")).select("id", "third").collect())) == [(i, i % 3) for i in range(300)]
+
+
+def test_rows_are_not_brought_together_by_file(spark, tables_small, scratch, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(df, path):
+        raise Seen(df._jdf.queryExecution().executedPlan().toString())
+
+    folder = os.path.join(scratch, "rosters")
+    read_table(spark, tables_small, "roster_lines").write.parquet(folder)
+    monkeypatch.setattr(intake, "write_partitioned", look)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        with pytest.raises(Seen) as seen:
+            intake.load_census_files(spark, {"roster_lines": folder}, os.path.join(scratch, "out"))
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in str(seen.value) and "hashpartitioning" not in str(seen.value)
