@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from padron.operators import holdings as H
 from padron.operators import tabulate as TB
 from padron.session import write_partitioned as _write
-from padron.session import unsorted_writes, write_table
+from padron.session import CODEC, unsorted_writes, write_table
 from padron.sources.binding import bind_holding_rows
 from padron.sources.tables import HOLDING_RETURNS
 from padron.sources.workbooks import read_workbooks
@@ -132,7 +132,7 @@ def write_stage_subsets(spark: SparkSession, out_dir: str) -> None:
         for stage, name in enumerate(H.STAGE_NAMES):
             subset = holdings.where(F.col("last_stage") >= stage).withColumn("subset", F.lit(name))
             mode = "append" if stage else "overwrite"
-            subset.write.mode(mode).partitionBy("subset", "source").parquet(os.path.join(out_dir, "stage_subsets"))
+            subset.write.mode(mode).partitionBy("subset", "source").parquet(os.path.join(out_dir, "stage_subsets"), compression=CODEC)
 
 
 def read_return_workbooks(spark: SparkSession, folder: str, profile: H.HoldingProfile = H.V3) -> tuple[DataFrame, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -43,5 +44,8 @@ def test_stage_subsets_are_written_without_a_shuffle(spark, tables_small, scratc
     finally:
         sc.setLocalProperty("spark.jobGroup.id", None)
     assert len(jobs) >= 6 and all(len(job.stageIds) == 1 for job in jobs)
+    for table in ("holdings", "stage_subsets"):
+        file = glob.glob(os.path.join(scratch, table, "**", "*.parquet"), recursive=True)[0]
+        assert pq.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
     reached = [read_holdings(spark, scratch).where(F.col("last_stage") >= k).count() for k in range(6)]
     assert [read_stage_subset(spark, scratch, k).count() for k in range(6)] == reached
