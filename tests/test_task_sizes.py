@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from padron import queries as Q
 from padron.operators.returns import dedupe_returns
 from padron.session import unsorted_writes
-from padron.sources import intake
+from padron.sources import intake, workbooks
 from padron.sources.tables import read_table
 from padron.streaming import holdings_stream as HS
 
@@ -69,3 +71,24 @@ def test_rows_are_not_brought_together_by_file(spark, tables_small, scratch, mon
     finally:
         spark.conf.set(key, before)
     assert "BroadcastHashJoin" in str(seen.value) and "hashpartitioning" not in str(seen.value)
+
+
+def test_workbooks_are_dealt_to_many_tasks_in_a_session_with_few(spark, scratch, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def look(df):
+        raise Seen(df._jdf.queryExecution().executedPlan().toString())
+
+    monkeypatch.setattr(workbooks, "materialize", look)
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "3")
+    try:
+        with pytest.raises(Seen) as seen:
+            rows = spark.range(9).selectExpr("concat(id % 2, '.xlsx') AS source", "id AS row_no")
+            workbooks.write_nested_sheets(rows, scratch, {"": ("all",)}, F.lit(0), ["row_no"], ["row_no"])
+    finally:
+        spark.conf.set(key, before)
+    plan = str(seen.value)
+    assert plan.count("Exchange") == 1 and re.search(r"hashpartitioning\(source#\d+, part#\d+L?, 200\)", plan)
